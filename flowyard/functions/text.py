@@ -19,9 +19,6 @@ import re
 
 from pyspark.sql import Column, functions as F
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -35,7 +32,7 @@ def split_drop_trailing(line, delimiter: str = " ") -> Column:
     """Tokens with trailing empty ones dropped (Java ``String.split`` rule)."""
     line = _col(line)
     stripped = F.regexp_replace(line, "(?:" + re.escape(delimiter) + ")+$", "")
-    return (F.when((line != "") & (stripped == ""), _EMPTY_STRINGS)
+    return (F.when((line != "") & (stripped == ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, re.escape(delimiter), -1)))
 
 
