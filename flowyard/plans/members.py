@@ -16,7 +16,7 @@ from typing import NewType, get_type_hints
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
 
 from flowyard.functions.parse import parse_int
 from flowyard.operators.partitions import map_partitions_with_resource
@@ -160,13 +160,15 @@ def _ddl_from_variant_schema(text: str) -> str:
     return text.replace("OBJECT<", "STRUCT<").replace("VARIANT", "STRING")
 
 
-def load_json_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_json_lines(lines: DataFrame, text_fields: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """(rows, corrupt lines) of JSON-lines text with an inferred schema.
 
     Empty lines are skipped.  A line that is not a JSON object is kept aside
     as a corrupt record.  The schema is inferred by one distributed
     aggregate over all valid lines; fields come in name order, a field with
-    mixed JSON types is read as text, and an absent key gives null.
+    mixed JSON types is read as text, and an absent key gives null.  Fields
+    named in ``text_fields`` are always read as their JSON text (a number
+    in plain decimal, a string as is).
     """
     text = lines.where(F.col("line") != "")
     is_object = F.json_object_keys("line").isNotNull()
@@ -174,14 +176,18 @@ def load_json_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     inferred = objects.agg(F.schema_of_variant_agg(F.parse_json("line")).alias("s")).first()["s"]
     if not inferred or not inferred.startswith("OBJECT<"):
         inferred = "OBJECT<>"
-    ddl = _ddl_from_variant_schema(inferred)
-    rows = objects.select(F.from_json("line", ddl).alias("_j")).select("_j.*")
+    schema = _parse_datatype_string(_ddl_from_variant_schema(inferred))
+    fields = {f.name: f for f in schema.fields}
+    for name in text_fields:
+        fields[name] = StructField(name, StringType(), True)
+    schema = StructType([fields[k] for k in sorted(fields)])
+    rows = objects.select(F.from_json("line", schema).alias("_j")).select("_j.*")
     corrupt = text.where(~is_object).select(*[c for c in ("file_name", "line_no", "line") if c in text.columns])
     return rows, corrupt
 
 
 def member_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _corrupt = load_json_lines(member_lines(spark, data_dir, ".json"))
+    rows, _corrupt = load_json_lines(member_lines(spark, data_dir, ".json"), text_fields=("age",))
     return rows
 
 
@@ -402,3 +408,13 @@ def member_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     if last is None:
         return spark.createDataFrame([], schema).drop("source_line")
     return spark.read.schema(schema).parquet(f"{base}/members/v={last}").drop("source_line")
+
+
+MEMBER_JSON_STREAM_SQL = """
+WITH o AS (SELECT line FROM member_files
+           WHERE suffix(file_name, '.json') AND line <> '' AND json_valid(line) AND json_type(line) = 'OBJECT')
+SELECT CASE WHEN json_type(line, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(line, '$.id') AS BIGINT) END AS id,
+       CASE WHEN json_type(line, '$.name') = 'NULL' THEN NULL ELSE json_extract_string(line, '$.name') END AS name,
+       CASE WHEN json_type(line, '$.age') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(line, '$.age') AS INTEGER) END AS age
+FROM o
+"""
