@@ -52,6 +52,6 @@ def date_parts(c) -> tuple[Column, Column, Column]:
     is day 30 of February.  Anything else gives three nulls.
     """
     parts = F.split(_col(c), "-", -1)
-    ok = F.size(parts) == 3
     ys, ms, ds = (parse_int(F.get(parts, i)) for i in range(3))
+    ok = (F.size(parts) == 3) & ys.isNotNull() & ms.isNotNull() & ds.isNotNull()
     return (F.when(ok, ys), F.when(ok, ms), F.when(ok, ds))

@@ -49,6 +49,28 @@ WHERE rn = 1"""
 
 ENROL_DEDUP_SQL = _first_sql("enrol_feed")
 
+def first_arrival_writer(out: str, keys: Sequence[str], order_col: str):
+    """``foreachBatch`` dedup that keeps each key's first arrival for all time.
+
+    A batch is reduced to the smallest ``order_col`` per key (exact whatever
+    order its rows come in); keys already written by earlier batches are
+    removed with a null-safe anti-join; the rest is appended as the batch's
+    own folder, so a re-run batch replaces its folder instead of adding to it.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        cols = batch.columns
+        firsts = batch.groupBy(*keys).agg(F.min_by(F.struct(*cols), F.col(order_col)).alias("_f")) \
+            .select("_f.*")
+        if batch_id > 0:
+            seen = spark.read.option("basePath", out).parquet(out) \
+                .where(F.col(run.BATCH_COL) < batch_id).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+            cond = [firsts[k].eqNullSafe(seen[f"_s_{k}"]) for k in keys]
+            firsts = firsts.join(seen, cond, "left_anti")
+        firsts.write.mode("overwrite").parquet(f"{out}/{run.BATCH_COL}={batch_id}")
+    return write
+
+
 JOIN_COLUMNS = ["enrol_seq", "enrol_ts", "person_id", "person_name", "age",
                 "grade_seq", "grade_ts", "grade_person_id", "grade_name", "score"]
 
@@ -59,8 +81,8 @@ def interval_join_pipeline(spark: SparkSession, data_dir: str, base: str,
     """Three named queries: deduplicate enrolments, deduplicate grades, and
     left-join them on person with ``enrol_ts <= grade_ts <= enrol_ts + within``.
 
-    The dedup queries keep the first arrival per (person id, name) and
-    append it to a folder; the join query reads both folders as streams
+    The dedup queries keep the first arrival per (person id, name) (see
+    ``first_arrival_writer``) and append it to a folder; the join query reads both folders as streams
     under the two watermarks, which bound its state.  Left rows still
     waiting for a match when the input ends are emitted unmatched by a
     final flush.  Returns (result, the three queries).
@@ -68,14 +90,14 @@ def interval_join_pipeline(spark: SparkSession, data_dir: str, base: str,
     folders = {"enrol": f"{base}/enrol_first", "grade": f"{base}/grade_first"}
     dedup = []
     for side, table in (("enrol", "enrol_feed"), ("grade", "grade_feed")):
-        firsts = stream_table(spark, data_dir, table).dropDuplicates(DEDUP_KEYS)
-        dedup.append(run.start(firsts, f"{side}_first_arrivals", f"{base}/checkpoint_{side}",
-                               fmt="parquet", path=folders[side]))
+        writer = first_arrival_writer(folders[side], DEDUP_KEYS, "arrival_seq")
+        dedup.append(run.start(stream_table(spark, data_dir, table), f"{side}_first_arrivals",
+                               f"{base}/checkpoint_{side}", foreach_batch=writer))
     for q in dedup:
         run.drain(q)
 
     enrol = spark.readStream.schema(SCHEMAS["enrol_feed"]).parquet(folders["enrol"]) \
-        .withColumnRenamed("arrival_seq", "enrol_seq")
+        .select(*ENROL_COLUMNS).withColumnRenamed("arrival_seq", "enrol_seq")
     grade = spark.readStream.schema(SCHEMAS["grade_feed"]).parquet(folders["grade"]).select(
         F.col("arrival_seq").alias("grade_seq"), "grade_ts", F.col("person_id").alias("grade_person_id"),
         F.col("person_name").alias("grade_name"), "score")
@@ -88,7 +110,7 @@ def interval_join_pipeline(spark: SparkSession, data_dir: str, base: str,
     schema = joined.schema
     emitted = spark.read.schema(schema).parquet(f"{base}/joined")
     left = spark.read.schema(SCHEMAS["enrol_feed"]).parquet(folders["enrol"]) \
-        .withColumnRenamed("arrival_seq", "enrol_seq")
+        .select(*ENROL_COLUMNS).withColumnRenamed("arrival_seq", "enrol_seq")
     waiting = left.join(emitted.select("enrol_seq").distinct(), "enrol_seq", "left_anti")
     flushed = waiting.select(*[F.col(c) if c in left.columns else F.lit(None).cast(schema[c].dataType).alias(c)
                                for c in JOIN_COLUMNS])
