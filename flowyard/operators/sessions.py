@@ -16,32 +16,38 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 def gap_sessions(df: DataFrame, key: str, ts_ms: str, gap_ms: int,
                  distinct_of: str | None = None) -> DataFrame:
-    """One row per (key, session): start_ms, last_ms, events[, distinct count].
+    """One row per (key, session): start_ms, last_ms, events[, distinct_values].
 
     ``ts_ms`` is an epoch-millisecond column; rows with a null time are left
-    out.  Events exactly ``gap_ms`` apart share a session.
+    out.  Events exactly ``gap_ms`` apart share a session.  With
+    ``distinct_of`` each session also counts the distinct non-null values
+    of that column.  The data is scanned once: buckets carry their distinct
+    values as a small set (bounded by the number of distinct values), and
+    the final count spreads a long session's values over many tasks.
     """
     rows = df.where(F.col(ts_ms).isNotNull())
     bucket = F.floor(F.col(ts_ms) / F.lit(gap_ms)).alias("_bucket")
-    buckets = (rows.groupBy(key, bucket)
-                   .agg(F.min(ts_ms).alias("_lo"), F.max(ts_ms).alias("_hi"),
-                        F.count(F.lit(1)).alias("_n")))
+    aggs = [F.min(ts_ms).alias("_lo"), F.max(ts_ms).alias("_hi"), F.count(F.lit(1)).alias("_n")]
+    if distinct_of is not None:
+        aggs.append(F.collect_set(distinct_of).alias("_vals"))
+    buckets = rows.groupBy(key, bucket).agg(*aggs)
     w = Window.partitionBy(key).orderBy("_bucket")
     prev_hi = F.lag("_hi").over(w)
     opens = F.when(prev_hi.isNull() | (F.col("_lo") > prev_hi + F.lit(gap_ms)), 1).otherwise(0)
     numbered = (buckets.withColumn("_open", opens)
                        .withColumn("_sid", F.sum("_open").over(
                            w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    sessions = (numbered.groupBy(key, "_sid")
-                        .agg(F.min("_lo").alias("start_ms"), F.max("_hi").alias("last_ms"),
-                             F.sum("_n").alias("events")))
     if distinct_of is None:
-        return sessions.drop("_sid")
-    # Distinct values per session: reduce to (key, bucket, value) first, then
-    # map each bucket to its session and count.
-    values = rows.select(key, bucket, distinct_of).distinct()
-    mapping = numbered.select(key, "_bucket", "_sid")
-    per_session = (values.join(mapping, [key, "_bucket"])
-                         .groupBy(key, "_sid")
-                         .agg(F.countDistinct(distinct_of).alias("distinct_values")))
-    return sessions.join(per_session, [key, "_sid"], "left").drop("_sid")
+        return (numbered.groupBy(key, "_sid")
+                        .agg(F.min("_lo").alias("start_ms"), F.max("_hi").alias("last_ms"),
+                             F.sum("_n").alias("events"))
+                        .drop("_sid"))
+    # One row per (bucket, value); the bucket's count rides on its first row.
+    exploded = numbered.select(key, "_sid", "_lo", "_hi", "_n",
+                               F.posexplode_outer("_vals").alias("_pos", "_v"))
+    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    return (exploded.groupBy(key, "_sid")
+                    .agg(F.min("_lo").alias("start_ms"), F.max("_hi").alias("last_ms"),
+                         F.sum(F.when(first, F.col("_n"))).alias("events"),
+                         F.countDistinct("_v").alias("distinct_values"))
+                    .drop("_sid"))

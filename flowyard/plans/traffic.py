@@ -138,7 +138,7 @@ WITH o AS (
   FROM access_log),
 s AS (
   SELECT ip, epoch_ms, site,
-         sum(opens) OVER (PARTITION BY ip ORDER BY epoch_ms ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+         sum(opens) OVER (PARTITION BY ip ORDER BY epoch_ms, opens DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM o)
 SELECT ip, make_timestamp(min(epoch_ms) * 1000) AS session_start,
        make_timestamp((max(epoch_ms) + 1800000) * 1000) AS session_end,
