@@ -81,3 +81,16 @@ def map_partitions_with_resource(df: DataFrame, open_resource: Callable[[], Any]
             close_resource(resource)
 
     return df.mapInPandas(run, schema)
+
+
+def reuse(df: DataFrame, eager: bool = True) -> DataFrame:
+    """Materialises ``df`` in the shared checkpoint folder and cuts its lineage.
+
+    Later actions read the saved partitions instead of recomputing the
+    plan, and a lost executor does not force a recomputation from the
+    sources.  The folder is ``spark.checkpoint.dir`` (see ``work_root``).
+    """
+    from flowyard.session import work_root
+
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=eager)

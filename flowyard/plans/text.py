@@ -91,3 +91,17 @@ WITH t AS (
 SELECT doc_name, w AS word, count(*) AS count
 FROM (SELECT doc_name, unnest(toks) AS w FROM t) GROUP BY doc_name, w
 """
+
+
+def per_batch_word_counts_writer(path: str):
+    """``foreachBatch`` function counting words within each micro-batch.
+
+    Nothing carries over between batches: each batch's (doc_name, word,
+    count) rows are written to ``path/batch_id=N`` (overwritten if the
+    batch runs again).
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        words = explode_tokens(batch.select("doc_name", "line"), "line", "word")
+        words.groupBy("doc_name", "word").agg(F.count(F.lit(1)).alias("count")) \
+            .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return write

@@ -280,13 +280,19 @@ def export_log(df: DataFrame, target: str) -> None:
 
 
 def log_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counters observed while the log is exported, in the same pass.
+    """Counters observed while the daily traffic rollup reads the log.
 
-    Returns one row: rows, null_users, long_actions and max_epoch_ms.
+    The rollup (views and visitors per site and day) is written to a
+    folder; the counters ride on its single scan.  Returns one row: rows,
+    null_users, long_actions and max_epoch_ms.
     """
     observed, obs = observe_counters(access_log(spark, data_dir), "log_counters",
                                      **log_counter_metrics())
-    export_log(observed, fresh_path(spark, "log_counters"))
+    user = F.when(F.col("user_id") != "", F.col("user_id"))
+    rollup = (observed.groupBy("visit_date", "site")
+                      .agg(F.count(F.lit(1)).alias("pv"), F.countDistinct("ip").alias("uv"),
+                           F.countDistinct(user).alias("users")))
+    rollup.write.mode("overwrite").parquet(fresh_path(spark, "daily_site_traffic"))
     values = obs.get
     return spark.createDataFrame(
         [(values["rows"], values["null_users"], values["long_actions"], values["max_epoch_ms"])],

@@ -128,3 +128,24 @@ def test_restart_adds_no_duplicates(spark, scratch):
     assert once().count() == 20
     spark.createDataFrame(rows[20:], "seq bigint, line string").coalesce(1).write.parquet(f"{scratch}/in/f999")
     assert once().count() == 40
+
+
+def test_per_batch_counts_do_not_carry_over(spark, scratch):
+    from flowyard.plans.text import per_batch_word_counts_writer
+    schema = "doc_name string, line_no int, line string"
+    rows = [("d1", 1, "a b a"), ("d1", 2, ""), ("d2", 1, "a  c ")]
+    land(spark, f"{scratch}/in", rows, schema, files=2)
+    q = run.start(stream_of(spark, f"{scratch}/in", schema), "pb", f"{scratch}/ck",
+                  foreach_batch=per_batch_word_counts_writer(f"{scratch}/out"))
+    run.drain(q)
+    got = spark.read.parquet(f"{scratch}/out").collect()
+    table = {(r.batch_id, r.doc_name, r.word): r["count"] for r in got}
+    assert table[(0, "d1", "a")] == 2 and table[(0, "d1", "")] == 1
+    assert table[(1, "d2", "a")] == 1 and table[(1, "d2", "")] == 1 and table[(1, "d2", "c")] == 1
+
+
+def test_reuse_cuts_lineage(spark):
+    from flowyard.operators.partitions import reuse
+    df = spark.range(100).withColumn("x", F.col("id") * 2)
+    saved = reuse(df)
+    assert saved.count() == 100 and "Scan ExistingRDD" in saved._jdf.queryExecution().executedPlan().toString()
