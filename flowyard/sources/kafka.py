@@ -95,3 +95,10 @@ def publish(records: DataFrame, topic: str, transport: Mapping[str, str]) -> Non
 
 def topic_matches(pattern: str, topic: str) -> bool:
     return re.fullmatch(pattern, topic) is not None
+
+
+def publish_stream(records: DataFrame, topic: str, transport: Mapping[str, str], checkpoint: str):
+    """Starts a query publishing a stream of (key, value) records to ``topic``."""
+    opts = {f"kafka.{k}" if not k.startswith("kafka.") else k: v for k, v in transport.items()}
+    return (records.select("key", "value").writeStream.format("kafka").options(**opts)
+                   .option("topic", topic).option("checkpointLocation", checkpoint).start())
