@@ -34,9 +34,18 @@ def first_arrival(stream: DataFrame, keys: Sequence[str], order_col: str,
     return stream.groupBy(*keys).agg(best).select("_first.*")
 
 
-def enrol_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First arrival of each (person id, name) in the enrolment stream."""
-    firsts = first_arrival(stream_table(spark, data_dir, "enrol_feed"), DEDUP_KEYS, "arrival_seq")
+def enrol_dedup(spark: SparkSession, data_dir: str, watermark: str | None = None) -> DataFrame:
+    """First arrival of each (person id, name) in the enrolment stream.
+
+    By default the key set is kept for all time and every row counts.  With
+    ``watermark`` (e.g. ``"30 seconds"``) the bounded form releases a key's
+    state once the watermark passes its first row.
+    """
+    stream = stream_table(spark, data_dir, "enrol_feed")
+    if watermark:
+        firsts = first_arrival(stream, DEDUP_KEYS, "arrival_seq", "enrol_ts", watermark)
+        return run.run_to_result(firsts, "enrol_dedup", fresh_path(spark, "enrol_dedup"))
+    firsts = first_arrival(stream, DEDUP_KEYS, "arrival_seq")
     return run.run_to_result(firsts, "enrol_dedup", fresh_path(spark, "enrol_dedup"),
                              output_mode="update", keys=DEDUP_KEYS)
 

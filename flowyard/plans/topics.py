@@ -93,13 +93,17 @@ def token_counts(records_df: DataFrame) -> DataFrame:
     return counts.withColumn("line", F.concat_ws(",", "token", F.col("count").cast("string")))
 
 
+TOKEN_TRIGGER = {"processingTime": "1 minute"}
+
+
 def kafka_token_counts(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
     """Token counts emitted as ``token,count`` lines for changed tokens only.
 
-    Update mode emits just the tokens whose count changed in a trigger; a
-    live deployment triggers once a minute (``{"processingTime": "1 minute"}``).
-    The final table keeps each token's newest line.
+    Update mode emits just the tokens whose count changed in a trigger,
+    which fires once a minute; the run ends once all available records are
+    processed.  The final table keeps each token's newest line.
     """
+    trigger = trigger or TOKEN_TRIGGER
     counts = token_counts(records_stream(spark, data_dir))
     return run.run_to_result(counts, "kafka_token_counts", fresh_path(spark, "kafka_token_counts"),
                              output_mode="update", keys=["token"], trigger=trigger)

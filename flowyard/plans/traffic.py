@@ -8,6 +8,8 @@ before the shuffle, so a hot key costs one partial row per task.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowyard.operators.partitions import (
@@ -390,7 +392,8 @@ def ingest_access_log(log: DataFrame, target: str) -> tuple[DataFrame, int]:
 
 def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated, typed log table, read back from where it was written."""
-    table, _removed = ingest_access_log(access_log(spark, data_dir), fresh_path(spark, "access_log"))
+    table, removed = ingest_access_log(access_log(spark, data_dir), fresh_path(spark, "access_log"))
+    logging.getLogger(__name__).info("access log ingest removed %d repeated rows", removed)
     return table
 
 

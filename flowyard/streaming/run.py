@@ -42,9 +42,18 @@ def start(stream: DataFrame, name: str, checkpoint: str, *, output_mode: str = "
     return w.start(path) if path is not None else w.start()
 
 
-def drain(query: StreamingQuery) -> StreamingQuery:
-    """Waits for an ``availableNow`` query to finish and re-raises its error."""
-    query.awaitTermination()
+def drain(query: StreamingQuery, timed: bool = False) -> StreamingQuery:
+    """Waits until a query has processed all available input.
+
+    An ``availableNow`` query stops by itself; a query on a timed trigger
+    (``timed``) is stopped once everything available has been processed.
+    Re-raises the query's error.
+    """
+    if timed:
+        query.processAllAvailable()
+        stop_gracefully(query)
+    else:
+        query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
@@ -123,7 +132,7 @@ def run_to_result(stream: DataFrame, name: str, base: str, *, output_mode: str =
     out = f"{base}/out"
     q = start(stream, name, f"{base}/checkpoint", output_mode=output_mode,
               foreach_batch=batch_writer(out), trigger=trigger)
-    drain(q)
+    drain(q, timed=bool(trigger) and "availableNow" not in trigger and "once" not in trigger)
     changes = read_batches(spark, out, stream.schema)
     if output_mode == "update":
         return latest_per_key(changes, keys or [])

@@ -116,3 +116,17 @@ def test_dynamic_filter_and_ledger(spark, data_dir):
     del words_filter
     led = topics.kafka_offset_ledger(spark, data_dir)
     assert led.agg(F.sum("records")).first()[0] == read_table(spark, data_dir, "kafka_records").count()
+
+
+def test_bounded_dedup_option(spark, data_dir):
+    bounded = enrolments.enrol_dedup(spark, data_dir, watermark="1 hour").collect()
+    exact = enrolments.enrol_dedup(spark, data_dir).collect()
+    keys = [(r.person_id, r.person_name) for r in bounded]
+    assert len(keys) == len(set(keys)) and set(keys) == {(r.person_id, r.person_name) for r in exact}
+    feed = rows(read_table(spark, data_dir, "enrol_feed"))
+    assert all(tuple(r) in {tuple(k) for k in feed} for r in rows_of(bounded))
+
+
+def rows_of(collected):
+    from tests.sqlcheck import norm
+    return [tuple(norm(x) for x in r) for r in collected]
