@@ -56,3 +56,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_stream_glob(table_path(data_dir, name)))
+
+
+def read_json_files(spark: SparkSession, path: str, schema: str | None = None,
+                    corrupt_col: str = "_corrupt_record") -> DataFrame:
+    """JSON-lines files; without ``schema`` the schema is inferred (fields in
+    name order, absent fields null).  Malformed lines are kept aside in
+    ``corrupt_col`` rather than failing the read."""
+    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_col)
+    if schema:
+        reader = reader.schema(schema)
+    return reader.json(path)

@@ -149,3 +149,29 @@ def test_reuse_cuts_lineage(spark):
     df = spark.range(100).withColumn("x", F.col("id") * 2)
     saved = reuse(df)
     assert saved.count() == 100 and "Scan ExistingRDD" in saved._jdf.queryExecution().executedPlan().toString()
+
+
+def test_member_upsert_incremental_and_rerun(spark, scratch):
+    from flowyard.plans.members import upsert_writer
+    schema = "file_name string, line_no int, line string"
+    # Member lines made up for the test, one landing file per write.
+    files = [
+        [("m/b-1.txt", 1, "1 ann 20"), ("m/b-1.txt", 2, "2 bo 30"), ("m/b-1.txt", 3, "3 cy x")],
+        [("m/b-2.csv", 1, "1,ann,21,extra"), ("m/b-2.csv", 2, "3,cy,40")],
+        [("m/b-3.json", 1, '{"id": 2, "name": "bo", "age": "31"}'), ("m/b-3.json", 2, '{"id": 1, "na')],
+    ]
+    for i, rows_ in enumerate(files):
+        spark.createDataFrame(rows_, schema).coalesce(1).write.parquet(f"{scratch}/in/f{i}")
+
+    def run_once():
+        q = run.start(stream_of(spark, f"{scratch}/in", schema), "upsert", f"{scratch}/ck",
+                      foreach_batch=upsert_writer(f"{scratch}/members"))
+        run.drain(q)
+        return q
+
+    q = run_once()
+    last = q.lastProgress["batchId"]
+    got = {r.id: (r.name, r.age, r.source_file) for r in spark.read.parquet(f"{scratch}/members/v={last}").collect()}
+    assert got == {1: ("ann", 21, "m/b-2.csv"), 2: ("bo", 31, "m/b-3.json"), 3: ("cy", 40, "m/b-2.csv")}
+    again = run_once()
+    assert again.lastProgress is None or again.lastProgress["numInputRows"] == 0
