@@ -21,7 +21,10 @@ STREAM_SKETCH_RSD = 0.02
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     log = stream_table(spark, data_dir, "access_log")
-    return log.select(F.timestamp_millis("epoch_ms").alias("event_ts"), "site", "ip")
+    # The UTC calendar day is computed from the epoch, so it does not
+    # depend on the session time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.col("epoch_ms") / F.lit(86_400_000)).cast("int"))
+    return log.select(F.timestamp_millis("epoch_ms").alias("event_ts"), utc_day.alias("utc_day"), "site", "ip")
 
 
 def hourly_site_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,7 @@ def daily_visitors_approx_stream(spark: SparkSession, data_dir: str) -> DataFram
     count, whatever the number of visitors.
     """
     ev = _events(spark, data_dir)
-    daily = ev.groupBy(F.to_date("event_ts").alias("day"), "site").agg(
+    daily = ev.groupBy(F.col("utc_day").alias("day"), "site").agg(
         F.count(F.lit(1)).alias("pv"), F.approx_count_distinct("ip", STREAM_SKETCH_RSD).alias("uv_approx"))
     return run.run_to_result(daily, "daily_visitors_approx_stream",
                              fresh_path(spark, "daily_visitors_approx_stream"),
