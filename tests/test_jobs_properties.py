@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from flowyard.plans import enrolments, members, scores, topics, traffic, traffic_stream, words
+from flowyard.plans import enrolments, members, score_events, topics, traffic, traffic_stream, words
 from flowyard.sources.tables import ACCESS_LOG_COLUMNS, read_table
 from tests.sqlcheck import duck, rows
 
@@ -65,7 +65,8 @@ def test_member_json_load(spark, data_dir):
     assert dict(out.dtypes)["age"] == "string"
     sql = """SELECT count(*) FROM member_files WHERE suffix(file_name, '.json') AND line <> ''
              AND json_valid(line) AND json_type(line) = 'OBJECT'"""
-    assert out.count() == sum(duck(sql, data_dir).keys().__iter__().__next__())
+    (valid_objects,), = duck(sql, data_dir).keys()
+    assert out.count() == valid_objects
 
 
 def test_member_upsert_last_valid_wins(spark, data_dir):
@@ -109,11 +110,8 @@ def test_progress_and_late_drop(spark, data_dir):
 
 
 def test_dynamic_filter_and_ledger(spark, data_dir):
-    out = words_filter = None
-    from flowyard.plans import score_events
     out = score_events.stream_dynamic_filter(spark, data_dir).collect()
     assert all(r.subject_id in score_events.stepped_allow_list(r.batch_id) for r in out)
-    del words_filter
     led = topics.kafka_offset_ledger(spark, data_dir)
     assert led.agg(F.sum("records")).first()[0] == read_table(spark, data_dir, "kafka_records").count()
 
