@@ -25,24 +25,43 @@ class _Range(InputPartition):
         self.lo, self.hi = lo, hi
 
 
-def _bounds(path: str, order: str) -> tuple[int | None, int | None]:
-    """Smallest and largest arrival number, from Parquet footers only."""
-    import pyarrow.compute as pc
+def _file_bounds(path: str, order: str) -> tuple[int | None, int | None]:
+    """Smallest and largest arrival number of one Parquet file, from its
+    footer statistics only (no data is read on the driver)."""
+    import pyarrow.parquet as pq
+
+    meta = pq.ParquetFile(path).metadata
+    col = meta.schema.to_arrow_schema().get_field_index(order)
+    lo = hi = None
+    for i in range(meta.num_row_groups):
+        rg = meta.row_group(i)
+        if rg.num_rows == 0:
+            continue
+        stats = rg.column(col).statistics
+        if stats is None or not stats.has_min_max:
+            raise ValueError(f"{path}: column {order} has no min/max statistics")
+        lo = stats.min if lo is None else min(lo, stats.min)
+        hi = stats.max if hi is None else max(hi, stats.max)
+    return lo, hi
+
+
+def _bounds(path: str, order: str, cache: dict) -> tuple[int | None, int | None]:
+    """Arrival-number range over all files under ``path``.
+
+    Files are immutable once landed, so each file's footer is read once and
+    cached; a trigger only reads the footers of new files.
+    """
     import pyarrow.dataset as ds
 
-    data = ds.dataset(path, format="parquet")
     lo = hi = None
-    for frag in data.get_fragments():
-        for rg in frag.split_by_row_group():
-            stats = rg.row_groups[0].statistics.get(order) if rg.row_groups else None
-            if stats is None or stats.get("min") is None:
-                col = rg.to_table(columns=[order]).column(order)
-                if len(col) == 0:
-                    continue
-                mm = pc.min_max(col).as_py()
-                stats = {"min": mm["min"], "max": mm["max"]}
-            lo = stats["min"] if lo is None else min(lo, stats["min"])
-            hi = stats["max"] if hi is None else max(hi, stats["max"])
+    for file in ds.dataset(path, format="parquet").files:
+        if file not in cache:
+            cache[file] = _file_bounds(file, order)
+        flo, fhi = cache[file]
+        if flo is None:
+            continue
+        lo = flo if lo is None else min(lo, flo)
+        hi = fhi if hi is None else max(hi, fhi)
     return lo, hi
 
 
@@ -52,13 +71,14 @@ class _FeedReader(DataSourceStreamReader):
         self.path = options["path"]
         self.order = options.get("order", "seq")
         self.parts = int(options.get("numPartitions", "4"))
+        self._footers: dict = {}
 
     def initialOffset(self) -> dict:
-        lo, _ = _bounds(self.path, self.order)
+        lo, _ = _bounds(self.path, self.order, self._footers)
         return {"next": 0 if lo is None else int(lo)}
 
     def latestOffset(self) -> dict:
-        lo, hi = _bounds(self.path, self.order)
+        lo, hi = _bounds(self.path, self.order, self._footers)
         return {"next": 0 if hi is None else int(hi) + 1}
 
     def partitions(self, start: dict, end: dict):
