@@ -70,7 +70,7 @@ def word_hashes(text: np.ndarray) -> np.ndarray:
 
 
 def shingle_set(text: np.ndarray) -> np.ndarray:
-    """Sorted distinct hashes of five words in a row; a shorter text is one shingle."""
+    """Sorted distinct 48-bit hashes of five words in a row; a shorter text is one shingle."""
     words = word_hashes(text)
     if not len(words):
         return words
@@ -78,7 +78,18 @@ def shingle_set(text: np.ndarray) -> np.ndarray:
     total = np.zeros(n, np.uint64)
     for place, factor in enumerate(_PLACES[:len(words)]):
         total += words[place:place + n] * factor
-    return np.unique(_mix(total))
+    return np.unique(_mix(total) >> np.uint64(16))
+
+
+def pack(shingles: np.ndarray) -> bytes:
+    """Six bytes a shingle."""
+    return shingles.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    shingles = np.zeros((len(packed) // 6, 8), np.uint8)
+    shingles[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return shingles.view(np.uint64).ravel()
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -109,7 +120,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
              pa.array([s.tobytes() for s in signatures], pa.binary()),
              pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * keys.shape[1], pa.array(keys.ravel())),
-             pa.array([s.tobytes() for s in sets], pa.binary())],
+             pa.array([pack(s) for s in sets], pa.binary())],
             names=["row", "doc_id", "n_shingles", "set_id", "signature", "keys", "shingles"])
 
 
@@ -173,7 +184,7 @@ def _link_sets(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         for table, bounds in groups_of(batches, "task"):
             nodes = table["node"].to_numpy()
             for a, b in zip(bounds, bounds[1:]):
-                sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].slice(a, b - a).to_pylist()]
+                sets = [unpack(s) for s in table["shingles"].slice(a, b - a).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in _links(nodes[a:b], similar_sets(sets, percent))], names=["a", "b"])
     return link
