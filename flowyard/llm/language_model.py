@@ -177,6 +177,7 @@ def perplexities(docs: DataFrame, model: DataFrame, *, shard_entries: int = SHAR
 
         partial.append(materialise(texts.mapInArrow(
             score, f"row bigint, doc_id {id_type}, lang string, n_bytes bigint, log_p double"), "language_model"))
+        held.destroy()  # its scores are stored; workers needn't keep the shard
     rows = partial[0]
     for part in partial[1:]:
         rows = rows.union(part)
@@ -193,7 +194,9 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, *, share: float = TRU
     limit over all trusted texts.  Texts without content aren't kept.
     """
     trusted_ids = trusted_ids.select("doc_id").dropna().distinct()
-    model = materialise(train(docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi")), "language_model")
+    # The ids grow with the corpus, so they are never broadcast.
+    trusted_texts = docs.select("doc_id", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi")
+    model = materialise(train(trusted_texts), "language_model")
     scored = materialise(perplexities(docs, model), "language_model")
     trusted = scored.join(trusted_ids, "doc_id", "left_semi")
     quantile = F.percentile_approx("perplexity", share, 10_000)
