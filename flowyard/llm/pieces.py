@@ -29,6 +29,7 @@ _SPACE = "▁"  # how the vocabulary writes a space
 _LITERAL = "\udc81"  # stands for that character where a text has it; no valid text has this one
 _WORDS = re.compile(f"\n|{_SPACE}+[^{_SPACE}\n]*|[^{_SPACE}\n]+")
 _NONE = 1 << 30  # no symbol, or no merge
+_TOGETHER = 12_000_000
 _LONG = 64  # characters from which a word is merged on its own
 
 
@@ -222,6 +223,18 @@ def load_vocabulary(model_file: str) -> list[tuple[str, float, bool]]:
     return [(model.id_to_piece(i), model.get_score(i), model.is_byte(i)) for i in range(model.vocab_size())]
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches put together to about ``_TOGETHER`` bytes, as words that come again are merged once."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= _TOGETHER:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def encode_texts(docs: DataFrame, *, model_file: str | None = None, dropout: float = 0.1, seed: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, n_pieces, pieces (ids) and restored,
@@ -238,7 +251,7 @@ def encode_texts(docs: DataFrame, *, model_file: str | None = None, dropout: flo
     codec = spark.sparkContext.broadcast(PieceCodec(load_vocabulary(path), dropout, seed))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _gathered(batches):
             texts = batch["text"].to_pylist()
             pieces, sizes = codec.value.encode(texts, [str(key) for key in batch["doc_id"].to_pylist()])
             ends = np.concatenate(([0], np.cumsum(sizes)))
