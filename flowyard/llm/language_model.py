@@ -188,17 +188,19 @@ def perplexities(docs: DataFrame, model: DataFrame, *, shard_entries: int = SHAR
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, *, share: float = TRUSTED_SHARE) -> DataFrame:
     """doc_id, lang, n_bytes, perplexity, most (the language's limit) and kept, for every row of ``docs``.
 
-    ``trusted_ids`` (doc_id) names the documents that the model learns from,
-    all of them and whole.  The limit is the perplexity that ``share`` of a
-    language's trusted texts stay within; a language without any takes the
-    limit over all trusted texts.  Texts without content aren't kept.
+    ``trusted_ids`` (doc_id) names the trusted documents.  The model learns from
+    three quarters of them, whole.  The limit is the perplexity that ``share`` of
+    a language's other trusted texts stay within, so a new clean text passes as
+    they do.  A language without any takes the limit over all of them.  Texts
+    without content aren't kept.
     """
     trusted_ids = trusted_ids.select("doc_id").dropna().distinct()
     # The ids grow with the corpus, so they are never broadcast.
-    trusted_texts = docs.select("doc_id", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi")
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    trusted_texts = docs.select("doc_id", "text").join(trusted_ids.filter(~held_out).hint("merge"), "doc_id", "left_semi")
     model = materialise(train(trusted_texts), "language_model")
     scored = materialise(perplexities(docs, model), "language_model")
-    trusted = scored.join(trusted_ids, "doc_id", "left_semi")
+    trusted = scored.join(trusted_ids.filter(held_out), "doc_id", "left_semi")
     quantile = F.percentile_approx("perplexity", share, 10_000)
     limits = trusted.groupBy(F.col("lang").alias("of")).agg(quantile.alias("own_limit"))
     overall = trusted.agg(quantile).first()[0]
