@@ -6,7 +6,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import StructType
 
 from flowyard.session import fresh_path, unique_name
 from flowyard.sources.tables import SCHEMAS, read_table, stream_table
@@ -92,9 +93,9 @@ def interval_join_pipeline(spark: SparkSession, data_dir: str, base: str,
 
     The dedup queries keep the first arrival per (person id, name) (see
     ``first_arrival_writer``) and append it to a folder; the join query reads both folders as streams
-    under the two watermarks, which bound its state.  Left rows still
-    waiting for a match when the input ends are emitted unmatched by a
-    final flush.  Returns (result, the three queries).
+    under the two watermarks, which bound its state.  Rows that came behind a
+    watermark are then joined in a batch of their own, and enrolments without
+    any match follow last, so every row counts however late it is.  Returns (result, the three queries).
     """
     folders = {"enrol": f"{base}/enrol_first", "grade": f"{base}/grade_first"}
     dedup = []
@@ -116,14 +117,34 @@ def interval_join_pipeline(spark: SparkSession, data_dir: str, base: str,
                   path=f"{base}/joined")
     run.drain(q)
 
-    schema = joined.schema
-    emitted = spark.read.schema(schema).parquet(f"{base}/joined")
-    left = spark.read.schema(SCHEMAS["enrol_feed"]).parquet(folders["enrol"]) \
-        .select(*ENROL_COLUMNS).withColumnRenamed("arrival_seq", "enrol_seq")
-    waiting = left.join(emitted.select("enrol_seq").distinct(), "enrol_seq", "left_anti")
-    flushed = waiting.select(*[F.col(c) if c in left.columns else F.lit(None).cast(schema[c].dataType).alias(c)
-                               for c in JOIN_COLUMNS])
-    return emitted.unionByName(flushed), dedup + [q]
+    matched = spark.read.schema(joined.schema).parquet(f"{base}/joined").where("grade_seq IS NOT NULL")
+    enrol = _with_lateness(spark, folders["enrol"], "enrol_feed", "enrol_ts", enrol_watermark) \
+        .select(*ENROL_COLUMNS, "late").withColumnsRenamed({"arrival_seq": "enrol_seq", "late": "enrol_late"})
+    grade = _with_lateness(spark, folders["grade"], "grade_feed", "grade_ts", grade_watermark).select(
+        F.col("arrival_seq").alias("grade_seq"), "grade_ts", F.col("person_id").alias("grade_person_id"),
+        F.col("person_name").alias("grade_name"), "score", F.col("late").alias("grade_late"))
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        return interval_left_join(left, right, "person_id", "grade_person_id", "enrol_ts", "grade_ts", within) \
+            .where("grade_seq IS NOT NULL").select(*JOIN_COLUMNS)
+
+    late = pairs(enrol.where("enrol_late"), grade).unionByName(pairs(enrol.where("NOT enrol_late"), grade.where("grade_late")))
+    matched = matched.unionByName(late).dropDuplicates(["enrol_seq", "grade_seq"])
+    alone = enrol.join(matched.select("enrol_seq"), "enrol_seq", "left_anti")
+    alone = alone.select(*[F.col(c) if c in enrol.columns else F.lit(None).cast(joined.schema[c].dataType).alias(c)
+                           for c in JOIN_COLUMNS])
+    return matched.unionByName(alone), dedup + [q]
+
+
+def _with_lateness(spark: SparkSession, folder: str, table: str, ts: str, watermark: str) -> DataFrame:
+    """The first arrivals in ``folder``; ``late`` marks those behind the watermark
+    that earlier batches set, which a stream over the folder may have dropped."""
+    rows = run.read_batches(spark, folder, StructType.fromDDL(SCHEMAS[table]))
+    newest = rows.groupBy(run.BATCH_COL).agg(F.max(ts).alias("newest"))
+    # One row per micro-batch, so a single task can order them.
+    before = Window.orderBy(run.BATCH_COL).rowsBetween(Window.unboundedPreceding, -1)
+    limits = newest.select(run.BATCH_COL, (F.max("newest").over(before) - F.expr(f"INTERVAL {watermark}")).alias("limit"))
+    return rows.join(limits, run.BATCH_COL).withColumn("late", F.coalesce(F.col(ts) <= F.col("limit"), F.lit(False)))
 
 
 def enrol_grade_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
