@@ -11,9 +11,9 @@ from pyspark.sql import Column, functions as F
 
 from flowyard.functions.text import split_keep_all
 
-_INT_TRIMMED = r"^\s*([+-]?[0-9]+)\s*$"
-_INT_EXACT = r"^([+-]?[0-9]+)$"
-_UNSIGNED_EXACT = r"^([0-9]+)$"
+_INT_TRIMMED = r"\A\s*([+-]?[0-9]+)\s*\z"
+_INT_EXACT = r"\A([+-]?[0-9]+)\z"
+_UNSIGNED_EXACT = r"\A([0-9]+)\z"
 
 
 def _col(c) -> Column:
@@ -28,7 +28,7 @@ def parse_int(c, dtype: str = "int", *, trim: bool = True, signed: bool = True)
     """
     pattern = _INT_TRIMMED if trim else (_INT_EXACT if signed else _UNSIGNED_EXACT)
     if trim and not signed:
-        pattern = r"^\s*([0-9]+)\s*$"
+        pattern = r"\A\s*([0-9]+)\s*\z"
     c = _col(c)
     digits = F.regexp_extract(c, pattern, 1)
     return F.when(c.rlike(pattern), digits.try_cast(dtype))

@@ -31,7 +31,7 @@ def split_keep_all(line, delimiter: str = " ") -> Column:
 def split_drop_trailing(line, delimiter: str = " ") -> Column:
     """Tokens with trailing empty ones dropped (Java ``String.split`` rule)."""
     line = _col(line)
-    stripped = F.regexp_replace(line, "(?:" + re.escape(delimiter) + ")+$", "")
+    stripped = F.regexp_replace(line, "(?:" + re.escape(delimiter) + r")+\z", "")
     return (F.when((line != "") & (stripped == ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, re.escape(delimiter), -1)))
 

@@ -98,8 +98,8 @@ SELECT seq, name, subject_id, score FROM usable u WHERE u.subject_id IN (SELECT
 
 
 def scale_scores(df: DataFrame) -> DataFrame:
-    """Stateless table function: the score times one hundred."""
-    return df.select("seq", "name", "subject_id", (F.col("score") * 100).alias("score_x100"))
+    """Stateless table function: the score times one hundred; null where that doesn't fit."""
+    return df.select("seq", "name", "subject_id", F.try_multiply("score", F.lit(100)).alias("score_x100"))
 
 
 def scaled_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from flowyard.plans.enrolments import first_arrival
 from flowyard.plans.score_events import dynamic_filter_writer, parse_score_events, stepped_allow_list
+from flowyard.functions.parse import parse_int
+from flowyard.plans.enrolments import interval_join_pipeline
+from flowyard.plans.score_events import scale_scores
 from flowyard.plans.words import parse_timed_words
 from flowyard.sources.tables import SCHEMAS
 from flowyard.streaming import run
@@ -14,16 +17,12 @@ from flowyard.streaming.joins import interval_left_join
 from flowyard.streaming.state import running_position
 from flowyard.streaming.windows import session_counts, windowed_counts
 
-T0 = 1641780000000  # 2022-01-10 02:00:00 UTC
+START = dt.datetime(2025, 3, 3, 9, 30)
+T0 = int(START.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
 
-# Five timed lines, the last one out of order (made up for the test).
-TIMED_LINES = [
-    f"{T0} zhangsan,lisi,wangwu,zhangsan",
-    f"{T0 + 2000} zhangsan,lisi,wangwu",
-    f"{T0 + 3000} zhangsan,wangwu",
-    f"{T0 + 10000} zhangsan,lisi",
-    f"{T0 + 5000} lisi,lisi,maliu",
-]
+# Seconds after the start, and words; the last line comes late.
+TIMED_LINES = [f"{T0 + 1000 * second} {words}" for second, words in [
+    (1, "lamp,stone"), (6, "stone,stone,harbor"), (12, "lamp"), (27, "harbor,lamp"), (8, "moss")]]
 
 
 def land(spark, folder, rows, schema, files=1):
@@ -47,13 +46,13 @@ def test_timed_words_windows_and_sessions(spark, scratch):
     words = parse_timed_words(stream_of(spark, f"{scratch}/in", "seq bigint, line string"))
     counts = windowed_counts(words, "ts", "word", "10 seconds", "5 seconds")
     got = run.run_to_result(counts, "w", f"{scratch}/w", output_mode="complete").collect()
-    table = {(int((r.window_start - dt.datetime(2022, 1, 10, 2)).total_seconds()), r.word): r["count"] for r in got}
-    assert table[(-5, "zhangsan")] == 4 and table[(0, "lisi")] == 4 and table[(5, "lisi")] == 3
-    assert table[(10, "zhangsan")] == 1 and (-5, "maliu") not in table and table[(0, "maliu")] == 1
+    table = {(int((r.window_start - START).total_seconds()), r.word): r["count"] for r in got}
+    assert [table.get((start, "stone")) for start in (-5, 0, 5, 10)] == [1, 3, 2, None]
+    assert table[(25, "harbor")] == 1 and (-5, "moss") not in table and table[(5, "moss")] == 1
     sessions = run.run_to_result(session_counts(words, "ts", "word", "10 seconds"), "s", f"{scratch}/s",
                                  output_mode="complete").collect()
-    by_word = {r.word: (r["count"], (r.session_end - r.session_start).total_seconds()) for r in sessions}
-    assert by_word == {"zhangsan": (5, 20), "lisi": (5, 20), "wangwu": (3, 13), "maliu": (1, 10)}
+    spans = sorted((r.word, r["count"], (r.session_end - r.session_start).total_seconds()) for r in sessions)
+    assert spans == [*[("harbor", 1, 10)] * 2, *[("lamp", 1, 10)] * 3, ("moss", 1, 10), ("stone", 3, 15)]
 
 
 def test_append_mode_emits_closed_windows_only(spark, scratch):
@@ -62,8 +61,8 @@ def test_append_mode_emits_closed_windows_only(spark, scratch):
     words = parse_timed_words(stream_of(spark, f"{scratch}/in", "seq bigint, line string"))
     counts = windowed_counts(words, "ts", "word", "10 seconds", "5 seconds", watermark="5 seconds")
     got = run.run_to_result(counts, "a", f"{scratch}/a", output_mode="append").collect()
-    starts = {int((r.window_start - dt.datetime(2022, 1, 10, 2)).total_seconds()) for r in got}
-    assert starts == {-5}
+    starts = {int((r.window_start - START).total_seconds()) for r in got}
+    assert starts == {-5, 0, 5, 10}
 
 
 def test_running_position_across_batches(spark, scratch):
@@ -175,3 +174,29 @@ def test_member_upsert_incremental_and_rerun(spark, scratch):
     assert got == {1: ("ann", 21, "m/b-2.csv"), 2: ("bo", 31, "m/b-3.json"), 3: ("cy", 40, "m/b-2.csv")}
     again = run_once()
     assert again.lastProgress is None or again.lastProgress["numInputRows"] == 0
+
+
+def test_interval_join_keeps_late_matches(spark, scratch):
+    """Four arrivals, a late grade and a late enrolment among them, give what one arrival gives."""
+    at = lambda s: START + dt.timedelta(seconds=s)
+    enrols = [(1, at(0), 1, "a", 20), (2, at(100), 2, "b", 30), (3, at(200), 3, "c", 40), (4, at(20), 4, "d", 50)]
+    grades = [(1, at(60), 9, "z", 1), (2, at(105), 2, "b", 2), (3, at(25), 4, "d", 3), (4, at(5), 1, "a", 4)]
+    results = []
+    for arrivals in (1, 4):
+        folder = f"{scratch}/{arrivals}"
+        for k in range(arrivals):
+            for table, rows in (("enrol_feed", enrols), ("grade_feed", grades)):
+                part = rows if arrivals == 1 else rows[k:k + 1]
+                spark.createDataFrame(part, SCHEMAS[table]).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+            result, _ = interval_join_pipeline(spark, folder, f"{folder}/run")
+        results.append(sorted((r.enrol_seq, r.grade_seq) for r in result.select("enrol_seq", F.coalesce("grade_seq", F.lit(0)).alias("grade_seq")).collect()))
+    assert results == [[(1, 4), (2, 2), (3, 0), (4, 3)]] * 2
+
+
+def test_odd_lines_stop_nothing(spark):
+    lines = spark.createDataFrame([(1, "9999999999999999 a,b"), (2, f"{T0} a,b\r")], "seq bigint, line string")
+    assert [(r.seq, r.word) for r in parse_timed_words(lines).orderBy("pos").collect()] == [(2, "a"), (2, "b\r")]
+    numbers = spark.createDataFrame([("85\r",), ("85",)], "s string")
+    assert [r.v for r in numbers.select(parse_int("s", trim=False).alias("v")).collect()] == [None, 85]
+    scores = spark.createDataFrame([(1, "n", 3, 99_999_999)], "seq int, name string, subject_id int, score int")
+    assert scale_scores(scores).first().score_x100 is None
