@@ -3,12 +3,15 @@ per-partition enrichment and side counters."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, functions as F
 
+from flowyard.session import unique_name
+
 
 def tag_partition(df: DataFrame, col: str = "partition") -> DataFrame:
     """Adds the number of the partition each row currently sits in."""
@@ -47,9 +50,25 @@ def cluster_and_sort(df: DataFrame, key: str, order: list[str], n: int | None =
     return parted.sortWithinPartitions(*order)
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int, with_replacement: bool = False) -> DataFrame:
-    """Seeded sample: Bernoulli without replacement, Poisson copies with it."""
-    return df.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
+def sample_rows(df: DataFrame, fraction: float, seed: int, with_replacement: bool = False,
+                row=("_metadata.file_name", "_metadata.row_index")) -> DataFrame:
+    """Seeded sample: Bernoulli without replacement, Poisson copies with it.
+
+    The draw for a row hashes the seed with what identifies the row, by default its
+    place in its Parquet file.  The same rows come out however the files are split.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(c) for c in row]), 11) / F.lit(2.0 ** 53)
+    if not with_replacement:
+        return df.where(draw < fraction)
+    # A row has more than k copies if its draw exceeds the chance of at most k.
+    copies, chance, at_most, k = F.lit(0), math.exp(-fraction), 0.0, 0
+    while k <= fraction or chance > 2.0 ** -54:
+        at_most += chance
+        copies += (draw >= at_most).cast("int")
+        k += 1
+        chance *= fraction / k
+    copy = unique_name("copy")
+    return df.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).drop(copy)
 
 
 def observe_counters(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Observation]:

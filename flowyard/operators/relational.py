@@ -3,8 +3,7 @@
 Spark picks the join strategy: a side whose estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, anything else is a
 shuffled sort-merge join, and adaptive execution splits skewed join
-partitions at run time.  Explicit broadcasts go through
-``broadcast_if_bounded``, which checks the row count first.
+partitions at run time.
 """
 
 from __future__ import annotations
@@ -84,22 +83,6 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` under a broadcast hint, after checking it has at most ``max_rows``.
-
-    Raises when the bound is exceeded, so a dimension that unexpectedly grew
-    is never shipped whole to every task; callers then use a shuffled join.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"broadcast side has more than {max_rows} rows")
-    return F.broadcast(df)
-
-
-def all_pairs_with_small(big: DataFrame, small: DataFrame, max_small_rows: int) -> DataFrame:
-    """Every row of ``big`` paired with every row of a small, bounded table.
-
-    The small side is broadcast after its size is checked, so the work and
-    output grow linearly with ``big``.
-    """
-    return big.crossJoin(broadcast_if_bounded(small, max_small_rows))
+def all_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every row of ``left`` with every row of ``right``; Spark picks the side to send."""
+    return left.crossJoin(right)

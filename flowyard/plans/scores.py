@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from flowyard.functions.parse import field, fields, parse_int
 from flowyard.operators.aggregates import group_sorted_list, key_stats, ungroup
 from flowyard.operators.ranking import lowest_n_list, lowest_n_rows, top_n_per_group
-from flowyard.operators.relational import all_pairs_with_small
+from flowyard.operators.relational import all_pairs
 from flowyard.session import fresh_path
 from flowyard.sources.tables import read_table
 
-# Largest lookup table that is paired with every class by broadcast.
-MAX_SUBJECTS = 10_000
 
 
 def parse_score_lines(lines: DataFrame) -> DataFrame:
@@ -135,14 +133,12 @@ WHERE rank <= 3
 def subject_class_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (subject, class) pair for a planning grid.
 
-    Classes are the distinct non-null class names of the score lines; the
-    subject table is small and bounded, so it is broadcast after a size
-    check and the pairing grows linearly with the number of classes.
+    Classes are the distinct non-null class names of the score lines.
     """
     classes = scored_lines(spark, data_dir).where(F.col("class_name").isNotNull()) \
         .select("class_name").distinct()
     subjects = read_table(spark, data_dir, "subjects")
-    return all_pairs_with_small(classes, subjects, MAX_SUBJECTS) \
+    return all_pairs(classes, subjects) \
         .select("subject_id", "subject_name", "class_name")
 
 

@@ -218,19 +218,16 @@ SELECT user_id FROM access_log WHERE action = 'Register'
 DEFAULT_ALLOWED_SITES = ("www.hotpot-deals.example", "www.boqido.example")
 
 
-def filter_by_allow_list(df: DataFrame, col: str, allowed, max_inline: int = 10_000) -> DataFrame:
+def filter_by_allow_list(df: DataFrame, col: str, allowed) -> DataFrame:
     """Rows whose ``col`` equals an entry of ``allowed`` exactly.
 
-    A list of known, bounded length becomes an ``IN`` filter that reaches
-    the Parquet scan; a longer one becomes a broadcast semi-join, its size
-    known on the driver.
+    A few values given as a Python sequence become an ``IN`` filter that
+    reaches the Parquet scan.  A list of any length is held as a table with
+    the column ``col``, and Spark chooses how to join it.
     """
-    values = list(dict.fromkeys(allowed))
-    if len(values) <= max_inline:
-        return df.where(F.col(col).isin(values))
-    spark = df.sparkSession
-    allow = spark.createDataFrame([(v,) for v in values], f"{col} string")
-    return df.join(F.broadcast(allow), col, "left_semi")
+    if isinstance(allowed, DataFrame):
+        return df.join(allowed.select(col), col, "left_semi")
+    return df.where(F.col(col).isin(list(allowed)))
 
 
 def allowed_site_rows(spark: SparkSession, data_dir: str,

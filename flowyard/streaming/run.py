@@ -59,16 +59,15 @@ def drain(query: StreamingQuery, timed: bool = False) -> StreamingQuery:
     return query
 
 
-def stop_gracefully(query: StreamingQuery, poll_s: float = 0.05, timeout_s: float = 600.0) -> None:
+def stop_gracefully(query: StreamingQuery, poll_s: float = 0.05) -> None:
     """Stops a query once the micro-batch running at the call has finished.
 
     Waits until no trigger is active or the batch id has moved past the one
-    running at the call (or ``timeout_s``), then stops.  A batch cut short
+    running at the call, then stops.  A batch cut short
     by the stop is re-run from the checkpoint on the next start.
     """
     running = (query.lastProgress or {}).get("batchId", -1)
-    deadline = time.time() + timeout_s
-    while query.isActive and time.time() < deadline:
+    while query.isActive:
         if not query.status.get("isTriggerActive"):
             break
         if (query.lastProgress or {}).get("batchId", -1) > running:

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from flowyard.operators.aggregates import group_sorted_list, key_stats, sum_count_join_mean, ungroup
 from flowyard.operators.ranking import lowest_n_list, lowest_n_rows, top_k, top_n_per_group
 from flowyard.operators.relational import (
-    all_pairs_with_small, bag_subtract, cogroup, equi_join, intersect_distinct, union_all,
+    all_pairs, bag_subtract, cogroup, equi_join, intersect_distinct, union_all,
 )
 
 
@@ -22,7 +22,7 @@ def test_sets(spark):
     assert sorted(r.v for r in union_all(a, b).collect()) == list(range(1, 11))
     assert sorted(r.v for r in intersect_distinct(c, a).collect()) == [3, 4, 5]
     assert sorted(r.v for r in bag_subtract(c, a).collect()) == [6, 7, 8]
-    assert all_pairs_with_small(a, b.withColumnRenamed("v", "w"), 10).count() == 25
+    assert all_pairs(a, b.withColumnRenamed("v", "w")).count() == 25
 
 
 def test_keyed_bag_joins(spark):
@@ -49,16 +49,16 @@ def test_cogroup_empty_lists(spark):
     assert got == {1: ([None, 30], [7]), 2: ([5], []), 3: ([], [1, 9])}
 
 
-PEOPLE = [("a", 80), ("a", 70), ("a", 98), ("b", 60), ("b", 76), ("b", 80), ("c", 50), ("c", 30), ("c", 88)]
+PEOPLE = [("ivo", 31), ("ivo", 94), ("ivo", 58), ("ivo", 12), ("mara", 77), ("mara", 45), ("tess", 66)]
 
 
 def test_key_stats_and_means(spark):
     df = spark.createDataFrame(PEOPLE + [("d", -7), ("d", -2), ("e", None)], "name string, score int")
     got = {r.name: (r.total, r.max_value, r.min_value, r.n, r.int_mean) for r in key_stats(df, "name", "score").collect()}
-    assert got["a"] == (248, 98, 70, 3, 82) and got["b"] == (216, 80, 60, 3, 72) and got["c"] == (168, 88, 30, 3, 56)
+    assert got["ivo"] == (195, 94, 12, 4, 48) and got["mara"] == (122, 77, 45, 2, 61) and got["tess"] == (66, 66, 66, 1, 66)
     assert got["d"][4] == -4  # -9 / 2 truncates toward zero
     joined = {r.name: (r.total, r.n, r.int_mean) for r in sum_count_join_mean(df, "name", "score").collect()}
-    assert joined["a"] == (248, 3, 82) and "e" not in joined
+    assert joined["ivo"] == (195, 4, 48) and "e" not in joined
     big = spark.createDataFrame([("x", 2_000_000_000), ("x", 2_000_000_000)], "name string, score int")
     assert key_stats(big, "name", "score").first().total == 4_000_000_000
 
@@ -66,11 +66,11 @@ def test_key_stats_and_means(spark):
 def test_lowest_and_lists(spark):
     df = spark.createDataFrame(PEOPLE + [("d", 5), ("d", 5), ("d", 5)], "name string, score int")
     rows = {(r.name, r.pos): r.score for r in lowest_n_rows(df, "name", "score", 2).collect()}
-    assert rows[("a", 1)] == 70 and rows[("a", 2)] == 80 and rows[("d", 2)] == 5
+    assert rows[("ivo", 1)] == 12 and rows[("ivo", 2)] == 31 and rows[("d", 2)] == 5
     lists = {r.name: r.v for r in lowest_n_list(df, "name", "score", 2, "v").collect()}
-    assert lists == {"a": [70, 80], "b": [60, 76], "c": [30, 50], "d": [5, 5]}
+    assert lists == {"ivo": [12, 31], "mara": [45, 77], "tess": [66], "d": [5, 5]}
     full = group_sorted_list(df, "name", "score", "all")
-    assert {r.name: r.all for r in full.collect()}["c"] == [30, 50, 88]
+    assert {r.name: r.all for r in full.collect()}["mara"] == [45, 77]
     assert ungroup(full, "name", "all", "score").count() == df.count()
 
 

@@ -73,10 +73,10 @@ def test_cluster_and_sort(spark):
 
 def test_sampling_repeatable_and_bounded(spark):
     df = spark.range(0, 20_000, numPartitions=4)
-    a = sorted(r.id for r in sample_rows(df, 0.1, 42).collect())
-    assert a == sorted(r.id for r in sample_rows(df, 0.1, 42).collect())
+    a = sorted(r.id for r in sample_rows(df, 0.1, 42, row=["id"]).collect())
+    assert a == sorted(r.id for r in sample_rows(df, 0.1, 42, row=["id"]).collect())
     assert abs(len(a) - 2000) <= 4 * (0.09 * 20_000) ** 0.5 + 1 and len(set(a)) == len(a)
-    b = [r.id for r in sample_rows(df, 0.1, 42, with_replacement=True).collect()]
+    b = [r.id for r in sample_rows(df, 0.1, 42, with_replacement=True, row=["id"]).collect()]
     assert abs(len(b) - 2000) <= 4 * (0.1 * 20_000) ** 0.5 + 1
 
 

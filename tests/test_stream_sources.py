@@ -16,12 +16,12 @@ def write(path, name, text):
 
 def test_text_dir_stream_two_files(spark, scratch):
     d = f"{scratch}/txt"
-    write(d, "users.txt", "4 ann 20\n5 bo 30\n6 cy 40\n")
-    write(d, "users2.txt", "4 ann 20\n6 cy 41\nx y z\n")
+    write(d, "users.txt", "81 wren 7\n82 otis 63\n")
+    write(d, "users2.txt", "82 otis 64\n90 fay 35\nx y z\n")
     rows = parse_space_separated(text_dir_stream(spark, d, max_files=1), "id int, name string, age int")
     got = run.run_to_result(rows, "txt", f"{scratch}/q").collect()
     assert sorted((r.id, r.name, r.age) for r in got if r.id is not None) == \
-        [(4, "ann", 20), (4, "ann", 20), (5, "bo", 30), (6, "cy", 40), (6, "cy", 41)]
+        [(81, "wren", 7), (82, "otis", 63), (82, "otis", 64), (90, "fay", 35)]
     assert sum(1 for r in got if r.id is None) == 1
 
 
