@@ -17,7 +17,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from flowyard.llm.storage import bound_batches
+from flowyard.llm.storage import bound_batches, materialise
 from flowyard.sources.tables import read_table
 
 # How the vocabulary's texts are split before bytes are merged.
@@ -79,4 +79,5 @@ def context_totals(histogram: DataFrame) -> DataFrame:
 
 def document_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token totals of all documents for every context limit."""
-    return context_totals(length_histogram(read_table(spark, data_dir, "documents").select("text")))
+    histogram = length_histogram(read_table(spark, data_dir, "documents").select("text"))
+    return context_totals(materialise(histogram, "token_counts"))
