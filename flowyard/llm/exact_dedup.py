@@ -10,13 +10,13 @@ or a whole group of copies.  The way back down hands each run the final choice.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowyard.llm.storage import bound_batches, byte_slices, first_id, materialise, numbered
+from flowyard.llm.storage import bound_batches, byte_slices, first_id, located, materialise
 from flowyard.sources.tables import read_table
 
 _BLANKS = b" \t\n\v\f\r"
@@ -30,27 +30,28 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [batch["row"], batch["doc_id"], batch["n_chars"],
              pa.array([hashlib.sha256(x).digest() for x in bare], pa.binary()),
-             pa.array([xxhash.xxh3_64_intdigest(x) >> 1 for x in bare], pa.int64())],
-            names=["row", "doc_id", "n_chars", "digest", "proof"])
+             pa.array([xxhash.xxh3_64_intdigest(x) >> 1 for x in bare], pa.int64()), *batch.columns[4:]],
+            names=["row", "doc_id", "n_chars", "digest", "proof", *batch.schema.names[4:]])
 
 
 def duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                     row: Column | None = None) -> DataFrame:
-    """One row per row of ``docs``: row, doc_id, keep_id, group_size, kept, text_sha256.
+                     keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256,
+    and the columns of ``docs`` named in ``keep``.
 
     Texts are equal when they are identical without ASCII white space; a null
     text equals an empty one.  The longest original text stays, then the one
     with the smallest id (null ids last); of rows alike in both, one stays.
     Copies must agree in SHA-256 and in a second digest at every level.
-    ``row`` numbers the rows uniquely; by default they are numbered here.
     """
     bound_batches(docs.sparkSession)
-    texts = docs.select((F.monotonically_increasing_id() if row is None else row).alias("row"),
-                        F.col(id_col).alias("doc_id"),
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
                         F.coalesce(F.length(text_col), F.lit(0)).cast("bigint").alias("n_chars"),
-                        F.col(text_col).alias("text"))
+                        F.col(text_col).alias("text"), *keep)
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    digests = texts.mapInArrow(_digest, f"row bigint, doc_id {id_type}, n_chars bigint, digest binary, proof bigint")
+    others = "".join(f", `{c}` {texts.schema[c].dataType.simpleString()}" for c in keep)
+    digests = texts.mapInArrow(
+        _digest, f"row bigint, doc_id {id_type}, n_chars bigint, digest binary, proof bigint{others}")
     rows = materialise(digests.withColumn("run", F.spark_partition_id()), "exact_dedup")
 
     best = F.struct((-F.col("n_chars")).alias("shorter"), first_id(F.col("doc_id"), F.col("row")).alias("first"))
@@ -71,18 +72,22 @@ def duplicate_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         chosen = below.join(chosen, same).select(F.col("child").alias("run"), "digest", "proof", "best", "n")
     kept = F.col("best.first")
     return rows.join(chosen, same).select(
-        "row", "doc_id", kept["doc_id"].alias("keep_id"), F.col("n").alias("group_size"),
-        (F.col("row") == kept["row"]).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+        "doc_id", kept["doc_id"].alias("keep_id"), F.col("n").alias("group_size"),
+        (F.col("row") == kept["row"]).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"), *keep)
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, columns unchanged."""
-    stored, row = numbered(docs, "exact_dedup")
-    kept = duplicate_groups(stored, row=F.col(row)).filter("kept").select(F.col("row").alias(row))
-    return stored.join(kept, row, "left_semi").drop(row)
+def drop_copies(docs: DataFrame, *, stored: bool = False) -> DataFrame:
+    """``docs`` with one row of each group of equal texts, columns unchanged.
+
+    ``stored`` says that ``docs`` are a Parquet table as it was read, which
+    saves a copy of it.
+    """
+    docs, places = located(docs, "exact_dedup", stored)
+    copies = duplicate_groups(docs, keep=places).filter("NOT kept").select(*places)
+    return docs.join(materialise(copies, "exact_dedup"), places, "left_anti").drop(*places)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays for its text, and the size of its group."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return duplicate_groups(docs).drop("row")
+    return duplicate_groups(docs)

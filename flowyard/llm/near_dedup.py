@@ -18,13 +18,13 @@ group is dealt out in blocks so that every two members meet in some task.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from flowyard.llm.storage import bound_batches, byte_slices, first_id, groups_of, materialise, numbered
+from flowyard.llm.storage import bound_batches, byte_slices, first_id, groups_of, located, materialise, passing_folder
 from flowyard.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -120,8 +120,8 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
              pa.array([s.tobytes() for s in signatures], pa.binary()),
              pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * keys.shape[1], pa.array(keys.ravel())),
-             pa.array([pack(s) for s in sets], pa.binary())],
-            names=["row", "doc_id", "n_shingles", "set_id", "signature", "keys", "shingles"])
+             pa.array([pack(s) for s in sets], pa.binary()), *batch.columns[3:]],
+            names=["row", "doc_id", "n_shingles", "set_id", "signature", "keys", "shingles", *batch.schema.names[3:]])
 
 
 def _trees(n: int, near: Callable[[int], np.ndarray]) -> np.ndarray:
@@ -200,15 +200,16 @@ def _meeting(members: DataFrame, group: str, blocks: Column) -> DataFrame:
         .drop("blocks", "own", "other", group)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, folder: str | None = None) -> DataFrame:
     """node, component: the smallest node that links (a, b) lead to.
 
     Every turn hands each node's larger neighbours, then its smaller ones, to
     the smallest neighbour.  The links end up as stars around the components'
-    smallest nodes.  Nodes without a link don't appear.
+    smallest nodes.  Nodes without a link don't appear.  ``folder`` takes the
+    tables between turns.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
-    edges, before = materialise(edges, "components"), None
+    edges, before = materialise(edges, "components", folder), None
     while True:
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before or not state[0]:
@@ -220,62 +221,70 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = edges.groupBy("a").agg(F.min("b").alias("low"))
         edges = edges.join(low, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b"))
                                             .alias("a"), F.col("low").alias("b"))
-        edges = materialise(edges.distinct(), "components")
+        edges = materialise(edges.distinct(), "components", folder)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")) \
         .union(edges.select("b", "b").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, *, percent: int = 85, id_col: str = "doc_id", text_col: str = "text",
-                          row: Column | None = None) -> DataFrame:
-    """One row per row of ``docs``: row, doc_id, n_shingles, component_id, first.
+                          keep: Sequence[str] = (), folder: str | None = None) -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_shingles, component_id, first,
+    and the columns of ``docs`` named in ``keep``.
 
     Texts whose shingle sets are at least ``percent`` similar are linked;
     ``component_id`` is the smallest id that links lead to (null ids count
     last) and ``first`` marks one row of each group.  A null, empty or blank
-    text has no shingles and stands alone.  ``row`` numbers the rows uniquely;
-    by default they are numbered here.
+    text has no shingles and stands alone.  ``folder`` takes the tables that the
+    result is read from.
     """
     bound_batches(docs.sparkSession)
-    texts = docs.select((F.monotonically_increasing_id() if row is None else row).alias("row"),
-                        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+                        F.col(text_col).alias("text"), *keep)
     id_type = texts.schema["doc_id"].dataType.simpleString()
+    kept = "".join(f", `{c}` {texts.schema[c].dataType.simpleString()}" for c in keep)
     features = materialise(texts.mapInArrow(
         _features, f"row bigint, doc_id {id_type}, n_shingles bigint, set_id binary, signature binary, "
-                   "keys array<bigint>, shingles binary"), "near_dedup")
+                   "keys array<bigint>, shingles binary" + kept), "near_dedup", folder)
 
     nodes = materialise(features.filter("n_shingles > 0").groupBy("set_id", "n_shingles", "signature").agg(
         F.min("row").alias("node"), F.min(first_id(F.col("doc_id"), F.col("row"))).alias("best"),
-        F.first("keys").alias("keys")), "near_dedup")
+        F.first("keys").alias("keys")), "near_dedup", folder)
 
     keyed = nodes.select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     members = _meeting(keyed.join(shared, "key"), "key", F.ceil(F.col("n") / _KEY_BLOCK)).drop("n")
     signed = members.join(nodes.select("node", "signature"), "node")
     candidates = signed.repartition("task").sortWithinPartitions("task").mapInArrow(_link_signatures, "a bigint, b bigint")
-    groups = connected_components(candidates)
+    groups = connected_components(candidates, folder)
 
     sized = groups.join(nodes.select("node", "n_shingles"), "node")
     totals = sized.groupBy("component").agg(F.sum("n_shingles").alias("n"))
     members = _meeting(groups.join(totals, "component"), "component", F.ceil(F.col("n") / _SET_BLOCK)).drop("n")
     full = members.join(features.select(F.col("row").alias("node"), "shingles"), "node")
     confirmed = full.repartition("task").sortWithinPartitions("task").mapInArrow(_link_sets(percent), "a bigint, b bigint")
-    components = connected_components(confirmed)
+    components = connected_components(confirmed, folder)
 
     placed = nodes.select("set_id", "node", "best").join(components, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))
     chosen = placed.groupBy("component").agg(F.min("best").alias("chosen"))
     chosen = placed.join(chosen, "component").select("set_id", "chosen")
-    return features.select("row", "doc_id", "n_shingles", "set_id").join(chosen, "set_id", "left").select(
-        "row", "doc_id", "n_shingles",
+    return features.select("row", "doc_id", "n_shingles", "set_id", *keep).join(chosen, "set_id", "left").select(
+        "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("chosen.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.coalesce(F.col("chosen.row") == F.col("row"), F.lit(True)).alias("first"))
+        F.coalesce(F.col("chosen.row") == F.col("row"), F.lit(True)).alias("first"), *keep)
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of near copies, columns unchanged."""
-    stored, row = numbered(docs, "near_dedup")
-    kept = near_duplicate_groups(stored, row=F.col(row)).filter("first").select(F.col("row").alias(row))
-    return stored.join(kept, row, "left_semi").drop(row)
+def drop_near_copies(docs: DataFrame, *, stored: bool = False) -> DataFrame:
+    """``docs`` with one row of each group of near copies, columns unchanged.
+
+    ``stored`` says that ``docs`` are a Parquet table as it was read, which
+    saves a copy of it.
+    """
+    docs, places = located(docs, "near_dedup", stored)
+    with passing_folder(docs.sparkSession, "near_dedup") as folder:
+        groups = near_duplicate_groups(docs, keep=places, folder=folder)
+        copies = materialise(groups.filter("NOT first").select(*places), "near_dedup")
+    return docs.join(copies, places, "left_anti").drop(*places)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from flowyard.session import fresh_path, unique_name
 
 
-def materialise(df: DataFrame, job: str) -> DataFrame:
-    """Writes ``df`` under the shared work folder and reads it back.
+def materialise(df: DataFrame, job: str, folder: str | None = None) -> DataFrame:
+    """Writes ``df`` under the shared work folder, or in ``folder``, and reads it back.
 
     Later steps then start from stored files, whichever executors are lost.
     """
-    path = fresh_path(df.sparkSession, job)
+    path = f"{folder}/{unique_name(job)}" if folder else fresh_path(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -28,14 +30,39 @@ def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
     spark.conf.set(key, str(min(rows, int(spark.conf.get(key)) or rows)))
 
 
-def numbered(docs: DataFrame, job: str) -> tuple[DataFrame, str]:
-    """``docs`` stored with a unique row number, and that column's name.
+@contextmanager
+def passing_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new shared folder for tables that nothing needs after the ``with``
+    block; it is removed at its end."""
+    folder = fresh_path(spark, job)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
-    Row numbers stay the same however often the stored table is read, so a
-    decision on one of several identical rows reaches just that row.
+
+def located(docs: DataFrame, job: str, stored: bool) -> tuple[DataFrame, list[str]]:
+    """``docs`` with two more columns that say where each row is stored (file
+    and index in it), and their names.
+
+    A row's place stays the same however often it is read, so a decision on
+    one of several identical rows reaches just that row.  With ``stored``,
+    ``docs`` are rows of Parquet files as they were read and are used in
+    place; all others are stored first.
     """
-    row = unique_name("row")
-    return materialise(docs.withColumn(row, F.monotonically_increasing_id()), job), row
+    places = [unique_name("file"), unique_name("index")]
+
+    def placed(table: DataFrame) -> DataFrame:
+        metadata = table.metadataColumn("_metadata")
+        return table.withColumns({places[0]: metadata["file_path"], places[1]: metadata["row_index"]})
+
+    if stored:
+        try:
+            return placed(docs), places
+        except AnalysisException:  # rows that come from no file
+            pass
+    return placed(materialise(docs, job)), places
 
 
 def first_id(doc_id: Column, row: Column) -> Column:

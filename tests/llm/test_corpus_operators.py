@@ -82,6 +82,18 @@ def test_exact_copies(docs, corpus, spark):
     assert exact_dedup.duplicate_groups(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, near_dedup.drop_near_copies])
+def test_rows_of_stored_and_of_other_tables_are_dropped_alike(docs, spark, scratch, drop):
+    docs.union(docs).repartition(5).write.parquet(f"{scratch}/docs")  # each row twice, in several files
+    table = spark.read.parquet(f"{scratch}/docs")
+    kept = drop(table, stored=True)
+    assert kept.columns == docs.columns
+    texts = Counter(re.sub(r"\s", "", r.text or "").lower() for r in kept.collect())
+    assert texts == Counter(re.sub(r"\s", "", r.text or "").lower() for r in drop(table).collect())
+    assert kept.count() == drop(docs.union(docs), stored=True).count() < docs.count() + 4
+    assert drop(table.limit(0)).count() == 0
+
+
 def test_phrases_and_their_positions(spark):
     rng = random.Random(1)
     item = prose(rng, 14).split()
