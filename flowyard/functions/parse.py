@@ -34,6 +34,23 @@ def parse_int(c, dtype: str = "int", *, trim: bool = True, signed: bool = True)
     return F.when(c.rlike(pattern), digits.try_cast(dtype))
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_object(line) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    JSON functions stop reading after the first value.  The text is therefore
+    read as the first of two array items; the second is a hash of the text,
+    which only comes out if the object ends where the text does.
+    """
+    line = _col(line)
+    mark = F.xxhash64(line).cast("string")
+    items = F.from_json(F.concat(F.lit("["), line, F.lit(","), mark, F.lit("]")), "array<string>", _STRICT_JSON)
+    whole = line.rlike(r"\A\s*\{") & (F.size(items) == 2) & (F.get(items, 1) == mark)
+    return F.coalesce(whole, F.lit(False))
+
+
 def fields(line, delimiter: str) -> Column:
     """All fields of a delimited line (empty fields kept)."""
     return split_keep_all(line, delimiter)

@@ -16,13 +16,13 @@ from typing import NewType, get_type_hints
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-from flowyard.functions.parse import parse_int
+from flowyard.functions.parse import is_json_object, parse_int
 from flowyard.operators.partitions import map_partitions_with_resource
 from flowyard.session import fresh_path, unique_name
 from flowyard.sources import catalog
-from flowyard.sources.tables import read_table, stream_table
+from flowyard.sources.tables import read_table, set_aside, stream_table
 from flowyard.streaming import run
 
 MEMBER_DDL = "id bigint, name string, age int"
@@ -87,8 +87,15 @@ def parse_space_members(lines: DataFrame, strict: bool = False) -> tuple[DataFra
     return valid, bad
 
 
-def members_load_declared(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid, _bad = parse_space_members(member_lines(spark, data_dir, ".txt"))
+def members_load_declared(spark: SparkSession, data_dir: str, strict: bool = False,
+                          rejected: str | None = None) -> DataFrame:
+    """Typed rows of valid member lines.
+
+    Invalid lines are stored at ``rejected`` (see ``set_aside``) with their
+    file name and line number; with ``strict`` the first one fails the job.
+    """
+    valid, bad = parse_space_members(member_lines(spark, data_dir, ".txt"), strict)
+    set_aside(bad, "members_load", rejected)
     return valid
 
 
@@ -120,17 +127,15 @@ def apply_schema(rows: DataFrame, schema: StructType, leading: Sequence[str] = (
     return rows.select(*cols)
 
 
-def members_load_spec(spark: SparkSession, data_dir: str, specs: Sequence[str] = MEMBER_SPEC) -> DataFrame:
+def members_load_spec(spark: SparkSession, data_dir: str, specs: Sequence[str] = MEMBER_SPEC,
+                      rejected: str | None = None) -> DataFrame:
     """The declared load with its schema built from spec strings.
 
-    A line whose non-nullable field would be null is invalid.
+    A valid line has all three fields, so non-nullable ones hold no null;
+    invalid lines are stored at ``rejected``.
     """
-    schema = schema_from_spec(specs)
-    valid, _bad = parse_space_members(member_lines(spark, data_dir, ".txt"))
-    for f in schema.fields:
-        if not f.nullable:
-            valid = valid.where(F.col(f.name).isNotNull())
-    return apply_schema(valid, schema, ["file_name", "line_no"])
+    valid = members_load_declared(spark, data_dir, rejected=rejected)
+    return apply_schema(valid, schema_from_spec(specs), ["file_name", "line_no"])
 
 
 def members_load_record_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,34 +165,37 @@ def _ddl_from_variant_schema(text: str) -> str:
     return text.replace("OBJECT<", "STRUCT<").replace("VARIANT", "STRING")
 
 
-def load_json_lines(lines: DataFrame, text_fields: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+def load_json_lines(lines: DataFrame, declared: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(rows, corrupt lines) of JSON-lines text with an inferred schema.
 
-    Empty lines are skipped.  A line that is not a JSON object is kept aside
+    Empty lines are skipped.  A line that is not one JSON object is kept aside
     as a corrupt record.  The schema is inferred by one distributed
     aggregate over all valid lines; fields come in name order, a field with
-    mixed JSON types is read as text, and an absent key gives null.  Fields
-    named in ``text_fields`` are always read as their JSON text (a number
-    in plain decimal, a string as is).
+    mixed JSON types is read as text, and an absent key gives null.
+    ``declared`` gives the types of fields that must exist whatever the lines
+    hold; a string takes a number in plain decimal.  The last of repeated
+    keys counts.
     """
     text = lines.where(F.col("line") != "")
-    is_object = F.json_object_keys("line").isNotNull()
-    objects = text.where(is_object)
-    inferred = objects.agg(F.schema_of_variant_agg(F.parse_json("line")).alias("s")).first()["s"]
+    objects = text.where(is_json_object("line"))
+    inferred = objects.agg(F.schema_of_variant_agg(F.try_parse_json("line")).alias("s")).first()["s"]
     if not inferred or not inferred.startswith("OBJECT<"):
         inferred = "OBJECT<>"
     schema = _parse_datatype_string(_ddl_from_variant_schema(inferred))
     fields = {f.name: f for f in schema.fields}
-    for name in text_fields:
-        fields[name] = StructField(name, StringType(), True)
+    for name, kind in (declared or {}).items():
+        fields[name] = StructField(name, _parse_datatype_string(kind), True)
     schema = StructType([fields[k] for k in sorted(fields)])
     rows = objects.select(F.from_json("line", schema).alias("_j")).select("_j.*")
-    corrupt = text.where(~is_object).select(*[c for c in ("file_name", "line_no", "line") if c in text.columns])
-    return rows, corrupt
+    corrupt = text.where(~is_json_object("line"))
+    return rows, corrupt.select(*[c for c in ("file_name", "line_no", "line") if c in text.columns])
 
 
-def member_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _corrupt = load_json_lines(member_lines(spark, data_dir, ".json"), text_fields=("age",))
+def member_json_load(spark: SparkSession, data_dir: str, rejected: str | None = None) -> DataFrame:
+    """Members of JSON lines, the age as text; corrupt lines are stored at ``rejected``."""
+    rows, corrupt = load_json_lines(member_lines(spark, data_dir, ".json"),
+                                    {"age": "string", "id": "bigint", "name": "string"})
+    set_aside(corrupt, "member_json_load", rejected)
     return rows
 
 
@@ -195,10 +203,12 @@ def parse_json_members(lines: DataFrame) -> DataFrame:
     """(id, name, age) of JSON member lines under the declared schema.
 
     A value of another JSON type than declared gives null for that field;
-    lines that are not JSON objects give no row.
+    lines that are not one JSON object give no row.
     """
-    objects = lines.where((F.col("line") != "") & F.json_object_keys("line").isNotNull())
-    return objects.select(F.from_json("line", MEMBER_DDL).alias("_j")).select("_j.*")
+    objects = lines.where((F.col("line") != "") & is_json_object("line"))
+    read = objects.select(F.from_json("line", "id bigint, name variant, age int").alias("_j")).select("_j.*")
+    is_text = F.schema_of_variant("name") == "STRING"
+    return read.withColumn("name", F.when(is_text, F.try_variant_get("name", "$", "string")))
 
 
 def parse_csv_members(lines: DataFrame) -> DataFrame:

@@ -14,10 +14,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowyard.functions.parse import parse_int
-from flowyard.operators.partitions import observe_counters
 from flowyard.plans.scores import parse_score_lines
 from flowyard.session import fresh_path, unique_name
-from flowyard.sources.tables import read_table, stream_table
+from flowyard.sources.tables import read_table, set_aside, stream_table
 from flowyard.streaming import run
 from flowyard.streaming.joins import enrich_from_static
 
@@ -31,26 +30,18 @@ def parse_score_events(lines: DataFrame, with_flag: bool = False) -> DataFrame:
     score = parse_int(F.get(parts, 2), "int")
     usable = (F.size(parts) >= 3) & subject.isNotNull() & score.isNotNull()
     parsed = lines.select("seq", F.get(parts, 0).alias("name"), subject.alias("subject_id"),
-                          score.alias("score"), F.coalesce(usable, F.lit(False)).alias("_usable"))
+                          score.alias("score"), "line", F.coalesce(usable, F.lit(False)).alias("_usable"))
     if with_flag:
         return parsed
-    return parsed.where("_usable").drop("_usable")
+    return parsed.where("_usable").select(*PARSED_COLUMNS)
 
 
-def parse_with_reject_count(lines: DataFrame):
-    """Usable rows plus an observation counting the unusable lines.
-
-    The count is filled by the action that consumes the rows, so unusable
-    lines are tallied without failing the job or scanning twice.
-    """
-    flagged, obs = observe_counters(parse_score_events(lines, with_flag=True), "score_events_rejects",
-                                    unusable=F.count(F.when(~F.col("_usable"), 1)))
-    return flagged.where("_usable").drop("_usable"), obs
-
-
-def score_events_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _obs = parse_with_reject_count(read_table(spark, data_dir, "score_events"))
-    return rows
+def score_events_parse(spark: SparkSession, data_dir: str, rejected: str | None = None) -> DataFrame:
+    """Typed rows of usable score lines; the others are stored at ``rejected``."""
+    lines = read_table(spark, data_dir, "score_events")
+    flagged = parse_score_events(lines, with_flag=True)
+    set_aside(flagged.where("NOT _usable").select("seq", "line"), "score_events", rejected)
+    return flagged.where("_usable").select(*PARSED_COLUMNS)
 
 
 SCORE_EVENTS_SQL = """

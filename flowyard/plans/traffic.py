@@ -8,7 +8,6 @@ before the shuffle, so a hot key costs one partial row per task.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -387,10 +386,15 @@ def ingest_access_log(log: DataFrame, target: str) -> tuple[DataFrame, int]:
     return table, removed
 
 
-def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated, typed log table, read back from where it was written."""
-    table, removed = ingest_access_log(access_log(spark, data_dir), fresh_path(spark, "access_log"))
-    logging.getLogger(__name__).info("access log ingest removed %d repeated rows", removed)
+def access_log_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The deduplicated, typed log table, read back from ``target/table``.
+
+    ``target/removed`` holds one row with the number of repeated rows removed.
+    """
+    target = target or fresh_path(spark, "access_log")
+    table, removed = ingest_access_log(access_log(spark, data_dir), f"{target}/table")
+    spark.range(1).select(F.lit(removed).cast("bigint").alias("removed_rows")) \
+        .write.mode("overwrite").json(f"{target}/removed")
     return table
 
 

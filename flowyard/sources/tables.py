@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowyard.session import fresh_path
+
 # Declared column layout of each input table (DDL, in stored column order).
 SCHEMAS: dict[str, str] = {
     "access_log": "ip string, region string, visit_date string, epoch_ms bigint, "
@@ -43,6 +45,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def set_aside(rows: DataFrame, job: str, path: str | None = None) -> None:
+    """Stores input that ``job`` could not use at ``path``, by default in a new
+    folder ``<job>_rejected/<run>`` of the shared work folder."""
+    rows.write.parquet(path or fresh_path(rows.sparkSession, f"{job}_rejected"))
+
+
 def _stream_glob(path: str) -> str:
     # The file stream source lists a folder or a glob; a path that names a
     # single file is turned into a glob that matches exactly that file.
