@@ -28,18 +28,13 @@ def key_stats(df: DataFrame, key: str | Sequence[str], value: str) -> DataFrame:
               .withColumn("mean", F.col("total") / F.col("n")))
 
 
-def sum_count_join_mean(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Mean per key built from a per-key sum joined to a per-key count.
+def sum_count_mean(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Mean per key from its sum and count, both taken in one pass.
 
-    Both sides come from the same input and are keyed on ``key``; Spark
-    reuses one shuffle exchange for the two aggregates and joins them
-    co-partitioned.  ``key_stats`` gives the same numbers in one pass.
+    Rows without a key or a value don't count.
     """
-    v = F.col(value)
-    rows = df.where(v.isNotNull())
-    sums = rows.groupBy(key).agg(F.sum(v.cast("bigint")).alias("total"))
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return (sums.join(counts, key)
+    rows = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+    return (rows.groupBy(key).agg(F.sum(F.col(value).cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n"))
                 .withColumn("int_mean", F.expr("total div n"))
                 .withColumn("mean", F.col("total") / F.col("n")))
 

@@ -3,7 +3,6 @@ interval join, watermark progress, and a table round trip."""
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -164,18 +163,18 @@ FROM e LEFT JOIN g ON e.person_id = g.person_id AND g.grade_ts >= e.enrol_ts
 def stream_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start, stop and per-batch watermark of each query of the interval join.
 
-    One row per event: ``start`` and ``stop`` carry the wall-clock time,
-    ``progress`` rows carry the batch id, its input rows and the event-time
-    watermark the batch ran under.
+    One row per event: ``progress`` rows carry the batch id, its input rows and
+    the event-time watermark the batch ran under; ``start`` and ``stop`` carry
+    the times at which the query's first trigger began and its last one ended.
     """
-    started = dt.datetime.now(dt.timezone.utc).isoformat()
     _result, queries = interval_join_pipeline(spark, data_dir, fresh_path(spark, "watermark_progress"))
-    stopped = dt.datetime.now(dt.timezone.utc).isoformat()
-    progress = run.progress_table(spark, queries).withColumn("event", F.lit("progress"))
-    edges = spark.createDataFrame(
-        [(q.name, str(q.runId), ev, when) for q in queries for ev, when in (("start", started), ("stop", stopped))],
-        "query string, run_id string, event string, trigger_time string")
-    return progress.unionByName(edges, allowMissingColumns=True) \
+    progress = run.progress_table(spark, queries)
+    began = F.to_timestamp("trigger_time")
+    ended = F.timestamp_millis(F.unix_millis(began) + F.col("duration_ms"))
+    edges = progress.groupBy("query", "run_id").agg(F.min(began).alias("start"), F.max(ended).alias("stop")) \
+        .unpivot(["query", "run_id"], ["start", "stop"], "event", "at") \
+        .select("query", "run_id", "event", F.date_format("at", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").alias("trigger_time"))
+    return progress.withColumn("event", F.lit("progress")).unionByName(edges, allowMissingColumns=True) \
         .select("query", "run_id", "event", "batch_id", "trigger_time", "input_rows", "watermark")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowyard.operators.aggregates import sum_count_join_mean
+from flowyard.operators.aggregates import sum_count_mean
 from flowyard.operators.relational import cogroup, equi_join
 from flowyard.sources.tables import read_table
 
@@ -77,9 +77,9 @@ FROM a FULL JOIN b ON a.person_id = b.person_id
 
 
 def person_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean grade per person from a per-key sum joined to a per-key count."""
+    """Mean grade per person with its sum and count."""
     grade = read_table(spark, data_dir, "grade_feed")
-    return sum_count_join_mean(grade, "person_id", "score").select(
+    return sum_count_mean(grade, "person_id", "score").select(
         "person_id", "total", "n", "int_mean", "mean")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowyard.functions.text import split_drop_trailing
-from flowyard.session import fresh_path
+from flowyard.session import fresh_path, unique_name
 from flowyard.sources import kafka
 from flowyard.sources.tables import read_table, stream_table
 from flowyard.streaming import run
@@ -33,8 +33,10 @@ def records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kafka_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record from the earliest offset with key and value decoded."""
-    return kafka.decode_records(records(spark, data_dir))
+    """Every record from the earliest offset with key and value decoded, as a
+    stream that keeps its progress in the checkpoint."""
+    return run.run_to_result(kafka.decode_records(records_stream(spark, data_dir)), unique_name("kafka_decode"),
+                             fresh_path(spark, "kafka_decode"))
 
 
 KAFKA_DECODE_SQL = """

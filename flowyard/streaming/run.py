@@ -142,12 +142,13 @@ def run_to_result(stream: DataFrame, name: str, base: str, *, output_mode: str =
 
 def progress_table(spark: SparkSession, queries: Sequence[StreamingQuery]) -> DataFrame:
     """One row per reported micro-batch of each query: name, run id, batch,
-    trigger time, input rows and event-time watermark."""
+    trigger time and duration, input rows and event-time watermark."""
     rows = []
     for q in queries:
         for p in q.recentProgress:
-            rows.append((p.name, str(p.runId), int(p.batchId), p.timestamp, int(p.numInputRows),
+            rows.append((p.name, str(p.runId), int(p.batchId), p.timestamp,
+                         int(p.durationMs.get("triggerExecution", 0)), int(p.numInputRows),
                          (p.eventTime or {}).get("watermark")))
     return spark.createDataFrame(
         rows, "query string, run_id string, batch_id bigint, trigger_time string, "
-              "input_rows bigint, watermark string")
+              "duration_ms bigint, input_rows bigint, watermark string")

@@ -2,6 +2,7 @@
 odd tables."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,8 +103,12 @@ def test_strict_member_load_fails(spark, data_dir):
 
 def test_progress_and_late_drop(spark, data_dir):
     prog = enrolments.stream_watermark_progress(spark, data_dir)
-    names = {r.query for r in prog.collect()}
-    assert names == {"enrol_first_arrivals", "grade_first_arrivals", "enrol_grade_join"}
+    events = prog.collect()
+    names = {"enrol_first_arrivals", "grade_first_arrivals", "enrol_grade_join"}
+    assert {r.query for r in events} == names
+    at = {(r.query, r.event): datetime.fromisoformat(r.trigger_time) for r in events if r.event != "progress"}
+    assert len(at) == 6 and all(at[q, "start"] <= at[q, "stop"] for q in names)
+    assert at["enrol_first_arrivals", "stop"] < at["enrol_grade_join", "stop"]
     late = words.late_word_drop(spark, data_dir)
     full = words.word_window_counts(spark, data_dir)
     assert not (rows(late) - rows(full))

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from flowyard.operators.aggregates import group_sorted_list, key_stats, sum_count_join_mean, ungroup
+from flowyard.operators.aggregates import group_sorted_list, key_stats, sum_count_mean, ungroup
 from flowyard.operators.ranking import lowest_n_list, lowest_n_rows, top_k, top_n_per_group
 from flowyard.operators.relational import (
     all_pairs, bag_subtract, cogroup, equi_join, intersect_distinct, union_all,
@@ -57,7 +57,7 @@ def test_key_stats_and_means(spark):
     got = {r.name: (r.total, r.max_value, r.min_value, r.n, r.int_mean) for r in key_stats(df, "name", "score").collect()}
     assert got["ivo"] == (195, 94, 12, 4, 48) and got["mara"] == (122, 77, 45, 2, 61) and got["tess"] == (66, 66, 66, 1, 66)
     assert got["d"][4] == -4  # -9 / 2 truncates toward zero
-    joined = {r.name: (r.total, r.n, r.int_mean) for r in sum_count_join_mean(df, "name", "score").collect()}
+    joined = {r.name: (r.total, r.n, r.int_mean) for r in sum_count_mean(df, "name", "score").collect()}
     assert joined["ivo"] == (195, 4, 48) and "e" not in joined
     big = spark.createDataFrame([("x", 2_000_000_000), ("x", 2_000_000_000)], "name string, score int")
     assert key_stats(big, "name", "score").first().total == 4_000_000_000
