@@ -13,9 +13,11 @@ def usable_readings(readings: DataFrame) -> DataFrame:
     """(year, month, day, temp) of readings with a parsable date and a temp.
 
     Dates split on ``-`` into three integers; padding and surrounding white
-    space are allowed and no calendar check is made.
+    space are allowed and no calendar check is made.  Dates are parsed only
+    where there is a temp, which also keeps Spark from moving the parsing
+    below an aggregate that gives the temp.
     """
-    y, m, d = date_parts("reading_date")
+    y, m, d = (F.when(F.col("temp").isNotNull(), part) for part in date_parts("reading_date"))
     parsed = readings.select(y.alias("year"), m.alias("month"), d.alias("day"), "temp")
     return parsed.where(F.col("year").isNotNull() & F.col("month").isNotNull()
                         & F.col("day").isNotNull() & F.col("temp").isNotNull())
@@ -24,11 +26,11 @@ def usable_readings(readings: DataFrame) -> DataFrame:
 def monthly_hottest_days(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Per (year, month), the ``n`` hottest distinct days at their daily maximum.
 
-    Readings are reduced to one maximum per day before ranking, so each
-    month ranks at most 31 rows.
+    Readings are reduced to one maximum per date text, so that each text is
+    parsed once, then to one per day, so that a month ranks few rows.
     """
-    r = usable_readings(read_table(spark, data_dir, "temp_readings"))
-    daily = r.groupBy("year", "month", "day").agg(F.max("temp").alias("max_temp"))
+    readings = read_table(spark, data_dir, "temp_readings").groupBy("reading_date").agg(F.max("temp").alias("temp"))
+    daily = usable_readings(readings).groupBy("year", "month", "day").agg(F.max("temp").alias("max_temp"))
     ranked = top_n_per_group(daily, ["year", "month"], [F.desc("max_temp"), F.asc("day")], n)
     return ranked.select("year", "month", "rank", "day", "max_temp")
 

@@ -35,6 +35,11 @@ def test_filters_and_columns_reach_the_scan(spark, d):
     assert "ReadSchema: struct<site:string>" in plan(traffic.top_sites_by_views(spark, d))
 
 
+def test_dates_are_parsed_after_readings_are_reduced(spark, d):
+    above, _, below = plan(readings.monthly_hottest_days(spark, d)).rpartition("keys=[reading_date")
+    assert "regexp_extract" in above and "RLIKE" not in below and "regexp_extract" not in below
+
+
 @pytest.mark.parametrize("job", [
     traffic.top_sites_by_visitors, traffic.daily_site_traffic, traffic.visitor_sessions,
     traffic.viewers_who_bought, text.word_count_sql, scores.class_top_students,
