@@ -94,15 +94,16 @@ def interval_join_pipeline(spark: SparkSession, data_dir: str, base: str,
     ``first_arrival_writer``) and append it to a folder; the join query reads both folders as streams
     under the two watermarks, which bound its state.  Rows that came behind a
     watermark are then joined in a batch of their own, and enrolments without
-    any match follow last, so every row counts however late it is.  Returns (result, the three queries).
+    any match follow last, so every row counts however late it is.  Returns (result, the three queries by name).
     """
     folders = {"enrol": f"{base}/enrol_first", "grade": f"{base}/grade_first"}
-    dedup = []
+    queries = {}
     for side, table in (("enrol", "enrol_feed"), ("grade", "grade_feed")):
         writer = first_arrival_writer(folders[side], DEDUP_KEYS, "arrival_seq")
-        dedup.append(run.start(stream_table(spark, data_dir, table), f"{side}_first_arrivals",
-                               f"{base}/checkpoint_{side}", foreach_batch=writer))
-    for q in dedup:
+        name = f"{side}_first_arrivals"
+        queries[name] = run.start(stream_table(spark, data_dir, table), name, f"{base}/checkpoint_{side}",
+                                  foreach_batch=writer)
+    for q in queries.values():
         run.drain(q)
 
     enrol = spark.readStream.schema(SCHEMAS["enrol_feed"]).parquet(folders["enrol"]) \
@@ -112,9 +113,9 @@ def interval_join_pipeline(spark: SparkSession, data_dir: str, base: str,
         F.col("person_name").alias("grade_name"), "score")
     joined = interval_left_join(enrol, grade, "person_id", "grade_person_id", "enrol_ts", "grade_ts",
                                 within, enrol_watermark, grade_watermark).select(*JOIN_COLUMNS)
-    q = run.start(joined, "enrol_grade_join", f"{base}/checkpoint_join", fmt="parquet",
-                  path=f"{base}/joined")
-    run.drain(q)
+    queries["enrol_grade_join"] = run.start(joined, "enrol_grade_join", f"{base}/checkpoint_join", fmt="parquet",
+                                            path=f"{base}/joined")
+    run.drain(queries["enrol_grade_join"])
 
     matched = spark.read.schema(joined.schema).parquet(f"{base}/joined").where("grade_seq IS NOT NULL")
     enrol = _with_lateness(spark, folders["enrol"], "enrol_feed", "enrol_ts", enrol_watermark) \
@@ -132,7 +133,7 @@ def interval_join_pipeline(spark: SparkSession, data_dir: str, base: str,
     alone = enrol.join(matched.select("enrol_seq"), "enrol_seq", "left_anti")
     alone = alone.select(*[F.col(c) if c in enrol.columns else F.lit(None).cast(joined.schema[c].dataType).alias(c)
                            for c in JOIN_COLUMNS])
-    return matched.unionByName(alone), dedup + [q]
+    return matched.unionByName(alone), queries
 
 
 def _with_lateness(spark: SparkSession, folder: str, table: str, ts: str, watermark: str) -> DataFrame:
@@ -165,17 +166,11 @@ def stream_watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per event: ``progress`` rows carry the batch id, its input rows and
     the event-time watermark the batch ran under; ``start`` and ``stop`` carry
-    the times at which the query's first trigger began and its last one ended.
+    the query's own times.
     """
-    _result, queries = interval_join_pipeline(spark, data_dir, fresh_path(spark, "watermark_progress"))
-    progress = run.progress_table(spark, queries)
-    began = F.to_timestamp("trigger_time")
-    ended = F.timestamp_millis(F.unix_millis(began) + F.col("duration_ms"))
-    edges = progress.groupBy("query", "run_id").agg(F.min(began).alias("start"), F.max(ended).alias("stop")) \
-        .unpivot(["query", "run_id"], ["start", "stop"], "event", "at") \
-        .select("query", "run_id", "event", F.date_format("at", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").alias("trigger_time"))
-    return progress.withColumn("event", F.lit("progress")).unionByName(edges, allowMissingColumns=True) \
-        .select("query", "run_id", "event", "batch_id", "trigger_time", "input_rows", "watermark")
+    with run.ProgressLog(spark) as log:
+        _result, queries = interval_join_pipeline(spark, data_dir, fresh_path(spark, "watermark_progress"))
+        return log.table(queries)
 
 
 def enrol_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,16 +121,18 @@ def dynamic_filter_writer(path: str, allow_for: Callable[[int], Sequence[int]]):
 
 def stream_dynamic_filter(spark: SparkSession, data_dir: str,
                           allow_for: Callable[[int], Sequence[int]] = stepped_allow_list,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          arrivals: int = 10) -> DataFrame:
     """Score lines kept by an allow list that is reloaded every micro-batch.
 
+    The feed is replayed in ``arrivals`` micro-batches in its order of arrival.
     Returns the kept rows with the ``batch_id`` that admitted them.
     """
-    stream = parse_score_events(stream_table(spark, data_dir, "score_events", max_files_per_trigger))
     base = fresh_path(spark, "stream_dynamic_filter")
-    q = run.start(stream, "stream_dynamic_filter", f"{base}/checkpoint",
-                  foreach_batch=dynamic_filter_writer(f"{base}/out", allow_for))
-    run.drain(q)
+    feed = read_table(spark, data_dir, "score_events")
+    for _ in run.land_in_order(feed, "seq", f"{base}/landing", arrivals):
+        stream = parse_score_events(spark.readStream.schema(feed.schema).parquet(f"{base}/landing"))
+        run.drain(run.start(stream, "stream_dynamic_filter", f"{base}/checkpoint",
+                            foreach_batch=dynamic_filter_writer(f"{base}/out", allow_for)))
     return run.read_batches(spark, f"{base}/out", stream.schema)
 
 
@@ -151,11 +153,10 @@ def class_pass_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = spark.sql(
         f"SELECT class_name, count(1) AS cnt, avg(score) AS avg_score "
         f"FROM {view} WHERE score >= {PASS_MARK} GROUP BY class_name")
-    name = unique_name("class_pass_stats")
-    q = run.start(stats, name, f"{fresh_path(spark, 'class_pass_stats')}/checkpoint",
+    q = run.start(stats, "class_pass_stats", f"{fresh_path(spark, 'class_pass_stats')}/checkpoint",
                   output_mode="complete", fmt="memory")
     run.drain(q)
-    return spark.table(name)
+    return spark.table(q.name)
 
 
 CLASS_PASS_STATS_SQL = """

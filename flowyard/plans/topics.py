@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowyard.functions.text import split_drop_trailing
-from flowyard.session import fresh_path, unique_name
+from flowyard.session import fresh_path
 from flowyard.sources import kafka
 from flowyard.sources.tables import read_table, stream_table
 from flowyard.streaming import run
@@ -35,7 +35,7 @@ def records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def kafka_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record from the earliest offset with key and value decoded, as a
     stream that keeps its progress in the checkpoint."""
-    return run.run_to_result(kafka.decode_records(records_stream(spark, data_dir)), unique_name("kafka_decode"),
+    return run.run_to_result(kafka.decode_records(records_stream(spark, data_dir)), "kafka_decode",
                              fresh_path(spark, "kafka_decode"))
 
 
@@ -136,11 +136,9 @@ KEY_RUNNING_TOTALS_SQL = "SELECT decode(key) AS key, count(*) AS total FROM kafk
 
 def key_running_count_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every record with a key, the key's running total at that record."""
-    recs = _keyed(records_stream(spark, data_dir))
-    numbered = running_position(recs, "key", ["timestamp", "topic", "partition", "offset"],
-                                ["key", "topic", "partition", "offset"])
-    return run.run_to_result(numbered, "key_running_count_per_record",
-                             fresh_path(spark, "key_running_count_per_record"))
+    recs = _keyed(records_stream(spark, data_dir)).select("key", "topic", "partition", "offset", "timestamp")
+    return running_position(recs, "key", "timestamp", ["topic", "partition", "offset"],
+                            fresh_path(spark, "key_running_count_per_record")).drop("timestamp")
 
 
 KEY_RUNNING_COUNT_PER_RECORD_SQL = """

@@ -363,7 +363,11 @@ INGEST_SCHEMA = SCHEMAS["access_log"] + ", event_ts timestamp"
 INGEST_COLUMNS = ACCESS_LOG_COLUMNS + ["event_ts"]
 
 
-def ingest_access_log(log: DataFrame, target: str) -> tuple[DataFrame, int]:
+# Rows of one day that go to one file of the log table.
+ROWS_PER_FILE = 5_000_000
+
+
+def ingest_access_log(log: DataFrame, target: str, rows_per_file: int = ROWS_PER_FILE) -> tuple[DataFrame, int]:
     """Deduplicates and types the raw log into a table partitioned by day.
 
     Rows equal in all seven columns (nulls equal) are kept once; each kept
@@ -371,10 +375,19 @@ def ingest_access_log(log: DataFrame, target: str) -> tuple[DataFrame, int]:
     ``target`` is overwritten as a whole, so a rerun over the same input
     leaves it unchanged.  Returns the table and the number of repeated rows
     removed, both counted during the single write pass.
+
+    A day's rows are spread by hash over as many shares as ``rows_per_file``
+    asks for.  Repeated rows share a hash, so the shuffle that finds them also
+    lays out the files, one per day and share.
     """
     spark = log.sparkSession
     seen, obs_in = observe_counters(log, "ingest_in", rows=F.count(F.lit(1)))
-    kept = seen.dropDuplicates(ACCESS_LOG_COLUMNS)
+    days = log.groupBy(F.col("visit_date").alias("_day")) \
+        .agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("_shares"))
+    spread = seen.join(days, seen["visit_date"].eqNullSafe(days["_day"])) \
+        .withColumn("_share", F.pmod(F.xxhash64(*ACCESS_LOG_COLUMNS), F.col("_shares"))) \
+        .repartition("visit_date", "_share")
+    kept = spread.dropDuplicates([*ACCESS_LOG_COLUMNS, "_share"])
     typed = kept.select(
         *[F.when(F.col(c) != "", F.col(c)).alias(c) if c == "user_id" else F.col(c)
           for c in ACCESS_LOG_COLUMNS],

@@ -1,12 +1,13 @@
 """Streaming rollups of the access log.
 
 The log is read as a file stream in stored order; every row counts however
-late it arrives, so these aggregates keep their state (no watermark drop).
+late it arrives, so no watermark drops any.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from flowyard.session import fresh_path
 from flowyard.sources.tables import stream_table
@@ -30,23 +31,30 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_site_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and exact distinct visitors per site in 1 h event-time windows.
 
-    Exact distinct counts cannot be merged across micro-batches from a
-    count alone, so the stream keeps one running count per
-    (window, site, ip) and emits changed ones (update mode) to a changelog
-    written once per batch id.  The final rows are rolled up from the
-    newest counts and written to a table; a restart resumes from the
-    checkpoint and rewrites at most the batch it was in.
+    Each micro-batch is reduced to one count per (window, site, ip) and stored
+    under its batch id, so the stream keeps no state and a batch that runs
+    again after a restart replaces its own counts.  The final rows are rolled
+    up from all batches and written to a table.
     """
     base = fresh_path(spark, "hourly_site_traffic")
-    per_ip = (_events(spark, data_dir)
-              .groupBy(F.window("event_ts", "1 hour").alias("w"), "site", "ip")
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "site", "ip", "n"))
-    latest = run.run_to_result(per_ip, "hourly_site_traffic", base, output_mode="update",
-                               keys=["window_start", "window_end", "site", "ip"])
-    final = (latest.groupBy("window_start", "window_end", "site")
-                   .agg(F.sum("n").alias("pv"), F.count("ip").alias("uv")))
+    return hourly_traffic(_events(spark, data_dir), base)
+
+
+def hourly_traffic(events: DataFrame, base: str) -> DataFrame:
+    """The hourly table at ``base/table``, from a stream of (event_ts, site, ip)."""
+    spark = events.sparkSession
+    keys = ["window_start", "window_end", "site", "ip"]
+    events = events.withColumn("w", F.window("event_ts", "1 hour")) \
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "site", "ip")
+    store = run.batch_writer(f"{base}/out")
+
+    def store_counts(batch: DataFrame, batch_id: int) -> None:
+        store(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+    run.drain(run.start(events, "hourly_site_traffic", f"{base}/checkpoint", foreach_batch=store_counts))
+    counts = run.read_batches(spark, f"{base}/out", StructType(events.schema.fields + [StructField("n", LongType())]))
+    per_ip = counts.groupBy(*keys).agg(F.sum("n").alias("n"))
+    final = per_ip.groupBy("window_start", "window_end", "site").agg(F.sum("n").alias("pv"), F.count("ip").alias("uv"))
     final.write.mode("overwrite").parquet(f"{base}/table")
     return spark.read.parquet(f"{base}/table")
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +57,19 @@ def fresh_path(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/flowyard/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Sets session options for a block and puts the old values back after it."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe name that no earlier run used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

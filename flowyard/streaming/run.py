@@ -8,14 +8,18 @@ run of the same batch replace, not duplicate, its rows.
 
 from __future__ import annotations
 
+import threading
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from flowyard.session import unique_name
+
 BATCH_COL = "batch_id"
 
 
@@ -23,12 +27,13 @@ def start(stream: DataFrame, name: str, checkpoint: str, *, output_mode: str = "
           fmt: str | None = None, path: str | None = None, table: str | None = None,
           foreach_batch: Callable[[DataFrame, int], None] | None = None,
           trigger: dict | None = None, options: dict | None = None) -> StreamingQuery:
-    """Starts a named, checkpointed query.
+    """Starts a checkpointed query under ``name`` and a suffix of its own, so
+    that two runs of a job can share a session.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default
     ``availableNow``: process everything available, then stop).
     """
-    w = (stream.writeStream.queryName(name).outputMode(output_mode)
+    w = (stream.writeStream.queryName(unique_name(name)).outputMode(output_mode)
                .option("checkpointLocation", checkpoint)
                .trigger(**(trigger or {"availableNow": True})))
     for k, v in (options or {}).items():
@@ -140,15 +145,70 @@ def run_to_result(stream: DataFrame, name: str, base: str, *, output_mode: str =
     return changes.drop(BATCH_COL)
 
 
-def progress_table(spark: SparkSession, queries: Sequence[StreamingQuery]) -> DataFrame:
-    """One row per reported micro-batch of each query: name, run id, batch,
-    trigger time and duration, input rows and event-time watermark."""
-    rows = []
-    for q in queries:
-        for p in q.recentProgress:
-            rows.append((p.name, str(p.runId), int(p.batchId), p.timestamp,
-                         int(p.durationMs.get("triggerExecution", 0)), int(p.numInputRows),
-                         (p.eventTime or {}).get("watermark")))
-    return spark.createDataFrame(
-        rows, "query string, run_id string, batch_id bigint, trigger_time string, "
-              "duration_ms bigint, input_rows bigint, watermark string")
+def land_in_order(feed: DataFrame, order_col: str, folder: str, arrivals: int) -> Iterator[int]:
+    """Appends a stored feed to ``folder`` in ``arrivals`` successive ranges of ``order_col``.
+
+    Yields after each range, so the caller can drain a stream over ``folder``
+    before the next one lands.  The stream then meets rows in their order of
+    arrival, in several micro-batches, as it would have live.  Rows without an
+    order value come with the first range.
+    """
+    low, high = feed.agg(F.min(order_col), F.max(order_col)).first()
+    place = F.coalesce(F.col(order_col), F.lit(low))
+    cuts = [low + (high - low + 1) * k // arrivals for k in range(arrivals + 1)] if low is not None else [0, 0]
+    for k, (begin, end) in enumerate(zip(cuts, cuts[1:])):
+        feed.where((place >= begin) & (place < end)).write.mode("append").parquet(folder)
+        yield k
+
+
+PROGRESS_SCHEMA = ("query string, run_id string, event string, batch_id bigint, trigger_time string, "
+                   "input_rows bigint, watermark string")
+
+
+class ProgressLog(StreamingQueryListener):
+    """Keeps every report of the queries that start while it is open.
+
+    A query itself remembers its newest 100 reports only.  Use as a context
+    manager; ``table`` has one row per start, micro-batch and stop.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.rows: list[tuple] = []
+        self.changed = threading.Condition()
+
+    def __enter__(self) -> ProgressLog:
+        self.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.spark.streams.removeListener(self)
+
+    def _add(self, run_id, event: str, at: str, batch_id=None, input_rows=None, watermark=None) -> None:
+        with self.changed:
+            self.rows.append((str(run_id), event, batch_id, at, input_rows, watermark))
+            self.changed.notify_all()
+
+    def onQueryStarted(self, event) -> None:
+        self._add(event.runId, "start", event.timestamp)
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        self._add(p.runId, "progress", p.timestamp, int(p.batchId), int(p.numInputRows),
+                  (p.eventTime or {}).get("watermark"))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        now = datetime.now(timezone.utc).isoformat(timespec="milliseconds").replace("+00:00", "Z")
+        self._add(event.runId, "stop", now)
+
+    def table(self, queries: dict[str, StreamingQuery]) -> DataFrame:
+        """All reports of ``queries``, which must have ended, under the given names."""
+        names = {str(q.runId): name for name, q in queries.items()}
+        with self.changed:
+            # Reports come from a thread of their own; a query's last one is its stop.
+            self.changed.wait_for(lambda: names.keys() <= {r[0] for r in self.rows if r[1] == "stop"})
+            rows = [(names[r[0]], *r) for r in self.rows if r[0] in names]
+        return self.spark.createDataFrame(rows, PROGRESS_SCHEMA)

@@ -2,37 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import DataFrame, Window, functions as F
 
+from flowyard.streaming import run
 
-def running_position(records: DataFrame, key: str, order: Sequence[str],
-                     out_cols: Sequence[str], running_col: str = "running") -> DataFrame:
-    """For every record, its 1-based position in its key's order.
 
-    One running number per key is kept as streaming state.  Within a batch a
-    key's records are sorted by ``order`` across all of its Arrow chunks,
-    then numbered after the count carried over from earlier batches.
-    Records with a null key are left out.
+def running_position(records: DataFrame, key: str, time: str, order: Sequence[str], base: str,
+                     running_col: str = "running") -> DataFrame:
+    """For every record, its 1-based position in its key's order by ``time``, then ``order``.
+
+    One query keeps a running number of records per key and second as state,
+    another stores the records.  Once both have taken all input, a record's
+    position is the number of its key's records in earlier seconds plus its
+    place within its own second.  Positions are thus right for records that
+    arrive late too, and only one second of a key is ever sorted together.
+    Records with a null key are left out; a null time comes first.
     """
-    fields = [records.schema[c] for c in out_cols] + [StructField(running_col, LongType(), False)]
-    out_schema = StructType(fields)
-    order = list(order)
-    cols = list(out_cols)
-
-    def number(key_value, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = int(state.get[0]) if state.exists else 0
-        batch = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="mergesort")
-        batch[running_col] = seen + np.arange(1, len(batch) + 1, dtype="int64")
-        state.update((seen + len(batch),))
-        yield batch[cols + [running_col]]
-
-    return (records.where(records[key].isNotNull())
-                   .groupBy(key)
-                   .applyInPandasWithState(number, out_schema, "seen long", "append",
-                                           GroupStateTimeout.NoTimeout))
+    second = F.date_trunc("second", time)
+    keyed = records.where(F.col(key).isNotNull()).withColumn("_second", second)
+    slots = [key, "_second"]
+    counts = run.run_to_result(keyed.groupBy(*slots).agg(F.count(F.lit(1)).alias("_n")), "running_numbers",
+                               f"{base}/numbers", output_mode="update", keys=slots)
+    stored = run.run_to_result(keyed, "numbered_records", f"{base}/records")
+
+    earlier = Window.partitionBy(key).orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(F.col(key).alias("_key"), F.col("_second").alias("_slot"),
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*slots).orderBy(time, *order))
+    placed = stored.withColumn("_place", place)
+    same_slot = (placed[key] == before["_key"]) & placed["_second"].eqNullSafe(before["_slot"])
+    return placed.join(before, same_slot).withColumn(running_col, F.col("_before") + F.col("_place")) \
+        .select(*records.columns, running_col)

@@ -117,6 +117,7 @@ def test_progress_and_late_drop(spark, data_dir):
 def test_dynamic_filter_and_ledger(spark, data_dir):
     out = score_events.stream_dynamic_filter(spark, data_dir).collect()
     assert all(r.subject_id in score_events.stepped_allow_list(r.batch_id) for r in out)
+    assert {r.batch_id >= 5 for r in out} == {False, True}
     led = topics.kafka_offset_ledger(spark, data_dir)
     assert led.agg(F.sum("records")).first()[0] == read_table(spark, data_dir, "kafka_records").count()
 

@@ -40,6 +40,16 @@ def test_dates_are_parsed_after_readings_are_reduced(spark, d):
     assert "regexp_extract" in above and "RLIKE" not in below and "regexp_extract" not in below
 
 
+def test_log_table_has_one_file_per_day_and_share(spark, d, tmp_path):
+    log = traffic.access_log(spark, d)
+    days = log.select("visit_date").distinct().count()
+    for rows_per_file, shares in ((10**6, 1), (log.count() // days // 2, 4)):
+        target = tmp_path / str(rows_per_file)
+        traffic.ingest_access_log(log, str(target), rows_per_file)
+        files = len(list(target.rglob("*.parquet")))
+        assert days <= files <= days * shares
+
+
 @pytest.mark.parametrize("job", [
     traffic.top_sites_by_visitors, traffic.daily_site_traffic, traffic.visitor_sessions,
     traffic.viewers_who_bought, text.word_count_sql, scores.class_top_students,

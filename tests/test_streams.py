@@ -10,7 +10,8 @@ from flowyard.plans.score_events import dynamic_filter_writer, parse_score_event
 from flowyard.functions.parse import parse_int
 from flowyard.plans.enrolments import interval_join_pipeline
 from flowyard.plans.score_events import scale_scores
-from flowyard.plans.words import parse_timed_words
+from flowyard.plans.traffic_stream import hourly_traffic
+from flowyard.plans.words import closed_window_counts, parse_timed_words
 from flowyard.sources.tables import SCHEMAS
 from flowyard.streaming import run
 from flowyard.streaming.joins import interval_left_join
@@ -69,15 +70,15 @@ def test_running_position_across_batches(spark, scratch):
     schema = "key string, topic string, partition int, offset bigint, timestamp timestamp"
     base = dt.datetime(2025, 6, 9)
     rows = [("k1" if i % 3 else "k2", "t", i % 2, i, base + dt.timedelta(seconds=i)) for i in range(30)]
-    rows.append((None, "t", 0, 99, base))
+    # The last file brings a record that is earlier than all others of its key.
+    rows += [(None, "t", 0, 99, base), ("k1", "t", 0, 100, base - dt.timedelta(seconds=5))]
     land(spark, f"{scratch}/in", rows, schema, files=3)
-    numbered = running_position(stream_of(spark, f"{scratch}/in", schema), "key",
-                                ["timestamp", "topic", "partition", "offset"], ["key", "offset"])
-    got = run.run_to_result(numbered, "r", f"{scratch}/r").collect()
+    got = running_position(stream_of(spark, f"{scratch}/in", schema), "key", "timestamp",
+                           ["topic", "partition", "offset"], f"{scratch}/r").collect()
     for k in ("k1", "k2"):
-        seq = sorted((r.offset, r.running) for r in got if r.key == k)
+        seq = sorted((r.timestamp, r.running) for r in got if r.key == k)
         assert [r for _, r in seq] == list(range(1, len(seq) + 1))
-    assert len(got) == 30
+    assert len(got) == 31
 
 
 def test_first_arrival_exact_in_any_order(spark, scratch):
@@ -118,6 +119,48 @@ def test_dynamic_allow_list_per_batch(spark, scratch):
     assert any(r.batch_id >= 5 and r.subject_id >= 10 for r in out)
 
 
+def test_replayed_feed_drops_late_rows(spark, scratch):
+    at = lambda second, word: f"{T0 + 1000 * second} {word}"
+    feed = spark.createDataFrame([(1, at(1, "fern")), (2, at(60, "clay")), (3, at(2, "late")), (4, at(120, "clay")),
+                                  (5, at(118, "fern"))], "seq bigint, line string")
+    def counted(arrivals):
+        rows = closed_window_counts(feed, f"{scratch}/{arrivals}", arrivals).collect()
+        return {r.word: r["count"] for r in rows if r.window_start <= START + dt.timedelta(seconds=60)}
+    assert counted(1) == {"fern": 1, "clay": 1, "late": 1}
+    assert counted(5) == {"fern": 1, "clay": 1}
+
+
+def test_two_runs_of_a_job_share_a_session(spark, scratch):
+    rows = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 5).load()
+    both = [run.start(rows, "twice", f"{scratch}/{k}", trigger={"processingTime": "1 hour"},
+                      foreach_batch=run.batch_writer(f"{scratch}/out{k}")) for k in range(2)]
+    assert both[0].name != both[1].name
+    for q in both:
+        run.stop_gracefully(q)
+
+
+def test_progress_log_keeps_every_batch(spark, scratch):
+    land(spark, f"{scratch}/in", [(k,) for k in range(105)], "n int", files=105)
+    with run.ProgressLog(spark) as log:
+        q = run.start(stream_of(spark, f"{scratch}/in", "n int"), "many", f"{scratch}/ck", fmt="noop")
+        run.drain(q)
+        reports = log.table({"many": q}).collect()
+    assert {r.batch_id for r in reports if r.event == "progress"} >= set(range(105))
+    assert sorted(r.event for r in reports if r.event != "progress") == ["start", "stop"]
+    assert {r.query for r in reports} == {"many"}
+
+
+def test_hourly_traffic_over_batches_and_a_restart(spark, scratch):
+    at = lambda minute: START + dt.timedelta(minutes=minute)
+    visits = [(at(0), "s", "a"), (at(1), "s", "a"), (at(40), "s", "a"), (at(2), "s", "b"), (at(3), "s", None), (at(4), None, "b")]
+    schema = "event_ts timestamp, site string, ip string"
+    land(spark, f"{scratch}/in", visits, schema, files=3)
+    for _ in range(2):
+        table = hourly_traffic(stream_of(spark, f"{scratch}/in", schema), f"{scratch}/run").collect()
+        assert sorted((r.window_start.hour, r.site or "", r.pv, r.uv) for r in table) == \
+            [(9, "", 1, 1), (9, "s", 4, 2), (10, "s", 1, 1)]
+
+
 def test_restart_adds_no_duplicates(spark, scratch):
     rows = [(i, f"{T0 + i} w{i % 3}") for i in range(40)]
     land(spark, f"{scratch}/in", rows[:20], "seq bigint, line string")
