@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
 from flowyard.session import fresh_path, unique_name
-from flowyard.sources.tables import SCHEMAS, read_table, stream_table
+from flowyard.sources.tables import SCHEMAS, stream_table
 from flowyard.streaming import run
 from flowyard.streaming.joins import interval_left_join
 

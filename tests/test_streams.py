@@ -1,7 +1,6 @@
 """Multi-batch stream behaviour on small files written by the tests."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
