@@ -5,8 +5,8 @@ A signature has 8 chunks of 4 symbols, each the low 16 bits of a MinHash.  If
 two signatures differ in at most 15 symbols, some chunk differs in at most one
 (pigeonhole).  Every chunk is therefore indexed four times, each time without
 one of its symbols, and such a pair always meets under one of the keys.
-Two sets with a similarity of 0.85 differ in more than 15 of 32 symbols with a
-probability of about 3 in a million.
+Two sets with a similarity of 0.8 differ in more than 15 of 32 symbols with a
+probability of about 1.5 in 10,000, at 0.85 of about 3 in a million.
 
 Texts with equal shingle sets are one node from the start, so copies never
 pair up.  Within a key, and later within a group of candidates, nodes are
@@ -274,15 +274,16 @@ def near_duplicate_groups(docs: DataFrame, *, percent: int = 85, id_col: str = "
         F.coalesce(F.col("chosen.row") == F.col("row"), F.lit(True)).alias("first"), *keep)
 
 
-def drop_near_copies(docs: DataFrame, *, stored: bool = False) -> DataFrame:
+def drop_near_copies(docs: DataFrame, *, percent: int = 80, stored: bool = False) -> DataFrame:
     """``docs`` with one row of each group of near copies, columns unchanged.
 
+    Texts whose shingle sets are at least ``percent`` similar are near copies.
     ``stored`` says that ``docs`` are a Parquet table as it was read, which
     saves a copy of it.
     """
     docs, places = located(docs, "near_dedup", stored)
     with passing_folder(docs.sparkSession, "near_dedup") as folder:
-        groups = near_duplicate_groups(docs, keep=places, folder=folder)
+        groups = near_duplicate_groups(docs, percent=percent, keep=places, folder=folder)
         copies = materialise(groups.filter("NOT first").select(*places), "near_dedup")
     return docs.join(copies, places, "left_anti").drop(*places)
 

@@ -94,6 +94,13 @@ def test_rows_of_stored_and_of_other_tables_are_dropped_alike(docs, spark, scrat
     assert drop(table.limit(0)).count() == 0
 
 
+def test_short_text_with_one_changed_word_is_dropped(spark):
+    words = [f"w{i}" for i in range(60)]
+    changed = [*words[:30], "changed", *words[31:]]  # 51 of 61 shingles in common: 0.836
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id int, text string")
+    assert near_dedup.drop_near_copies(docs).count() == 1
+
+
 def test_phrases_and_their_positions(spark):
     rng = random.Random(1)
     item = prose(rng, 14).split()
