@@ -52,6 +52,29 @@ def iban_valid(value: Column) -> Column:
     return F.when(F.length(bare).between(15, 34), rest == 1).otherwise(False)
 
 
+# How long an IBAN is in each country, the country's two letters included.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Group 1 is an IBAN of its country's length, or a whole run for other countries.
+
+    Only the country's letters are consumed, so what follows a start that
+    turns out to be none is still searched.
+    """
+    known = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\\x20?[A-Z0-9]){{{length - 4}}}"
+                     for length, countries in _IBAN_LENGTHS.items())
+    listed = "|".join(_IBAN_LENGTHS.values()).replace(" ", "|")
+    other = rf"(?!{listed})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}+"
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?=({known}|{other})(?![A-Za-z0-9]))[A-Z]{{2}}"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One sort of personal data.
@@ -66,6 +89,7 @@ class Kind:
     words: str  # context that makes the reading likelier
     base: float  # score without such context
     valid: object = None
+    ahead: bool = False  # the value is group 1, which reaches past the match
 
 
 KINDS = [
@@ -75,8 +99,7 @@ KINDS = [
          ip_parts_in_range),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "card|visa|credit|payment|karte|carte|tarjeta", 0.7, luhn_valid),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "phone|call|tel|mobile|fax|ring", 0.7, phone_length),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-         "iban|bank|account|konto|compte|cuenta", 0.8, iban_valid),
+    Kind("iban", _iban_pattern(), "iban|bank|account|konto|compte|cuenta", 0.8, iban_valid, ahead=True),
 ]
 BASE_KINDS = [k.name for k in KINDS[:4]]
 _SPAN = "struct<kind:string,start:bigint,end:bigint,score:double>"
@@ -86,9 +109,10 @@ def spans_of(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind in text order: kind, start, end, score.
 
     Positions count characters from 0, the end not included.  A match that
-    fails its check is dropped and its text isn't searched again.
+    fails its check is dropped and its text isn't searched again, unless the
+    kind looks ahead.
     """
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.ahead)))
     between = F.split(text, kind.pattern, -1)
     # After each match: the position reached and the spans so far.
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
@@ -101,7 +125,12 @@ def spans_of(text: Column, kind: Kind) -> Column:
         span = F.struct(F.lit(kind.name).alias("kind"), begins.alias("start"), ends.alias("end"),
                         F.when(near, F.lit((1 + kind.base) / 2)).otherwise(F.lit(kind.base)).alias("score"))
         valid = F.lit(True) if kind.valid is None else kind.valid(value)
-        return F.struct(ends.alias("at"),
+        reached = ends
+        if kind.ahead:
+            reached = begins + 2
+            last = F.get(state["spans"], F.size(state["spans"]) - 1)["end"]
+            valid &= begins >= F.coalesce(last, F.lit(0))
+        return F.struct(reached.alias("at"),
                         F.when(valid, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
     pairs = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)),

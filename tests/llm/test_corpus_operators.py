@@ -166,6 +166,17 @@ def test_personal_data_positions(spark):
         assert len(r.iban) == (r.doc_id == 4)
 
 
+def test_account_numbers_before_capitals_and_digits(spark):
+    # Account numbers made up for the test.
+    texts = ["DE89370400440532013000 Please", "DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "DE89370400440532013000 12 items",
+             "SE12 REF DE89 3704 0044 0532 0130 00 GB82 WEST 1234 5698 7654 32", "DE88370400440532013000 Please"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end].replace(" ", "") for s in r.iban]
+             for r in personal_data.find_personal_data(docs).collect()}
+    german = "DE89370400440532013000"
+    assert found == {0: [german], 1: [german], 2: [german], 3: [german, "GB82WEST12345698765432"], 4: []}
+
+
 def test_url_verdicts(spark):
     urls = ["https://Shop.Example.net/en/1", "http://example.net/de/1", "http://example.com/de/x?y", "http://bad.example.com/a/?utm=1#x",
             "http://bad.example.com/b", "http://a.org/fr/1", "http://netnet/", "no address", None, "x://h?a=/b"]
