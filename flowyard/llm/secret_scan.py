@@ -76,8 +76,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(i, m.start(), m.end(), describe(text, m.start(), m.end(), words.value))
-                    for i, text in enumerate(batch["text"].to_pylist()) for m in _CANDIDATE.finditer(text or "")
-                    if not m.group().strip(".-").isalpha()]
+                    for i, text in enumerate(batch["text"].to_pylist()) for m in _CANDIDATE.finditer(text or "")]
             owners, starts, ends, features = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(owners, pa.int64())), pa.array(starts, pa.int64()),
@@ -93,12 +92,15 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, *, max_findings: int = MA
 
     ``findings`` (doc_id, start, secret) are candidates that were looked at:
     1 for a secret, 0 for a false positive.  Up to ``max_findings`` of them,
-    drawn by a hash, train the forest.  With findings of one sort only, or none,
+    drawn by a hash, train the forest; each sort has half the places, as long
+    words are far commoner than secrets.  With findings of one sort only, or none,
     nothing is known to be false and every candidate scores 1.
     """
     found = materialise(candidates(docs), "secret_scan")
-    drawn = findings.dropna().groupBy("doc_id", "start").agg(F.max("secret").cast("double").alias("secret")) \
-        .orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(max_findings)
+    labelled = findings.dropna().groupBy("doc_id", "start").agg(F.max("secret").cast("double").alias("secret"))
+    secrets, others = (labelled.filter(F.col("secret") == sort).orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start")
+                       .limit(max_findings // 2) for sort in (1, 0))
+    drawn = secrets.union(others)
     # At most max_findings triples of numbers, so every executor can hold them.
     known = materialise(found.join(F.broadcast(drawn), ["doc_id", "start"]).select(
         "secret", array_to_vector("features").alias("vector")), "secret_scan")

@@ -252,3 +252,16 @@ def test_secrets_against_false_positives(spark):
     findings = found.filter("doc_id < 120").select("doc_id", "start", (F.col("doc_id") % 2).alias("secret"))
     late = secret_scan.scan_secrets(docs, findings).filter("doc_id >= 120").collect()
     assert len(late) >= 80 and all(r.secret == bool(r.doc_id % 2) for r in late)
+
+
+def test_keys_of_letters_only_against_long_words(spark):
+    rng = random.Random(9)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    key = lambda: "".join(rng.choices(letters + letters.upper(), k=20))  # keys made up for the test
+    word = lambda: "".join(rng.choices(["count", "water", "house", "light"], k=4))
+    rows = [(i, f"{prose(rng, 10)} count water house light {key() if i % 2 else word()} end") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    findings = docs.filter("doc_id < 120").select("doc_id", (F.instr("text", "light ") + 5).cast("bigint").alias("start"),
+                                                  (F.col("doc_id") % 2).alias("secret"))
+    late = [r for r in secret_scan.scan_secrets(docs, findings).collect() if r.doc_id >= 120]
+    assert {r.doc_id for r in late if r.secret} == set(range(121, 200, 2))
