@@ -47,8 +47,8 @@ class PieceCodec:
         self.bytes = [bytes([int(piece[1:-1], 16)]) if is_byte else piece.replace(_SPACE, " ").encode()
                       for piece, _, is_byte in pieces]
         self.byte_ids = {self.bytes[i][0]: i for i, (_, _, is_byte) in enumerate(pieces) if is_byte}
-        # A character outside the vocabulary is its negative code until it is spelt in bytes.
-        self.symbols = -np.arange(0x110000, dtype=np.int32)
+        # A character outside the vocabulary is -1 less its code until it is spelt in bytes.
+        self.symbols = -1 - np.arange(0x110000, dtype=np.int32)
         self.symbols[[ord(piece) for piece in ids if len(piece) == 1]] = [i for p, i in ids.items() if len(p) == 1]
         # All pairs of pieces that make up a third, with its place in the order of merges.
         order = sorted((-pieces[i][1], i) for piece, i in ids.items() if len(piece) > 1)
@@ -166,8 +166,8 @@ class PieceCodec:
         ids = _take_runs(np.concatenate(done), placed, counts)
         unknown = np.flatnonzero(ids < 0)
         if len(unknown):
-            spelt = [[self.byte_ids[b] for b in (_SPACE if -ids[i] == ord(_LITERAL) else chr(-ids[i])).encode()]
-                     for i in unknown]
+            spelt = [[self.byte_ids[b] for b in (_SPACE if c == ord(_LITERAL) else chr(c)).encode()]
+                     for c in (-1 - ids[unknown]).tolist()]
             sizes = np.ones(len(ids), np.int64)
             sizes[unknown] = [len(s) for s in spelt]
             owners = np.repeat(np.arange(len(words)), counts)

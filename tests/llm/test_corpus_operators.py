@@ -120,7 +120,7 @@ def test_phrases_and_their_positions(spark):
 def test_pieces_decode_to_the_text(spark):
     import sentencepiece
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    texts = ["  Two  spaces ", "tab\tand\nline", "▁ literal▁mark", "日本語 😀", "<s> <0x41>", "", "b" * 300, "Ordinary words here"]
+    texts = ["  Two  spaces ", "tab\tand\nline", "▁ literal▁mark", "日本語 😀", "<s> <0x41>", "", "b" * 300, "Ordinary words here", "a\0b \0"]
     docs = spark.createDataFrame([*enumerate(texts), (None, None)], "doc_id int, text string")
     plain = pieces.encode_texts(docs, dropout=0.0)
     library = sentencepiece.SentencePieceProcessor(model_file=model)
