@@ -30,18 +30,18 @@ _LITERAL = "\udc81"  # stands for that character where a text has it; no valid t
 _WORDS = re.compile(f"\n|{_SPACE}+[^{_SPACE}\n]*|[^{_SPACE}\n]+")
 _NONE = 1 << 30  # no symbol, or no merge
 _LONG = 64  # characters from which a word is merged on its own
+_WORD_STEP, _RANK_STEP, _PLACE_STEP, _MIX, _MIX_AGAIN = (np.uint64(x) for x in (
+    0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
 class PieceCodec:
     """Encodes and decodes with the pieces of a byte-fallback BPE vocabulary.
 
-    ``dropout`` is the share of merges to skip.  Each occurrence of a word
-    takes one of ``streams`` series of skips, chosen from the seed, the text's
-    key and the place of the word.
+    ``dropout`` is the share of merges to skip.  Whether one is skipped depends
+    on the seed, the text's key, the place of the word and the merge.
     """
 
-    def __init__(self, vocabulary: Iterable[tuple[str, float, bool]], dropout: float = 0.0, seed: int = 0,
-                 streams: int = 4):
+    def __init__(self, vocabulary: Iterable[tuple[str, float, bool]], dropout: float = 0.0, seed: int = 0):
         pieces = list(vocabulary)
         ids = {piece: i for i, (piece, _, is_byte) in enumerate(pieces) if not is_byte}
         self.bytes = [bytes([int(piece[1:-1], 16)]) if is_byte else piece.replace(_SPACE, " ").encode()
@@ -58,11 +58,13 @@ class PieceCodec:
                        if pieces[i][0][:cut] in ids and pieces[i][0][cut:] in ids)
         self.pairs, self.pair_ranks = (np.array(x, kind) for x, kind in zip(zip(*pairs), (np.int64, np.int32)))
         self.n_pieces, self.seed, self.limit = len(pieces), seed, int(dropout * 2**32)
-        self.streams = streams if self.limit else 1
-        # A merge is skipped by the hash of its piece combined with that of its place in the word.
-        self.rank_hashes = np.array([xxhash.xxh32_intdigest(f"piece {k}", seed) for k in range(len(order))], np.int64)
-        self.place_hashes = np.array([[xxhash.xxh32_intdigest(f"place {stream} {place}", seed) for place in range(256)]
-                                      for stream in range(self.streams)], np.int64)
+
+    def _skipped(self, keys: np.ndarray, ranks: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Which merges are left out, each given by its word's key, its rank and its place in the word."""
+        x = keys + ranks.astype(np.uint64) * _RANK_STEP + places.astype(np.uint64) * _PLACE_STEP
+        x = (x ^ (x >> np.uint64(30))) * _MIX
+        x = (x ^ (x >> np.uint64(27))) * _MIX_AGAIN
+        return x >> np.uint64(32) < self.limit
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The place of each pair in the order of merges; _NONE where there is no merge."""
@@ -72,29 +74,38 @@ class PieceCodec:
         found[found == len(self.pairs)] = 0
         return np.where(self.pairs[found] == wanted, self.pair_ranks[found], _NONE)
 
-    def _merge_words(self, symbols: np.ndarray, agenda: np.ndarray, streams: np.ndarray) -> np.ndarray:
-        """Merges every row of symbols at once; rows are filled up with _NONE.
+    def _merge_words(self, symbols: np.ndarray, agenda: np.ndarray, state: np.ndarray,
+                     keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct outcomes, and which of them each occurrence of a word has.
 
-        The agenda of a word is a row of ranks, one for each pair of neighbours.
-        Every turn takes each word's best candidate, and skips or merges it.
+        Every row of symbols, filled up with _NONE, is a word in some state of
+        merging, and its agenda a row of ranks, one for each pair of neighbours.
+        ``state`` is the row of each occurrence.  Every turn takes each row's
+        best candidate.  Occurrences that skip it and those that merge it go on
+        as two rows, so that work is shared for as long as they agree.
         """
         width = symbols.shape[1]
-        result, rows, columns = np.empty_like(symbols), np.arange(len(symbols)), np.arange(width)
-        while len(rows):
+        columns, who, outcome = np.arange(width), np.arange(len(state)), np.empty(len(state), np.int64)
+        finished, n_finished = [], 0
+        while len(who):
             place = agenda.argmin(1)
-            ranks = agenda[np.arange(len(rows)), place]
-            at = np.flatnonzero(ranks < _NONE)
-            if len(at) < 0.7 * len(rows):  # leave out the words that are done
-                result[rows] = symbols
-                rows, symbols, agenda, streams, place, ranks = (
-                    x[at] for x in (rows, symbols, agenda, streams, place, ranks))
-                at = np.arange(len(rows))
+            ranks = agenda[np.arange(len(agenda)), place]
+            done = ranks == _NONE
+            if done.any():
+                finished.append(symbols[done])
+                number, ended = np.where(done, n_finished + np.cumsum(done), np.cumsum(~done)) - 1, done[state]
+                n_finished += len(finished[-1])
+                outcome[who[ended]] = number[state[ended]]
+                who, keys, state = who[~ended], keys[~ended], number[state[~ended]]
+                symbols, agenda, place, ranks = (x[~done] for x in (symbols, agenda, place, ranks))
+            skip = self._skipped(keys, ranks[state], place[state])
+            skips, merges = np.zeros((2, len(symbols)), bool)
+            skips[state[skip]] = merges[state[~skip]] = True
+            passed, at = np.flatnonzero(skips), np.flatnonzero(merges)
+            state = np.where(skip, np.cumsum(skips)[state], len(passed) + np.cumsum(merges)[state]) - 1
+            left_agenda = agenda[passed]
+            left_agenda[np.arange(len(passed)), place[passed]] = _NONE
             place, ranks = place[at], ranks[at]
-            skipped = self.rank_hashes[ranks] ^ self.place_hashes[streams[at], place & 255] < self.limit
-            agenda[at[skipped], place[skipped]] = _NONE
-            at, place, ranks = at[~skipped], place[~skipped], ranks[~skipped]
-            if not len(at):
-                continue
             shifted = columns + (columns > place[:, None])
             shifted[:, -1] = width - 1
             shifted += at[:, None] * width
@@ -106,10 +117,10 @@ class PieceCodec:
             inner = np.flatnonzero(place)
             left = place[inner] - 1
             own_agenda[inner, left] = self._ranks(own[inner, left], own[inner, left + 1])
-            symbols[at], agenda[at] = own, own_agenda
-        return result
+            symbols, agenda = np.concatenate((symbols[passed], own)), np.concatenate((left_agenda, own_agenda))
+        return np.concatenate(finished), outcome
 
-    def _merge_long(self, symbols: np.ndarray, stream: int) -> np.ndarray:
+    def _merge_long(self, symbols: np.ndarray, key: np.ndarray) -> np.ndarray:
         """The same for one long word, with a heap as its agenda."""
         parts, n = symbols.tolist(), len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -121,7 +132,7 @@ class PieceCodec:
             j = after[i]
             if parts[i] != left or j >= n or parts[j] != right:
                 continue  # one of its halves has merged otherwise
-            if self.rank_hashes[rank] ^ self.place_hashes[stream, i & 255] < self.limit:
+            if self.limit and self._skipped(key, np.array([rank]), np.array([i]))[0]:
                 continue
             parts[i], parts[j] = int(self.merged[rank]), None
             j = after[i] = after[j]
@@ -134,15 +145,20 @@ class PieceCodec:
                         heappush(agenda, (rank, a, parts[a], parts[b]))
         return np.array([part for part in parts if part is not None], np.int64)
 
-    def _encode_words(self, words: list[str], streams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words in a row, and how many each has."""
+    def _encode_words(self, words: list[str], which: np.ndarray,
+                      keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all distinct outcomes in a row, how many each has, and the outcome of every occurrence.
+
+        ``which`` is the word of each occurrence, and ``keys`` decide on its skips.
+        """
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         symbols = self.symbols[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
         starts = np.cumsum(lengths) - lengths
         ranks = np.append(self._ranks(symbols[:-1], symbols[1:]), _NONE).astype(np.int32)
         ranks[starts + lengths - 1] = _NONE
-        done, counts = [], np.zeros(len(words), np.int64)
-        order, width = [], 1
+        done, counts, n_done = [], [], 0
+        outcome, sizes, row = np.empty(len(which), np.int64), lengths[which], np.empty(len(words), np.int64)
+        width = 1
         while width <= _LONG:
             own = np.flatnonzero((lengths <= width) & (lengths > width // 2))
             if len(own):
@@ -150,59 +166,56 @@ class PieceCodec:
                 outside = np.arange(width) >= lengths[own, None]
                 own_symbols, agenda = symbols[places], ranks[places]
                 own_symbols[outside] = agenda[outside] = _NONE
-                merged = self._merge_words(own_symbols, agenda, streams[own])
-                counts[own] = (merged != _NONE).sum(1)
+                row[own] = np.arange(len(own))
+                members = np.flatnonzero((sizes <= width) & (sizes > width // 2))
+                merged, found = self._merge_words(own_symbols, agenda, row[which[members]], keys[members])
+                outcome[members] = n_done + found
+                n_done += len(merged)
+                counts.append((merged != _NONE).sum(1))
                 done.append(merged[merged != _NONE])
-                order.append(own)
             width *= 2
-        for i in np.flatnonzero(lengths > _LONG):
-            merged = self._merge_long(symbols[starts[i]:starts[i] + lengths[i]], streams[i])
-            counts[i] = len(merged)
-            done.append(merged)
-            order.append(np.array([i]))
-        order = np.concatenate(order)
-        placed = np.empty(len(words), np.int64)  # where each word's ids begin in ``done``
-        placed[order] = np.cumsum(counts[order]) - counts[order]
-        ids = _take_runs(np.concatenate(done), placed, counts)
+        for i in np.flatnonzero(sizes > _LONG):
+            start = starts[which[i]]
+            done.append(self._merge_long(symbols[start:start + sizes[i]], keys[i:i + 1]))
+            counts.append([len(done[-1])])
+            outcome[i] = n_done
+            n_done += 1
+        ids, counts = np.concatenate(done).astype(np.int64), np.concatenate(counts).astype(np.int64)
         unknown = np.flatnonzero(ids < 0)
         if len(unknown):
             spelt = [[self.byte_ids[b] for b in (_SPACE if c == ord(_LITERAL) else chr(c)).encode()]
                      for c in (-1 - ids[unknown]).tolist()]
             sizes = np.ones(len(ids), np.int64)
             sizes[unknown] = [len(s) for s in spelt]
-            owners = np.repeat(np.arange(len(words)), counts)
+            owners = np.repeat(np.arange(n_done), counts)
             fallback = np.repeat(ids < 0, sizes)
             ids = np.repeat(ids, sizes)
             ids[fallback] = [b for s in spelt for b in s]
-            counts = np.bincount(owners, sizes, len(words)).astype(np.int64)
-        return ids, counts
+            counts = np.bincount(owners, sizes, n_done).astype(np.int64)
+        return ids, counts, outcome
 
     def encode(self, texts: Sequence[str | None], keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in a row, and how many each text has.
 
-        ``keys`` name the texts for the choice of merges to skip.  A word that
-        comes again in the same stream is merged once.
+        ``keys`` name the texts for the choice of merges to skip.
         """
-        numbers = [defaultdict(count(stream, self.streams).__next__) for stream in range(self.streams)]
-        slots = []
+        numbers = defaultdict(count().__next__)
+        slots, places = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for text, key in zip(texts, keys):
             words = _WORDS.findall(_SPACE + text.replace(_SPACE, _LITERAL).replace(" ", _SPACE)) if text else []
-            own = np.empty(len(words), np.int64)
-            first = xxhash.xxh32_intdigest(key, self.seed)
-            for stream in range(self.streams):
-                place = (stream - first) % self.streams
-                own[place::self.streams] = list(map(numbers[stream].__getitem__, words[place::self.streams]))
-            slots.append(own)
-        sizes = [len(own) for own in slots]
-        slots = np.concatenate(slots or [np.zeros(0, np.int64)])
+            slots.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+            if self.limit:
+                places.append(np.arange(len(words), dtype=np.uint64) * _WORD_STEP
+                              + np.uint64(xxhash.xxh64_intdigest(key, self.seed)))
+        sizes = [len(own) for own in slots[1:]]
+        slots = np.concatenate(slots)
         if not len(slots):
             return slots, np.zeros(len(texts), np.int64)
-        words = [word for known in numbers for word in known]
-        numbers = np.concatenate([np.fromiter(known.values(), np.int64, len(known)) for known in numbers])
-        ids, counts = self._encode_words(words, numbers % self.streams)
-        place = np.empty(numbers.max() + 1, np.int64)
-        place[numbers] = np.arange(len(numbers))
-        slots = place[slots]
+        if self.limit:
+            ids, counts, slots = self._encode_words(list(numbers), slots, np.concatenate(places))
+        else:  # all occurrences of a word are alike
+            ids, counts, outcome = self._encode_words(list(numbers), np.arange(len(numbers)), np.zeros(len(numbers), np.uint64))
+            slots = outcome[slots]
         per_text = np.bincount(np.repeat(np.arange(len(sizes)), sizes), counts[slots], len(sizes)).astype(np.int64)
         return _take_runs(ids, (np.cumsum(counts) - counts)[slots], counts[slots]), per_text
 

@@ -134,6 +134,18 @@ def test_pieces_decode_to_the_text(spark):
         assert encoded.filter("not restored").count() == 0
 
 
+def test_repeated_words_come_in_many_segmentations():
+    vocabulary = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    codec = pieces.PieceCodec(vocabulary, 0.1, 3)
+    texts = ["\n".join(["international"] * 2000), "international " * 50 + "b" * 100]
+    ids, sizes = codec.encode(texts, ["1", "2"])
+    assert [codec.decode(x.tolist()) for x in (ids[:sizes[0]], ids[sizes[0]:])] == texts
+    newline = codec.encode(["\n"], ["1"])[0][-1]
+    lines = " ".join(map(str, ids[:sizes[0]])).split(f" {newline} ")
+    assert len(lines) == 2000 and len(set(lines)) > 10
+    assert codec.encode(texts[1:], ["2"])[0].tolist() == ids[sizes[0]:].tolist()  # whatever else is encoded
+
+
 def test_context_totals(spark):
     lengths = [0, 3, 3, 10, 2000, 5000, 5000]
     table = spark.createDataFrame([(k, n) for k, n in Counter(lengths).items()], "length bigint, n_docs bigint")
