@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from flowyard.llm.links import connected_components, meeting, tree_links, trees
 from flowyard.llm.storage import bound_batches, byte_slices, first_id, groups_of, located, materialise, passing_folder
 from flowyard.sources.tables import read_table
 
@@ -124,25 +125,6 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["row", "doc_id", "n_shingles", "set_id", "signature", "keys", "shingles", *batch.schema.names[3:]])
 
 
-def _trees(n: int, near: Callable[[int], np.ndarray]) -> np.ndarray:
-    """For each of n items, the first item of its tree; ``near(i)`` flags the items linked to i."""
-    root, unseen = np.arange(n), np.ones(n, bool)
-    for start in range(n):
-        if not unseen[start]:
-            continue
-        unseen[start], waiting = False, [start]
-        while waiting and unseen.any():
-            new = np.flatnonzero(near(waiting.pop()) & unseen)
-            unseen[new], root[new] = False, start
-            waiting.extend(new.tolist())
-    return root
-
-
-def _links(nodes: np.ndarray, root: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    joined = np.flatnonzero(root != np.arange(len(root)))
-    return nodes[joined], nodes[root[joined]]
-
-
 def _link_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, bounds in groups_of(batches, "task"):
         nodes = table["node"].to_numpy()
@@ -151,7 +133,7 @@ def _link_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         found = []
         for a, b in zip(bounds, bounds[1:]):
             own = all_signatures[a:b]
-            found.append(_links(nodes[a:b], _trees(b - a, lambda i: (own != own[i]).sum(1) <= MAX_DISTANCE)))
+            found.append(tree_links(nodes[a:b], trees(b - a, lambda i: (own != own[i]).sum(1) <= MAX_DISTANCE)))
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["a", "b"])
 
 
@@ -175,7 +157,7 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         return flags
 
     root = np.empty(len(sets), np.int64)
-    root[order] = order[_trees(len(sets), near)]
+    root[order] = order[trees(len(sets), near)]
     return root
 
 
@@ -186,46 +168,10 @@ def _link_sets(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             for a, b in zip(bounds, bounds[1:]):
                 sets = [unpack(s) for s in table["shingles"].slice(a, b - a).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in _links(nodes[a:b], similar_sets(sets, percent))], names=["a", "b"])
+                    [pa.array(x) for x in tree_links(nodes[a:b], similar_sets(sets, percent))], names=["a", "b"])
     return link
 
 
-def _meeting(members: DataFrame, group: str, blocks: Column) -> DataFrame:
-    """Deals the nodes of each group out to tasks so that every two of them meet."""
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = members.withColumn("blocks", blocks).withColumn("own", own) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))) \
-        .filter((F.col("other") != F.col("own")) | (F.col("blocks") == 1))
-    return dealt.withColumn("task", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))) \
-        .drop("blocks", "own", "other", group)
-
-
-def connected_components(links: DataFrame, folder: str | None = None) -> DataFrame:
-    """node, component: the smallest node that links (a, b) lead to.
-
-    Every turn hands each node's larger neighbours, then its smaller ones, to
-    the smallest neighbour.  The links end up as stars around the components'
-    smallest nodes.  Nodes without a link don't appear.  ``folder`` takes the
-    tables between turns.
-    """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
-    edges, before = materialise(edges, "components", folder), None
-    while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
-        both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("low"))
-        edges = both.join(low, "a").filter("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
-        low = edges.groupBy("a").agg(F.min("b").alias("low"))
-        edges = edges.join(low, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b"))
-                                            .alias("a"), F.col("low").alias("b"))
-        edges = materialise(edges.distinct(), "components", folder)
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")) \
-        .union(edges.select("b", "b").distinct())
-
-
 def near_duplicate_groups(docs: DataFrame, *, percent: int = 85, id_col: str = "doc_id", text_col: str = "text",
                           keep: Sequence[str] = (), folder: str | None = None) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, first,
@@ -252,14 +198,14 @@ def near_duplicate_groups(docs: DataFrame, *, percent: int = 85, id_col: str = "
 
     keyed = nodes.select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    members = _meeting(keyed.join(shared, "key"), "key", F.ceil(F.col("n") / _KEY_BLOCK)).drop("n")
+    members = meeting(keyed.join(shared, "key"), "key", F.ceil(F.col("n") / _KEY_BLOCK)).drop("n")
     signed = members.join(nodes.select("node", "signature"), "node")
     candidates = signed.repartition("task").sortWithinPartitions("task").mapInArrow(_link_signatures, "a bigint, b bigint")
     groups = connected_components(candidates, folder)
 
     sized = groups.join(nodes.select("node", "n_shingles"), "node")
     totals = sized.groupBy("component").agg(F.sum("n_shingles").alias("n"))
-    members = _meeting(groups.join(totals, "component"), "component", F.ceil(F.col("n") / _SET_BLOCK)).drop("n")
+    members = meeting(groups.join(totals, "component"), "component", F.ceil(F.col("n") / _SET_BLOCK)).drop("n")
     full = members.join(features.select(F.col("row").alias("node"), "shingles"), "node")
     confirmed = full.repartition("task").sortWithinPartitions("task").mapInArrow(_link_sets(percent), "a bigint, b bigint")
     components = connected_components(confirmed, folder)

@@ -86,6 +86,19 @@ def byte_slices(column: pa.ChunkedArray | pa.Array) -> tuple[memoryview, np.ndar
     return memoryview(values), starts, ends
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most ``size`` bytes of ``column``, or one longer value."""
+    for batch in batches:
+        _, starts, ends = byte_slices(batch[column])
+        total = np.cumsum(ends - starts)
+        first = 0
+        while first < batch.num_rows:
+            before = total[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(total, before + size, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def groups_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole groups from batches sorted by the integer column ``key``,
     each with the bounds of its groups.  Only an unfinished group is held back."""
