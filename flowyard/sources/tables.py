@@ -45,6 +45,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def store(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` written to a new folder of the shared work folder and read back.
+
+    Several steps can then start from them, whichever executors are lost, and
+    Spark knows their size when it plans a join.
+    """
+    path = fresh_path(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def set_aside(rows: DataFrame, job: str, path: str | None = None) -> None:
     """Stores input that ``job`` could not use at ``path``, by default in a new
     folder ``<job>_rejected/<run>`` of the shared work folder."""
