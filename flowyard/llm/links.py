@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from flowyard.llm.storage import materialise
 
-HUBS = 5000
+HUBS = 5000  # a node with more than this share of all links is a hub
 
 
 def trees(n: int, near: Callable[[int], np.ndarray]) -> np.ndarray:
@@ -50,7 +50,7 @@ def _with_lowest(edges: DataFrame, total: int) -> DataFrame:
     to broadcast.
     """
     low = edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
-    is_hub = F.col("n") > max(1000, total // HUBS)
+    is_hub = F.col("n") > max(50, total // HUBS)
     hubs = F.broadcast(low.filter(is_hub).select("a", "low"))
     others = edges.join(hubs.select("a"), "a", "left_anti").join(low.filter(~is_hub).select("a", "low"), "a")
     return edges.join(hubs, "a").unionByName(others)
