@@ -17,7 +17,10 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 from pyspark.sql import Column, functions as F
+from pyspark.sql.types import StringType
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -47,3 +50,14 @@ def explode_tokens(df, line_col: str, word_col: str = "word", delimiter: str = "
 def suffix(c, text: str) -> Column:
     """Appends a fixed text to a string column (a null column stays null)."""
     return F.concat(_col(c), F.lit(text))
+
+
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Text in Unicode form NFC: letters with accents as one character where there is one."""
+    return text.str.normalize("NFC")
+
+
+def terms(line) -> Column:
+    """The longest runs of letters, combining marks and decimal digits, in lower case."""
+    return F.regexp_extract_all(F.lower(_col(line)), F.lit(r"([\p{L}\p{M}\p{Nd}]+)"))

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from flowyard.functions.parse import is_json_object, parse_int
+from flowyard.operators.ordering import with_neighbours
 from flowyard.operators.partitions import map_partitions_with_resource
 from flowyard.session import fresh_path, unique_name
 from flowyard.sources import catalog
-from flowyard.sources.tables import read_table, set_aside, stream_table
+from flowyard.sources.tables import read_table, set_aside, store, stream_table
 from flowyard.streaming import run
 
 MEMBER_DDL = "id bigint, name string, age int"
@@ -214,9 +215,12 @@ def parse_json_members(lines: DataFrame) -> DataFrame:
 def parse_csv_members(lines: DataFrame) -> DataFrame:
     """(id, name, age) of comma-separated member lines under the declared
     schema; missing fields and non-integers give null, extra fields are
-    ignored, values are not trimmed."""
-    return lines.where(F.col("line") != "") \
-        .select(F.from_csv("line", MEMBER_DDL, {"sep": ","}).alias("_c")).select("_c.*")
+    ignored, an empty name stays one, values are not trimmed.  Quotes have no
+    meaning."""
+    parts = F.split("line", ",", -1)
+    return lines.where(F.col("line") != "").select(
+        parse_int(F.get(parts, 0), "bigint", trim=False).alias("id"), F.get(parts, 1).alias("name"),
+        parse_int(F.get(parts, 2), "int", trim=False).alias("age"))
 
 
 def member_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,20 +366,22 @@ def parse_member_records(lines: DataFrame) -> DataFrame:
     """Valid (file_name, line_no, id, name, age) records of every format.
 
     ``.txt`` splits on one space and ``.csv`` on ``,`` (id, name, age, extra
-    fields ignored); ``.json`` is one object whose age may be quoted digits.
-    A record is valid when id and age are integers and the name is
-    non-empty.
+    fields ignored); ``.json`` is one object, and nothing else, whose age may be
+    quoted digits.  A record is valid when id and age are integers and the name
+    is a non-empty text.
     """
     fname = F.col("file_name")
     sep = F.when(fname.endswith(".txt"), " ").when(fname.endswith(".csv"), ",")
     parts = F.split(F.col("line"), sep, -1)
-    j = F.from_json("line", "id bigint, name string, age string")
     is_json = fname.endswith(".json")
+    j = F.col("_j")
+    is_text = F.schema_of_variant(j["name"]) == "STRING"
     rid = F.when(is_json, j["id"]).otherwise(parse_int(F.get(parts, 0), "bigint"))
-    name = F.when(is_json, j["name"]).otherwise(F.get(parts, 1))
+    name = F.when(is_json, F.when(is_text, F.try_variant_get(j["name"], "$", "string"))).otherwise(F.get(parts, 1))
     age = F.when(is_json, parse_int(j["age"], "int")).otherwise(parse_int(F.get(parts, 2), "int"))
-    recs = lines.where(F.col("line") != "").select("file_name", "line_no", rid.alias("id"),
-                                                   name.alias("name"), age.alias("age"))
+    whole = F.when(is_json & is_json_object("line"), F.from_json("line", "id bigint, name variant, age string"))
+    recs = lines.where(F.col("line") != "").withColumn("_j", whole).select(
+        "file_name", "line_no", rid.alias("id"), name.alias("name"), age.alias("age"))
     return recs.where(F.col("id").isNotNull() & F.col("age").isNotNull()
                       & F.col("name").isNotNull() & (F.col("name") != ""))
 
@@ -420,6 +426,30 @@ def member_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{base}/members/v={last}").drop("source_line")
 
 
+# -- history -------------------------------------------------------------------
+
+def versions(records: DataFrame, part_lines: int = 1 << 16) -> DataFrame:
+    """Each version of a member's name and age, and the records that began and ended it.
+
+    A version starts with a record that differs from the member's record before
+    it.  Neighbours are found file by file, so a member with very many records
+    is spread over tasks.
+    """
+    place = ["file_name", "line_no"]
+    part = F.struct("file_name", F.floor(F.col("line_no") / part_lines).alias("lines"))
+    content = F.struct("name", "age")
+    changes = with_neighbours(records, ["id"], place, part, ["name", "age"]).where(~content.eqNullSafe(F.col("before"))) \
+        .select("id", *place, "name", "age")
+    return with_neighbours(changes, ["id"], place, part, place).select(
+        "id", F.col("place").cast("int").alias("version"), "name", "age", F.col("file_name").alias("from_file"),
+        F.col("line_no").alias("from_line"), F.col("after.file_name").alias("until_file"), F.col("after.line_no").alias("until_line"))
+
+
+def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every member over all files in their order."""
+    return versions(store(parse_member_records(read_table(spark, data_dir, "member_files")), "member_history"))
+
+
 MEMBER_JSON_STREAM_SQL = """
 WITH o AS (SELECT line FROM member_files
            WHERE suffix(file_name, '.json') AND line <> '' AND json_valid(line) AND json_type(line) = 'OBJECT')

@@ -1,12 +1,15 @@
-"""Daily temperature readings: monthly hottest days and sorted readings."""
+"""Daily temperature readings: monthly hottest days, sorted readings, and a forecast."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from flowyard.functions.parse import date_parts
 from flowyard.operators.ranking import sort_desc, top_n_per_group
-from flowyard.sources.tables import read_table
+from flowyard.sources.tables import read_table, store
 
 
 def usable_readings(readings: DataFrame) -> DataFrame:
@@ -64,3 +67,57 @@ def readings_sorted_desc(spark: SparkSession, data_dir: str) -> DataFrame:
 READINGS_SORTED_DESC_SQL = "WITH " + USABLE_READINGS_SQL + """
 SELECT year, month, day, temp FROM readings ORDER BY year DESC, month DESC, temp DESC
 """
+
+
+LEARN_UNTIL = "2020-01-01"
+_HARMONICS = 3
+# The weight, in readings, of the assumption that there is no season; it keeps a
+# forecast from few or one-sided readings near their mean.
+_CAUTION = 3.0
+
+
+def calendar_day(c) -> Column:
+    """The date of a ``y-m-d`` text with optional padding and white space around
+    it, or null when there is no such day."""
+    text = F.trim(F.regexp_replace(c, r"\A\s+|\s+\z", ""))
+    return F.when(text.rlike(r"\A[0-9]+-[0-9]{1,2}-[0-9]{1,2}\z"), text.try_cast("date"))
+
+
+def season(day) -> list[Column]:
+    """The place of a day in the year as sines and cosines, after a constant."""
+    angle = F.dayofyear(day) * (2 * math.pi / 365.25)
+    return [F.lit(1.0)] + [f(k * angle) for k in range(1, _HARMONICS + 1) for f in (F.sin, F.cos)]
+
+
+def learn_season(daily: DataFrame) -> np.ndarray | None:
+    """Weights of ``season`` that fit the readings of (day, readings, total) best.
+
+    Spark adds up the products of all terms; only their sums, one for each pair
+    of terms, reach the driver.
+    """
+    terms = season("day")
+    pairs = [(i, j) for i in range(len(terms)) for j in range(i + 1)]
+    sums = daily.agg(*[F.sum(terms[i] * terms[j] * F.col("readings")) for i, j in pairs],
+                     *[F.sum(t * F.col("total")) for t in terms]).first()
+    if sums[0] is None:
+        return None
+    products = np.zeros((len(terms),) * 2)
+    for (i, j), value in zip(pairs, sums):
+        products[i, j] = products[j, i] = value
+    products += np.diag([0.0] + [_CAUTION] * (len(terms) - 1))
+    return np.linalg.solve(products, np.array(sums[len(pairs):], float))
+
+
+def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day with readings from 2020 on, their mean beside the one expected
+    from the yearly course of earlier readings."""
+    readings = read_table(spark, data_dir, "temp_readings").where("temp IS NOT NULL").groupBy("reading_date") \
+        .agg(F.count(F.lit(1)).alias("readings"), F.sum("temp").alias("total"))
+    daily = store(readings.groupBy(calendar_day("reading_date").alias("day")).agg(
+        F.sum("readings").alias("readings"), F.sum("total").alias("total")).where("day IS NOT NULL"), "temperature_forecast")
+    weights = learn_season(daily.where(F.col("day") < LEARN_UNTIL))
+    predicted = F.lit(None).cast("double")
+    if weights is not None:
+        predicted = sum((t * float(w) for t, w in zip(season("day"), weights)), F.lit(0.0))
+    return daily.where(F.col("day") >= LEARN_UNTIL).select(
+        "day", "readings", (F.col("total") / F.col("readings")).alias("mean_temp"), predicted.alias("predicted"))

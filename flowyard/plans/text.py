@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowyard.functions.text import explode_tokens
+from flowyard.functions.text import composed, explode_tokens, terms
+from flowyard.operators.ranking import top_n_per_group
 from flowyard.session import fresh_path
-from flowyard.sources.tables import read_table
+from flowyard.sources.tables import read_table, store
 
+COMMON_TERMS = 10_000  # at most this many terms are broadcast
 
 
 def word_counts(lines: DataFrame, line_col: str = "line", keep_trailing: bool = False) -> DataFrame:
@@ -57,6 +59,36 @@ SELECT w AS word, count(*) AS count FROM (SELECT unnest(toks) AS w FROM t) GROUP
 """
 
 
+def term_weights(lines: DataFrame) -> DataFrame:
+    """(doc_name, term, tf, df, score) for the terms of (doc_name, line) that some document lacks.
+
+    ``tf`` counts a term in its document, ``df`` the documents with it; the score is
+    ``tf * ln(documents / df)``, to six decimals.  Only lines with characters
+    beyond ASCII go through Python, to be composed.
+    """
+    plain = F.col("line").rlike(r"\A[\x00-\x7F]*\z")
+    texts = lines.where(plain).select("doc_name", "line") \
+        .unionByName(lines.where(~plain).select("doc_name", composed("line").alias("line")))
+    counts = store(texts.select("doc_name", F.explode(terms("line")).alias("term"))
+                   .groupBy("doc_name", "term").agg(F.count(F.lit(1)).alias("tf")), "note_keywords")
+    spread = store(counts.groupBy("term").agg(F.count(F.lit(1)).alias("df")), "note_keywords")
+    documents = lines.select("doc_name").distinct().count()
+    spread = spread.where(F.col("df") < documents)
+
+    # A term of very many documents comes to its counts; the others meet theirs in a shuffle.
+    common = F.col("df") > max(1000, (spread.agg(F.sum("df")).first()[0] or 0) // COMMON_TERMS)
+    rare = counts.join(F.broadcast(spread.where(common).select("term")), "term", "left_anti").join(spread.where(~common), "term")
+    weighed = counts.join(F.broadcast(spread.where(common)), "term").unionByName(rare)
+    return weighed.withColumn("score", F.round(F.col("tf") * F.log(F.lit(float(documents)) / F.col("df")), 6))
+
+
+def note_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` terms of each text file that tell most about it; ties by term."""
+    weights = term_weights(read_table(spark, data_dir, "prose_lines"))
+    ranked = top_n_per_group(weights, ["doc_name"], [F.desc("score"), F.asc("term")], n)
+    return ranked.select("doc_name", "rank", "term", "tf", "df", "score")
+
+
 def word_count_sql(spark: SparkSession, data_dir: str, view: str = "prose_lines_view") -> DataFrame:
     """Word counts written in SQL over a named view of the lines, unsorted.
 

@@ -9,11 +9,13 @@ stream.  Keys and values are UTF-8 bytes; a null key is its own group.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from flowyard.functions.text import split_drop_trailing
+from flowyard.operators.ordering import with_neighbours
 from flowyard.session import fresh_path
 from flowyard.sources import kafka
-from flowyard.sources.tables import read_table, stream_table
+from flowyard.sources.tables import read_table, store, stream_table
 from flowyard.streaming import run
 from flowyard.streaming.state import running_position
 from flowyard.streaming.windows import windowed_counts
@@ -120,6 +122,72 @@ SELECT token, count, token || ',' || CAST(count AS VARCHAR) AS line FROM c
 """
 
 
+ACTIONS = {"views": "view", "carts": "cart", "buys": "buy"}
+
+
+def shop_report_writer(base: str, part_rows: int = 1 << 16):
+    """``foreachBatch`` function that counts actions per item and hour without resent records.
+
+    A record is a resend if the one before it in its partition has the same key
+    and value.  Every batch stores the last record of each partition for the
+    next batch to start from.  Partitions are compared in ranges of offsets, as
+    a topic may have few of them.  Records without a key and value in UTF-8 are
+    stored under ``unreadable``.
+    """
+    place = ["topic", "partition"]
+    record = F.struct("key", "value")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = store(batch.select(*place, "offset", "key", "value", "timestamp").withColumn("new", F.lit(True)), "item_action_hours")
+        last = rows.groupBy(*place).agg(F.max_by(F.struct("offset", "key", "value", "timestamp"), "offset").alias("r")).select(*place, "r.*")
+        if batch_id:
+            earlier = spark.read.schema(last.schema).parquet(f"{base}/last/{batch_id - 1}")
+            last = last.unionByName(earlier.join(last, place, "left_anti"))
+            rows = rows.unionByName(earlier.withColumn("new", F.lit(False)))
+        last.write.mode("overwrite").parquet(f"{base}/last/{batch_id}")
+
+        ordered = with_neighbours(rows, place, ["offset"], F.floor(F.col("offset") / part_rows), ["key", "value"]).where("new")
+        key, value = F.col("key").cast("string"), F.col("value").cast("string")
+        readable = F.coalesce(F.is_valid_utf8(key) & F.is_valid_utf8(value), F.lit(False))
+        ordered.where(~readable).select(*place, "offset", "key", "value", "timestamp") \
+            .write.mode("overwrite").parquet(f"{base}/unreadable/{run.BATCH_COL}={batch_id}")
+        counted = ordered.where(readable & ~record.eqNullSafe(F.col("before"))) \
+            .select(F.window("timestamp", "1 hour")["start"].alias("hour_start"), key.alias("item"), F.split(value, ",", -1).alias("actions"))
+        totals = [F.sum(F.expr(f"size(filter(actions, a -> a = '{name}'))")).alias(col) for col, name in ACTIONS.items()]
+        counted.groupBy("hour_start", "item").agg(F.count(F.lit(1)).alias("records"), *totals) \
+            .write.mode("overwrite").parquet(f"{base}/counts/{run.BATCH_COL}={batch_id}")
+    return write
+
+
+def shop_report(topic: DataFrame, base: str) -> DataFrame:
+    """(hour_start, item, records, views, carts, buys) of a stream of records; running it
+    again on the same ``base`` goes on where the last run ended."""
+    run.drain(run.start(topic, "item_action_hours", f"{base}/checkpoint", foreach_batch=shop_report_writer(base)))
+    columns = ["records", *ACTIONS]
+    schema = "hour_start timestamp, item string, " + ", ".join(f"{c} bigint" for c in columns)
+    counts = run.read_batches(topic.sparkSession, f"{base}/counts", StructType.fromDDL(schema))
+    return counts.groupBy("hour_start", "item").agg(*[F.sum(c).alias(c) for c in columns])
+
+
+def item_action_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, carts and purchases per item and hour, without resent records."""
+    return shop_report(records_stream(spark, data_dir), fresh_path(spark, "item_action_hours"))
+
+
+ITEM_ACTION_HOURS_SQL = """
+WITH r AS (SELECT *, row_number() OVER o AS n, lag(key) OVER o AS k, lag(value) OVER o AS v FROM kafka_records
+           WINDOW o AS (PARTITION BY topic, partition ORDER BY "offset")),
+c AS (SELECT make_timestamp(CAST(floor(epoch_ms("timestamp") / 3600000) * 3600000000 AS BIGINT)) AS hour_start,
+             decode(key) AS item, string_split(decode(value), ',') AS actions
+      FROM r WHERE key IS NOT NULL AND value IS NOT NULL
+        AND NOT (n > 1 AND k IS NOT DISTINCT FROM key AND v IS NOT DISTINCT FROM value))
+SELECT hour_start, item, count(*) AS records, sum(len(list_filter(actions, lambda a: a = 'view'))) AS views,
+       sum(len(list_filter(actions, lambda a: a = 'cart'))) AS carts, sum(len(list_filter(actions, lambda a: a = 'buy'))) AS buys
+FROM c GROUP BY hour_start, item
+"""
+
+
 def _keyed(df: DataFrame) -> DataFrame:
     return df.withColumn("key", F.col("key").cast("string"))
 

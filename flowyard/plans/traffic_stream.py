@@ -6,6 +6,8 @@ late it arrives, so no watermark drops any.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -79,3 +81,73 @@ def daily_visitors_approx_stream(spark: SparkSession, data_dir: str) -> DataFram
     return run.run_to_result(daily, "daily_visitors_approx_stream",
                              fresh_path(spark, "daily_visitors_approx_stream"),
                              output_mode="update", keys=["day", "site"])
+
+
+# An address is blocked for a day if it made more than this percentage of all
+# requests of the day before; so a day's list has fewer than 100 addresses.
+FLOOD_PERCENT = 1
+
+
+def block_list_writer(base: str):
+    """``foreachBatch`` function that keeps three tables laid out by day.
+
+    ``requests`` holds each batch's counts per site and address, ``blocked`` the
+    block list of each day, ``traffic`` what was allowed and blocked per site.  A
+    batch renews the lists of the days after those it has requests of, then the
+    traffic of all these days; other days stay as they are.  Late requests thus
+    change later days too, and a batch that runs again changes nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counts = batch.groupBy("day", "site", "ip").agg(F.count(F.lit(1)).alias("n"))
+        counts.write.mode("overwrite").partitionBy("day").parquet(f"{base}/requests/{run.BATCH_COL}={batch_id}")
+
+        def renew(table: DataFrame, name: str) -> None:
+            table.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("day").parquet(f"{base}/{name}")
+
+        requests = run.read_batches(spark, f"{base}/requests", StructType.fromDDL("site string, ip string, n bigint, day date"))
+        requests = requests.where(F.col(run.BATCH_COL) <= batch_id)
+        days = [r.day for r in requests.where(F.col(run.BATCH_COL) == batch_id).select("day").distinct().collect()]
+        if not days:
+            return
+        by_ip = requests.where(F.col("day").isin(days)).groupBy("day", "ip").agg(F.sum("n").alias("n"))
+        total = by_ip.groupBy("day").agg(F.sum("n").alias("total"))
+        flooding = by_ip.join(F.broadcast(total), "day").where(F.col("n") * 100 > F.col("total") * FLOOD_PERCENT)
+        # A row without address stands for each day, so that an empty list replaces an older one.
+        lists = flooding.select("day", "ip").unionByName(total.select("day", F.lit(None).cast("string").alias("ip")))
+        renew(lists.select(F.date_add("day", 1).alias("day"), "ip"), "blocked")
+
+        touched = sorted({*days, *(d + timedelta(days=1) for d in days)})
+        blocked = spark.read.schema("ip string, day date").parquet(f"{base}/blocked") \
+            .where(F.col("day").isin(touched) & F.col("ip").isNotNull()).withColumn("listed", F.lit(True))
+        judged = requests.where(F.col("day").isin(touched)).join(F.broadcast(blocked), ["day", "ip"], "left")
+        listed = F.col("listed").isNotNull()
+        renew(judged.groupBy("day", "site").agg(F.sum(F.when(listed, 0).otherwise(F.col("n"))).alias("allowed"),
+                                                F.sum(F.when(listed, F.col("n")).otherwise(0)).alias("blocked")), "traffic")
+    return write
+
+
+def traffic_without_floods(requests: DataFrame, base: str) -> DataFrame:
+    """(day, site, allowed, blocked) of a stream of (day, site, ip)."""
+    run.drain(run.start(requests, "site_traffic_block_list", f"{base}/checkpoint", foreach_batch=block_list_writer(base)))
+    return run.read_folder(requests.sparkSession, f"{base}/traffic", "site string, allowed bigint, blocked bigint, day date") \
+        .select("day", "site", "allowed", "blocked")
+
+
+def site_traffic_block_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per day and site, with those of flooding addresses apart.
+
+    The block list changes daily with the requests of the day before.
+    """
+    events = _events(spark, data_dir).select(F.col("utc_day").alias("day"), "site", "ip")
+    return traffic_without_floods(events, fresh_path(spark, "site_traffic_block_list"))
+
+
+SITE_TRAFFIC_BLOCK_LIST_SQL = """
+WITH r AS (SELECT CAST(make_timestamp(epoch_ms * 1000) AS DATE) AS day, site, ip FROM access_log),
+b AS (SELECT day + 1 AS day, ip FROM (SELECT day, ip, count(*) AS n FROM r GROUP BY day, ip)
+      JOIN (SELECT day, count(*) AS total FROM r GROUP BY day) USING (day) WHERE n * 100 > total)
+SELECT r.day, site, count(*) FILTER (b.ip IS NULL) AS allowed, count(b.ip) AS blocked
+FROM r LEFT JOIN b ON b.day = r.day AND b.ip = r.ip GROUP BY r.day, site
+"""

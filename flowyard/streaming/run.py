@@ -94,11 +94,15 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """All batches written by ``batch_writer``, with their ``batch_id``."""
-    full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType())])
+    return read_folder(spark, path, StructType(list(schema.fields) + [StructField(BATCH_COL, LongType())]))
+
+
+def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table that batches write to; empty as long as none has."""
     try:
-        return spark.read.schema(full).option("basePath", path).parquet(path)
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], schema)
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
