@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
 from flowyard.session import fresh_path, unique_name
-from flowyard.sources.tables import SCHEMAS, stream_table
+from flowyard.sources.tables import SCHEMAS, store, stream_table
 from flowyard.streaming import run
 from flowyard.streaming.joins import interval_left_join
 
@@ -58,25 +58,23 @@ WHERE rn = 1"""
 
 ENROL_DEDUP_SQL = _first_sql("enrol_feed")
 
-def first_arrival_writer(out: str, keys: Sequence[str], order_col: str):
-    """``foreachBatch`` dedup that keeps each key's first arrival for all time.
 
-    A batch is reduced to the smallest ``order_col`` per key (exact whatever
-    order its rows come in); keys already written by earlier batches are
-    removed with a null-safe anti-join; the rest is appended as the batch's
-    own folder, so a re-run batch replaces its folder instead of adding to it.
+def first_arrival_writer(out: str, order_col: str):
+    """``foreachBatch`` function that appends rows of ``first_arrival`` to ``out``, each once.
+
+    The stream's state holds every key's first row, and a key comes up again with
+    each repeat.  As rows arrive in the order of ``order_col``, the new ones are
+    those after the last one stored, which each batch hands on.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cols = batch.columns
-        firsts = batch.groupBy(*keys).agg(F.min_by(F.struct(*cols), F.col(order_col)).alias("_f")) \
-            .select("_f.*")
-        if batch_id > 0:
-            seen = spark.read.option("basePath", out).parquet(out) \
-                .where(F.col(run.BATCH_COL) < batch_id).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-            cond = [firsts[k].eqNullSafe(seen[f"_s_{k}"]) for k in keys]
-            firsts = firsts.join(seen, cond, "left_anti")
-        firsts.write.mode("overwrite").parquet(f"{out}/{run.BATCH_COL}={batch_id}")
+        last = None
+        if batch_id:
+            last = spark.read.schema("last bigint").parquet(f"{out}_last/{batch_id - 1}").first()[0]
+        fresh = store(batch if last is None else batch.where(F.col(order_col) > last), "first_arrivals")
+        fresh.write.mode("overwrite").parquet(f"{out}/{run.BATCH_COL}={batch_id}")
+        fresh.agg(F.coalesce(F.max(order_col), F.lit(last)).cast("bigint").alias("last")) \
+            .write.mode("overwrite").parquet(f"{out}_last/{batch_id}")
     return write
 
 
@@ -98,11 +96,11 @@ def interval_join_pipeline(spark: SparkSession, data_dir: str, base: str,
     """
     folders = {"enrol": f"{base}/enrol_first", "grade": f"{base}/grade_first"}
     queries = {}
-    for side, table in (("enrol", "enrol_feed"), ("grade", "grade_feed")):
-        writer = first_arrival_writer(folders[side], DEDUP_KEYS, "arrival_seq")
+    for side, watermark in (("enrol", enrol_watermark), ("grade", grade_watermark)):
+        feed = stream_table(spark, data_dir, f"{side}_feed").withWatermark(f"{side}_ts", watermark)
         name = f"{side}_first_arrivals"
-        queries[name] = run.start(stream_table(spark, data_dir, table), name, f"{base}/checkpoint_{side}",
-                                  foreach_batch=writer)
+        queries[name] = run.start(first_arrival(feed, DEDUP_KEYS, "arrival_seq"), name, f"{base}/checkpoint_{side}",
+                                  output_mode="update", foreach_batch=first_arrival_writer(folders[side], "arrival_seq"))
     for q in queries.values():
         run.drain(q)
 
@@ -148,7 +146,15 @@ def _with_lateness(spark: SparkSession, folder: str, table: str, ts: str, waterm
 
 
 def enrol_grade_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, _queries = interval_join_pipeline(spark, data_dir, fresh_path(spark, "enrol_grade_interval_join"))
+    """Enrolments with the grades of the same person up to ten seconds later.
+
+    The watermark of each query and micro-batch is stored beside the result, in
+    the folder ``watermarks``.
+    """
+    base = fresh_path(spark, "enrol_grade_interval_join")
+    with run.ProgressLog(spark) as log:
+        result, queries = interval_join_pipeline(spark, data_dir, base)
+        log.table(queries).write.parquet(f"{base}/watermarks")
     return result
 
 

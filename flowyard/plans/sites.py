@@ -76,8 +76,9 @@ def site_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- shared audiences -------------------------------------------------------------
 
-def shared_audience(visits: DataFrame, block: int = 1000) -> DataFrame:
-    """(a, b, shared) for sites a < b with users in common, from distinct (user_id, site).
+def shared_audience(visits: DataFrame, block: int = 250) -> DataFrame:
+    """(a, b, shared) for sites a < b with users in common, from distinct (user_id, site);
+    sites are best given as numbers.
 
     A user's sites are dealt into blocks of about ``block`` and every two blocks
     meet in one task, so a user of very many sites keeps many tasks busy.  Pairs
@@ -99,13 +100,16 @@ def related_sites(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     at least one; ties go by name.
     """
     visits = store(known_users(read_table(spark, data_dir, "access_log")).select("user_id", "site").distinct(), "related_sites")
-    users = store(visits.groupBy("site").agg(F.count(F.lit(1)).alias("users")), "related_sites")
-    pairs = shared_audience(visits).join(users.withColumnsRenamed({"site": "a", "users": "users_a"}), "a") \
-        .join(users.withColumnsRenamed({"site": "b", "users": "users_b"}), "b")
-    pairs = pairs.withColumn("similarity", F.col("shared") / (F.col("users_a") + F.col("users_b") - F.col("shared")))
-    both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("site"), F.col("b").alias("related_site")),
-                                          F.struct(F.col("b").alias("site"), F.col("a").alias("related_site")))).alias("p"),
-                        F.col("shared").alias("shared_users"), "similarity").select("p.*", "shared_users", "similarity")
+    sites = store(visits.groupBy("site").agg(F.count(F.lit(1)).alias("users")).withColumn("number", F.monotonically_increasing_id()),
+                  "related_sites")
+    pairs = store(shared_audience(visits.join(sites, "site").select("user_id", F.col("number").alias("site"))), "related_sites")
+
+    both = pairs.union(pairs.select("b", "a", "shared"))
+    own = sites.select("site", F.col("number").alias("a"), F.col("users").alias("own_users"))
+    other = sites.select(F.col("site").alias("related_site"), F.col("number").alias("b"), "users")
+    both = both.join(own, "a").join(other, "b").select(
+        "site", "related_site", F.col("shared").alias("shared_users"),
+        (F.col("shared") / (F.col("own_users") + F.col("users") - F.col("shared"))).alias("similarity"))
     ranked = top_n_per_group(both, ["site"], [F.desc("similarity"), F.asc("related_site")], n)
     return ranked.select("site", "rank", "related_site", "shared_users", "similarity")
 

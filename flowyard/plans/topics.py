@@ -18,7 +18,7 @@ from flowyard.sources import kafka
 from flowyard.sources.tables import read_table, store, stream_table
 from flowyard.streaming import run
 from flowyard.streaming.state import running_position
-from flowyard.streaming.windows import windowed_counts
+from flowyard.streaming.windows import slide_counts, windowed_counts
 
 # Replay positions used by ``kafka_replay_from_offset``: topic pattern and
 # the one partition that starts later than its earliest record.
@@ -234,13 +234,14 @@ def key_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_sliding_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per key in 5 s windows every 2 s, starting at odd seconds.
 
-    The state store keeps one running count per (window, key) and each
-    batch only adds its own records (update mode); nothing is recounted.
+    The stream counts each record once, in its second; windows then slide over
+    these counts, adding new seconds and removing expired ones.
     """
-    counts = windowed_counts(_keyed(records_stream(spark, data_dir)), "timestamp", "key",
-                             "5 seconds", "2 seconds", "1 second")
-    return run.run_to_result(counts, "key_sliding_incremental", fresh_path(spark, "key_sliding_incremental"),
-                             output_mode="update", keys=["window_start", "window_end", "key"])
+    second = F.floor(F.unix_micros("timestamp") / 1_000_000).alias("second")
+    slots = _keyed(records_stream(spark, data_dir)).groupBy("key", second).agg(F.count(F.lit(1)).alias("n"))
+    slots = run.run_to_result(slots, "key_sliding_incremental", fresh_path(spark, "key_sliding_incremental"),
+                              output_mode="update", keys=["key", "second"])
+    return slide_counts(slots, "key", 5, 2, 1).select("window_start", "window_end", "key", "count")
 
 
 def _windows_sql(size_ms: int, slide_ms: int, offset_ms: int) -> str:

@@ -2,36 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
+from flowyard.operators.ordering import with_neighbours
+from flowyard.sources.tables import store
 from flowyard.streaming import run
 
 
+def position_writer(base: str, key: str, time: str, order: Sequence[str],
+                    running_col: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that numbers each key's records by ``time``, then ``order``.
+
+    The state is one number per key: its records so far.  New records go on from
+    there.  If some belong before records of earlier batches, only those later
+    ones are read again, and both get new positions.
+    """
+    places = [time, *order]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = store(batch, "running_position")
+        batch.write.mode("overwrite").parquet(f"{base}/records/{run.BATCH_COL}={batch_id}")
+        numbers = batch.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*places)).alias("_first"))
+        totals, moved = numbers.select(key, F.col("_n").alias("_total")), batch
+        if batch_id:
+            before = spark.read.schema(totals.schema).parquet(f"{base}/totals/{batch_id - 1}")
+            earliest = batch.agg(F.min(F.struct(F.col(time).alias("t")))["t"]).first()[0]
+            stored = run.read_batches(spark, f"{base}/records", batch.schema).where(F.col(run.BATCH_COL) < batch_id)
+            stored = stored if earliest is None else stored.where(F.col(time) >= earliest)
+            later = stored.join(numbers, key).where(F.struct(*places) > F.col("_first")).select(*batch.columns)
+            moved = batch.unionByName(later)
+            totals = totals.unionByName(before).groupBy(key).agg(F.sum("_total").alias("_total"))
+        totals = store(totals, "running_position")
+        totals.write.mode("overwrite").parquet(f"{base}/totals/{batch_id}")
+
+        minute = F.coalesce(F.floor(F.unix_micros(time) / 60_000_000), F.lit(-(1 << 60)))
+        placed = with_neighbours(moved, [key], places, minute, order)
+        # What is numbered here are the key's last records.
+        ahead = totals.join(moved.groupBy(key).agg(F.count(F.lit(1)).alias("_moved")), key) \
+            .select(key, (F.col("_total") - F.col("_moved")).alias("_ahead"))
+        placed.join(ahead, key).select(*batch.columns, (F.col("_ahead") + F.col("place")).alias(running_col)) \
+            .write.mode("overwrite").parquet(f"{base}/positions/{run.BATCH_COL}={batch_id}")
+    return write
+
+
 def running_position(records: DataFrame, key: str, time: str, order: Sequence[str], base: str,
                      running_col: str = "running") -> DataFrame:
     """For every record, its 1-based position in its key's order by ``time``, then ``order``.
 
-    One query keeps a running number of records per key and second as state,
-    another stores the records.  Once both have taken all input, a record's
-    position is the number of its key's records in earlier seconds plus its
-    place within its own second.  Positions are thus right for records that
-    arrive late too, and only one second of a key is ever sorted together.
-    Records with a null key are left out; a null time comes first.
+    ``order`` must tell all records apart.  A position holds for all records so
+    far and moves on when an earlier one arrives late.  Records with a null key
+    are left out; a null time comes first.
     """
-    second = F.date_trunc("second", time)
-    keyed = records.where(F.col(key).isNotNull()).withColumn("_second", second)
-    slots = [key, "_second"]
-    counts = run.run_to_result(keyed.groupBy(*slots).agg(F.count(F.lit(1)).alias("_n")), "running_numbers",
-                               f"{base}/numbers", output_mode="update", keys=slots)
-    stored = run.run_to_result(keyed, "numbered_records", f"{base}/records")
-
-    earlier = Window.partitionBy(key).orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select(F.col(key).alias("_key"), F.col("_second").alias("_slot"),
-                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    place = F.row_number().over(Window.partitionBy(*slots).orderBy(time, *order))
-    placed = stored.withColumn("_place", place)
-    same_slot = (placed[key] == before["_key"]) & placed["_second"].eqNullSafe(before["_slot"])
-    return placed.join(before, same_slot).withColumn(running_col, F.col("_before") + F.col("_place")) \
-        .select(*records.columns, running_col)
+    keyed = records.where(F.col(key).isNotNull())
+    run.drain(run.start(keyed, "running_position", f"{base}/checkpoint",
+                        foreach_batch=position_writer(base, key, time, order, running_col)))
+    schema = StructType.fromDDL(f"{running_col} bigint").fields
+    positions = run.read_batches(records.sparkSession, f"{base}/positions", StructType(keyed.schema.fields + schema))
+    return run.latest_per_key(positions, order).select(*records.columns, running_col)

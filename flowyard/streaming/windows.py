@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def windowed_counts(events: DataFrame, ts_col: str, key_col: str, size: str,
@@ -29,6 +29,29 @@ def windowed_counts(events: DataFrame, ts_col: str, key_col: str, size: str,
                           F.col("window.end").alias("window_end"), key_col, "count"))
 
 
+def slide_counts(slots: DataFrame, key_col: str, size: int, slide: int, start: int = 0) -> DataFrame:
+    """Rows per (window, key) from counts ``n`` per key and ``second`` (since the epoch).
+
+    Every count is added once, to the first window that holds its second, and
+    taken away once, from the first that no longer does.  A window's count is that
+    of the window before with both applied.  Times are in seconds; windows
+    without rows don't appear.
+    """
+    def on_grid(second: Column) -> Column:  # the last window start up to a second
+        return F.floor((second - start) / slide) * slide + start
+
+    enters, leaves = on_grid(F.col("second") - size) + slide, on_grid(F.col("second")) + slide
+    changes = slots.select(key_col, F.explode(F.array(
+        F.struct(enters.alias("at"), F.col("n").alias("by")), F.struct(leaves.alias("at"), (-F.col("n")).alias("by")))).alias("c"))
+    changes = changes.groupBy(key_col, F.col("c.at").alias("at")).agg(F.sum("c.by").alias("by"))
+    key = Window.partitionBy(key_col).orderBy("at")
+    counts = changes.select(key_col, "at", F.sum("by").over(key.rowsBetween(Window.unboundedPreceding, 0)).alias("count"),
+                            F.lead("at").over(key).alias("until")).where("count > 0")
+    windows = counts.select(key_col, "count", F.explode(F.sequence("at", F.col("until") - slide, F.lit(slide).cast("bigint"))).alias("at"))
+    return windows.select(F.timestamp_seconds("at").alias("window_start"), F.timestamp_seconds(F.col("at") + size).alias("window_end"),
+                          key_col, "count")
+
+
 def session_counts(events: DataFrame, ts_col: str, key_col: str, gap: str,
                    watermark: str | None = None) -> DataFrame:
     """Per-key sessions: a new session starts after more than ``gap`` idle.

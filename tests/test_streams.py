@@ -1,9 +1,11 @@
 """Multi-batch stream behaviour on small files written by the tests."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
+from flowyard.plans import enrolments
 from flowyard.plans.enrolments import first_arrival
 from flowyard.plans.score_events import dynamic_filter_writer, parse_score_events, stepped_allow_list
 from flowyard.functions.parse import parse_int
@@ -15,7 +17,7 @@ from flowyard.sources.tables import SCHEMAS
 from flowyard.streaming import run
 from flowyard.streaming.joins import interval_left_join
 from flowyard.streaming.state import running_position
-from flowyard.streaming.windows import session_counts, windowed_counts
+from flowyard.streaming.windows import session_counts, slide_counts, windowed_counts
 
 START = dt.datetime(2025, 3, 3, 9, 30)
 T0 = int(START.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
@@ -242,3 +244,48 @@ def test_odd_lines_stop_nothing(spark):
     assert [r.v for r in numbers.select(parse_int("s", trim=False).alias("v")).collect()] == [None, 85]
     scores = spark.createDataFrame([(1, "n", 3, 99_999_999)], "seq int, name string, subject_id int, score int")
     assert scale_scores(scores).first().score_x100 is None
+
+
+def test_positions_move_for_late_records(spark, scratch):
+    """Several batches, with late records, give every record's final position; only
+    records after a late one get a new position."""
+    rng = random.Random(8)
+    records = [(rng.choice(["a", "a", "b", None]), START + dt.timedelta(seconds=n + rng.choice([0, 0, 0, -40])), n) for n in range(120)]
+    feed = spark.createDataFrame(records, "key string, at timestamp, n bigint")
+    for _ in run.land_in_order(feed.coalesce(1), "n", f"{scratch}/in", 5):
+        got = running_position(spark.readStream.schema(feed.schema).parquet(f"{scratch}/in"), "key", "at", ["n"], f"{scratch}/job")
+    want = {}
+    for key in "ab":
+        want |= {r[2]: i + 1 for i, r in enumerate(sorted((r for r in records if r[0] == key), key=lambda r: r[1:]))}
+    assert {r.n: r.running for r in got.collect()} == want
+    written = spark.read.parquet(f"{scratch}/job/positions").count()
+    assert len(want) < written < 2.5 * len(want)
+
+
+def test_sliding_counts_add_and_remove(spark):
+    rng = random.Random(9)
+    seconds = [(rng.choice(["a", None]), 1000 + rng.choice([0, 1, 2, 3, 4, 9, 30, 31]), rng.randint(1, 3)) for _ in range(12)]
+    slots = {}
+    for key, second, n in seconds:
+        slots[key, second] = slots.get((key, second), 0) + n
+    for size, slide, start in ((5, 2, 1), (5, 1, 0), (4, 4, 0), (3, 2, 0)):
+        want = {}
+        for at in range(900, 1100):
+            for (key, second), n in slots.items():
+                if (at - start) % slide == 0 and at <= second < at + size:
+                    want[at, key] = want.get((at, key), 0) + n
+        df = spark.createDataFrame([(k, s, n) for (k, s), n in slots.items()], "key string, second bigint, n bigint")
+        got = slide_counts(df, "key", size, slide, start).select(F.unix_seconds("window_start").alias("at"), "key", "count").collect()
+        assert {(r["at"], r["key"]): r["count"] for r in got} == want
+
+
+def test_interval_join_reports_watermarks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(enrolments, "fresh_path", lambda spark, job: f"{scratch}/{job}")
+    at = START + dt.timedelta(seconds=7)
+    spark.createDataFrame([(1, START, 1, "a", 20), (2, at, 1, "a", 20)], SCHEMAS["enrol_feed"]).coalesce(1).write.parquet(f"{scratch}/enrol_feed.parquet")
+    spark.createDataFrame([(1, at, 1, "a", 5)], SCHEMAS["grade_feed"]).coalesce(1).write.parquet(f"{scratch}/grade_feed.parquet")
+    row, = enrolments.enrol_grade_interval_join(spark, scratch).collect()
+    assert (row.enrol_seq, row.grade_seq) == (1, 1)
+    reports = spark.read.parquet(f"{scratch}/enrol_grade_interval_join/watermarks").where("event = 'progress'").collect()
+    assert {r.query for r in reports} == {"enrol_first_arrivals", "grade_first_arrivals", "enrol_grade_join"}
+    assert all(r.watermark for r in reports)
