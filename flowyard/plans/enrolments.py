@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
-from flowyard.session import fresh_path, unique_name
+from flowyard.session import fresh_path, settings, unique_name
 from flowyard.sources.tables import SCHEMAS, store, stream_table
 from flowyard.streaming import run
 from flowyard.streaming.joins import interval_left_join
@@ -94,6 +94,13 @@ def interval_join_pipeline(spark: SparkSession, data_dir: str, base: str,
     watermark are then joined in a batch of their own, and enrolments without
     any match follow last, so every row counts however late it is.  Returns (result, the three queries by name).
     """
+    # No query here waits for a batch without rows: first arrivals come out at
+    # once, and enrolments without a match are added at the end.
+    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return _run_interval_join(spark, data_dir, base, within, enrol_watermark, grade_watermark)
+
+
+def _run_interval_join(spark: SparkSession, data_dir: str, base: str, within: str, enrol_watermark: str, grade_watermark: str):
     folders = {"enrol": f"{base}/enrol_first", "grade": f"{base}/grade_first"}
     queries = {}
     for side, watermark in (("enrol", enrol_watermark), ("grade", grade_watermark)):
