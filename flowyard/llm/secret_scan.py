@@ -18,7 +18,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
-from flowyard.llm.storage import bound_batches, materialise
+from flowyard.llm.storage import bound_batches, draw_rows, materialise
 
 MAX_FINDINGS = 20_000  # labelled findings that the forest learns from
 DICTIONARY_WORDS = 20_000
@@ -30,7 +30,11 @@ _CLASSES = bytes(1 if chr(b).islower() else 2 if chr(b).isupper() else 3 if chr(
 
 
 def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> set[str]:
-    """The ``size`` commonest lower-case words of 4 to 12 letters in all texts."""
+    """The commonest lower-case words of 4 to 12 letters in all texts, nearly ``size`` of them.
+
+    Words are grouped by the size of their count, in steps of a sixteenth of a
+    doubling.  The commonest groups that together fit are taken whole.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Counter()
@@ -40,7 +44,14 @@ def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> set[str]:
                                              names=["word", "n"])
 
     words = docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return {r.word for r in words.orderBy(F.desc("n"), "word").limit(size).collect()}
+    words = materialise(words.select("word", F.floor(16 * F.log2("n")).alias("group")), "secret_scan")
+    taken, least = 0, None
+    for group, count in sorted(words.groupBy("group").count().collect(), reverse=True):  # 1,024 groups at most
+        taken += count
+        if taken > size:
+            break
+        least = group
+    return {r.word for r in words.filter(F.col("group") >= least).select("word").collect()} if least is not None else set()
 
 
 def describe(text: str, start: int, end: int, words: set[str]) -> list[float]:
@@ -97,9 +108,8 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, *, max_findings: int = MA
     nothing is known to be false and every candidate scores 1.
     """
     found = materialise(candidates(docs), "secret_scan")
-    labelled = findings.dropna().groupBy("doc_id", "start").agg(F.max("secret").cast("double").alias("secret"))
-    secrets, others = (labelled.filter(F.col("secret") == sort).orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start")
-                       .limit(max_findings // 2) for sort in (1, 0))
+    labelled = materialise(findings.dropna().groupBy("doc_id", "start").agg(F.max("secret").cast("double").alias("secret")), "secret_scan")
+    secrets, others = (draw_rows(labelled.filter(F.col("secret") == sort), ["doc_id", "start"], max_findings // 2) for sort in (1, 0))
     drawn = secrets.union(others)
     # At most max_findings triples of numbers, so every executor can hold them.
     known = materialise(found.join(F.broadcast(drawn), ["doc_id", "start"]).select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -65,6 +65,20 @@ def located(docs: DataFrame, job: str, stored: bool) -> tuple[DataFrame, list[st
     return placed(materialise(docs, job)), places
 
 
+def draw_rows(rows: DataFrame, keys: Sequence[str], at_most: int) -> DataFrame:
+    """All rows, or a sample of nearly ``at_most`` if there are more.
+
+    A row is drawn by a hash of its ``keys``, which must tell rows apart, so every
+    task decides for itself.  The sample is five standard deviations smaller
+    than allowed, so that it doesn't exceed ``at_most``.
+    """
+    count = rows.count()
+    if count <= at_most:
+        return rows
+    share = max(0.0, at_most - 5 * at_most ** 0.5) / count
+    return rows.filter(F.shiftrightunsigned(F.xxhash64(*keys), 11) < int(share * 2 ** 53))
+
+
 def first_id(doc_id: Column, row: Column) -> Column:
     """Sort key that puts the smallest id first, null ids last, then stored order."""
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), row.alias("row"))

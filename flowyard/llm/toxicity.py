@@ -6,6 +6,10 @@ blocks of 64.  Every block holds the largest weight of each term, which bounds t
 cosine any of its examples can reach; blocks that can't reach the best
 matches so far are skipped, and the result stays exact.  The nearest examples vote
 with their similarity.
+
+The index holds telling terms only.  Examples with the same words as a text
+are found by a digest, so a copy of a labelled text counts even if none of its
+words tell anything.
 """
 
 from __future__ import annotations
@@ -16,10 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from flowyard.llm.byte_grams import GramTable, grams
-from flowyard.llm.storage import bound_batches, byte_slices, materialise
+from flowyard.llm.storage import bound_batches, byte_slices, draw_rows, materialise
 from flowyard.session import unique_name
 from flowyard.sources.tables import read_table
 
@@ -39,6 +44,11 @@ def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
         yield b" " + bytes(data[a:b]).translate(_LETTERS) + b" "
 
 
+def _words_digest(text: bytes) -> bytes | None:
+    words = text.split()
+    return xxhash.xxh3_128_digest(b" ".join(words)) if words else None
+
+
 def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         per_label = []
@@ -152,14 +162,15 @@ def score_texts(docs: DataFrame, labels: DataFrame, found: str, *, id_col: str =
     documents, drawn by a hash of the id, become examples; a document labelled
     both ways counts as toxic, and null ids or labels are left out.  Terms are
     weighted by their frequency in all documents.  A text without any telling
-    term, such as an empty or null one, scores as examples without one do.
+    term, such as an empty or null one, scores as examples without one do, unless
+    examples have the same words.
     Without labels every score is 0.
     """
     spark = docs.sparkSession
     bound_batches(spark)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    drawn = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")) \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    labelled = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    drawn = draw_rows(labelled, ["doc_id"], max_examples)
     # At most max_examples pairs of numbers, so every executor can hold them.
     examples = materialise(texts.join(F.broadcast(drawn), "doc_id"), "toxicity")
     n, n_toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -169,13 +180,14 @@ def score_texts(docs: DataFrame, labels: DataFrame, found: str, *, id_col: str =
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [_vector(text, terms, idf) for text in _texts(batch)]
+            texts = list(_texts(batch))
+            rows = [_vector(text, terms, idf) for text in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.string()), batch["toxic"], pa.array([t for t, _ in rows], pa.list_(pa.int64())),
-                 pa.array([w for _, w in rows], pa.list_(pa.float64()))], names=["doc_id", "toxic", "terms", "weights"])
+                [batch["doc_id"].cast(pa.string()), batch["toxic"], pa.array(map(_words_digest, texts), pa.binary()), pa.array([t for t, _ in rows], pa.list_(pa.int64())),
+                 pa.array([w for _, w in rows], pa.list_(pa.float64()))], names=["doc_id", "toxic", "digest", "terms", "weights"])
 
     rows = examples.select("doc_id", "text", "toxic").mapInArrow(
-        vectors, "doc_id string, toxic int, terms array<bigint>, weights array<double>").collect()
+        vectors, "doc_id string, toxic int, digest binary, terms array<bigint>, weights array<double>").collect()
     rows.sort(key=lambda r: (r.doc_id, len(r.terms)))
     known = [r for r in rows if r.terms]
     plain = [r.toxic for r in rows if not r.terms]
@@ -183,6 +195,11 @@ def score_texts(docs: DataFrame, labels: DataFrame, found: str, *, id_col: str =
     index = spark.sparkContext.broadcast(ExampleIndex(
         len(terms.values), [(np.array(r.terms), np.array(r.weights)) for r in known], [r.toxic for r in known],
         [r.doc_id for r in known]))
+    same_words: dict[bytes, list[tuple[str, int]]] = {}
+    for r in rows:
+        if r.digest:
+            same_words.setdefault(bytes(r.digest), []).append((r.doc_id, r.toxic))
+    copies = spark.sparkContext.broadcast(same_words)
     prior = n_toxic / n if n else 0.0
 
     @F.pandas_udf("score double, evidence array<string>")
@@ -192,13 +209,16 @@ def score_texts(docs: DataFrame, labels: DataFrame, found: str, *, id_col: str =
             text = b" " + (value or "").encode().translate(_LETTERS) + b" "
             which, weights = _vector(text, terms, idf)
             near, similar = index.value.nearest(which, weights, neighbours) if len(which) else ((), ())
-            if len(near):
-                votes = similar ** 2
-                scores.append(float((votes @ index.value.labels[near] + _PRIOR_WEIGHT * prior)
-                                    / (votes.sum() + _PRIOR_WEIGHT)))
+            found = {index.value.ids[i]: (index.value.labels[i], s) for i, s in zip(near, similar)}
+            equal = {doc_id: (toxic, 1.0) for doc_id, toxic in copies.value.get(_words_digest(text), ())[:neighbours]}
+            found = dict(list((equal | {i: v for i, v in found.items() if i not in equal}).items())[:neighbours])
+            if found:
+                toxic, votes = np.array(list(found.values())).T
+                votes = votes ** 2
+                scores.append(float((votes @ toxic + _PRIOR_WEIGHT * prior) / (votes.sum() + _PRIOR_WEIGHT)))
             else:
                 scores.append(without_terms)
-            evidence.append([index.value.ids[i] for i in near])
+            evidence.append(list(found))
         return pd.DataFrame({"score": scores, "evidence": evidence})
 
     return docs.withColumn(found, score(text_col))
