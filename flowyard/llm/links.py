@@ -1,5 +1,5 @@
-"""Links between similar items: trees within a group, large groups dealt out to
-several tasks, and connected components over all links."""
+"""Links between similar items: trees within a group, and large groups dealt out
+to several tasks."""
 
 from __future__ import annotations
 
@@ -8,10 +8,6 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
-from flowyard.llm.storage import materialise
-
-HUBS = 5000  # a node with more than this share of all links is a hub
-
 
 def trees(n: int, near: Callable[[int], np.ndarray]) -> np.ndarray:
     """For each of n items, the first item of its tree; ``near(i)`` flags the items linked to i."""
@@ -40,41 +36,3 @@ def meeting(members: DataFrame, group: str, blocks: Column) -> DataFrame:
         .filter((F.col("other") != F.col("own")) | (F.col("blocks") == 1))
     return dealt.withColumn("task", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))) \
         .drop("blocks", "own", "other", group)
-
-
-def _with_lowest(edges: DataFrame, total: int) -> DataFrame:
-    """``edges`` with ``low``, the smallest ``b`` of each ``a``.
-
-    A hub's edges stay where they are and its smallest neighbour comes to them.
-    With more than ``total / HUBS`` edges each, there are at most 2 * HUBS hubs
-    to broadcast.
-    """
-    low = edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
-    is_hub = F.col("n") > max(50, total // HUBS)
-    hubs = F.broadcast(low.filter(is_hub).select("a", "low"))
-    others = edges.join(hubs.select("a"), "a", "left_anti").join(low.filter(~is_hub).select("a", "low"), "a")
-    return edges.join(hubs, "a").unionByName(others)
-
-
-def connected_components(links: DataFrame, folder: str | None = None) -> DataFrame:
-    """node, component: the smallest node that links (a, b) lead to.
-
-    Every turn hands each node's larger neighbours, then its smaller ones, to
-    the smallest neighbour.  The links end up as stars around the components'
-    smallest nodes.  Nodes without a link don't appear.  ``folder`` takes the
-    tables between turns.
-    """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
-    edges, before = materialise(edges, "components", folder), None
-    while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
-        both = _with_lowest(edges.union(edges.select("b", "a")), state[0])
-        edges = both.filter("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
-        edges = _with_lowest(edges, state[0]).select(
-            F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
-        edges = materialise(edges.distinct(), "components", folder)
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")) \
-        .union(edges.select("b", "b").distinct())

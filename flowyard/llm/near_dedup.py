@@ -19,13 +19,15 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from flowyard.llm.links import connected_components, meeting, tree_links, trees
+from flowyard.llm.links import meeting, tree_links, trees
 from flowyard.llm.storage import bound_batches, byte_slices, first_id, groups_of, located, materialise, passing_folder
+from flowyard.operators.graph import connected_components
 from flowyard.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -201,14 +203,14 @@ def near_duplicate_groups(docs: DataFrame, *, percent: int = 85, id_col: str = "
     members = meeting(keyed.join(shared, "key"), "key", F.ceil(F.col("n") / _KEY_BLOCK)).drop("n")
     signed = members.join(nodes.select("node", "signature"), "node")
     candidates = signed.repartition("task").sortWithinPartitions("task").mapInArrow(_link_signatures, "a bigint, b bigint")
-    groups = connected_components(candidates, folder)
+    groups = connected_components(candidates, partial(materialise, folder=folder))
 
     sized = groups.join(nodes.select("node", "n_shingles"), "node")
     totals = sized.groupBy("component").agg(F.sum("n_shingles").alias("n"))
     members = meeting(groups.join(totals, "component"), "component", F.ceil(F.col("n") / _SET_BLOCK)).drop("n")
     full = members.join(features.select(F.col("row").alias("node"), "shingles"), "node")
     confirmed = full.repartition("task").sortWithinPartitions("task").mapInArrow(_link_sets(percent), "a bigint, b bigint")
-    components = connected_components(confirmed, folder)
+    components = connected_components(confirmed, partial(materialise, folder=folder))
 
     placed = nodes.select("set_id", "node", "best").join(components, "node", "left") \
         .withColumn("component", F.coalesce("component", "node"))

@@ -19,8 +19,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowyard.llm.links import connected_components, meeting, tree_links, trees
+from flowyard.llm.links import meeting, tree_links, trees
 from flowyard.llm.storage import groups_of, materialise, small_batches
+from flowyard.operators.graph import connected_components
 from flowyard.sources.tables import read_table
 
 SHINGLE_WORDS, SEED = 4, 42
