@@ -31,3 +31,24 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     joined = placed.join(ends, [*keys, "_part"])
     return joined.select(*[c for c in rows.columns if c != "_part"], F.coalesce("before", "_before").alias("before"),
                          F.coalesce("after", "_after").alias("after"), (F.col("place") + F.col("_earlier")).alias("place"))
+
+
+def with_next_known(rows: DataFrame, keys: Sequence[str], order: Sequence[str], part: Column,
+                    values: Sequence[str]) -> DataFrame:
+    """``rows`` with ``next_<value>`` for each of ``values``: the first one after the
+    row, in its key's order, that isn't null.
+
+    ``part``, ``keys`` and ``order`` are as in ``with_neighbours``; here too only the
+    ends of ranges are sorted across a whole key.
+    """
+    rows = rows.withColumn("_part", part)
+    # Sorted backwards, what follows a row has been read already when its turn comes.
+    inside = Window.partitionBy(*keys, "_part").orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+    near = rows.withColumns({f"next_{v}": F.last(v, ignorenulls=True).over(inside) for v in values})
+
+    place = F.struct(*order)
+    firsts = rows.groupBy(*keys, "_part").agg(*[F.min_by(v, F.when(F.col(v).isNotNull(), place)).alias(v) for v in values])
+    parts = Window.partitionBy(*keys).orderBy(F.desc("_part")).rowsBetween(Window.unboundedPreceding, -1)
+    later = firsts.select(*keys, "_part", *[F.last(v, ignorenulls=True).over(parts).alias(f"_{v}") for v in values])
+    return near.join(later, [*keys, "_part"]).select(
+        *[c for c in rows.columns if c != "_part"], *[F.coalesce(f"next_{v}", f"_{v}").alias(f"next_{v}") for v in values])
