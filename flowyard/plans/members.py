@@ -386,44 +386,60 @@ def parse_member_records(lines: DataFrame) -> DataFrame:
                       & F.col("name").isNotNull() & (F.col("name") != ""))
 
 
+MEMBER_RUN_SCHEMA = "id bigint, name string, age int, file_name string, line_no int"
+
+
 def newest_per_member(records: DataFrame) -> DataFrame:
     """Per id, the record with the greatest (file_name, line_no)."""
-    newest = F.max_by(F.struct("name", "age", F.col("file_name").alias("source_file"), "line_no"),
-                      F.struct("file_name", "line_no")).alias("_r")
-    return records.groupBy("id").agg(newest).select(
-        "id", "_r.name", "_r.age", "_r.source_file", F.col("_r.line_no").alias("source_line"))
+    newest = F.max_by(F.struct("name", "age", "file_name", "line_no"), F.struct("file_name", "line_no")).alias("_r")
+    return records.groupBy("id").agg(newest).select("id", "_r.*")
+
+
+def _runs(batches: int, since: int = 0) -> list[int]:
+    """The stored runs that cover the batches after the first ``since`` of ``batches``.
+
+    Run n ends with the n-th batch and covers as many as the lowest set bit of n says.
+    """
+    runs = []
+    while batches > since:
+        runs.append(batches)
+        batches &= batches - 1
+    return runs
 
 
 def upsert_writer(table: str):
-    """``foreachBatch`` merge of a batch's newest records into the members
-    table.  Version N is written from version N-1 plus batch N, so a batch
-    that runs again rewrites the same version and changes nothing."""
+    """``foreachBatch`` merge of a batch's newest records into the members table.
+
+    The table is kept as a few runs of doubling length.  A batch is merged with the
+    short runs right before it, so after n batches a record has been written about
+    log n times, and at most log n runs are read.  A batch that runs again
+    writes the same run and changes nothing.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        incoming = newest_per_member(parse_member_records(batch))
-        if batch_id > 0:
-            current = spark.read.parquet(f"{table}/v={batch_id - 1}")
-            incoming = newest_per_member(
-                current.select("id", "name", "age", F.col("source_file").alias("file_name"),
-                               F.col("source_line").alias("line_no"))
-                       .unionByName(incoming.select("id", "name", "age",
-                                                    F.col("source_file").alias("file_name"),
-                                                    F.col("source_line").alias("line_no"))))
-        incoming.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+        n = batch_id + 1
+        records = parse_member_records(batch)
+        for run_ in _runs(n - 1, since=n & (n - 1)):
+            records = records.unionByName(batch.sparkSession.read.schema(MEMBER_RUN_SCHEMA).parquet(f"{table}/run={run_}"))
+        newest_per_member(records).write.mode("overwrite").parquet(f"{table}/run={n}")
     return merge
 
 
+def read_members(spark: SparkSession, table: str, batches: int) -> DataFrame:
+    """One current row per member id after the first ``batches`` batches of ``upsert_writer``."""
+    if not batches:
+        records = spark.createDataFrame([], MEMBER_RUN_SCHEMA)
+    else:
+        records = spark.read.schema(MEMBER_RUN_SCHEMA).parquet(*[f"{table}/run={n}" for n in _runs(batches)])
+    return newest_per_member(records).select("id", "name", "age", F.col("file_name").alias("source_file"))
+
+
 def member_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per member id, merged from landing files as they arrive."""
     base = fresh_path(spark, "member_upsert")
     q = run.start(stream_table(spark, data_dir, "member_files"), "member_upsert", f"{base}/checkpoint",
                   foreach_batch=upsert_writer(f"{base}/members"))
     run.drain(q)
-    last = q.lastProgress["batchId"] if q.lastProgress else None
-    schema = "id bigint, name string, age int, source_file string, source_line int"
-    if last is None:
-        return spark.createDataFrame([], schema).drop("source_line")
-    return spark.read.schema(schema).parquet(f"{base}/members/v={last}").drop("source_line")
+    return read_members(spark, f"{base}/members", q.lastProgress["batchId"] + 1 if q.lastProgress else 0)
 
 
 # -- history -------------------------------------------------------------------

@@ -3,9 +3,10 @@ order, read in parallel partitions on the executors.
 
 The table must carry a unique, increasing 64-bit arrival number (``order``
 option).  An offset is the next arrival number to serve; a micro-batch
-covers ``[start, end)`` and is split into ``numPartitions`` contiguous
-ranges, each read by one task with a pushed-down range filter on the
-Parquet row groups.  Offsets live in the query checkpoint, so a restart
+covers ``[start, end)`` and is split into contiguous ranges, each read by one
+task with a pushed-down range filter on the Parquet row groups.  There are at
+least ``numPartitions`` ranges, and more once they would span over
+``maxPartitionRows`` arrival numbers.  Offsets live in the query checkpoint, so a restart
 resumes exactly where the last committed batch ended.
 
 Register once per session with ``register(spark)``; then
@@ -15,10 +16,14 @@ Register once per session with ``register(spark)``; then
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
+_FOOTERS_AT_ONCE = 32
+
 
 class _Range(InputPartition):
     def __init__(self, lo: int, hi: int):
@@ -49,20 +54,16 @@ def _bounds(path: str, order: str, cache: dict) -> tuple[int | None, int | None]
     """Arrival-number range over all files under ``path``.
 
     Files are immutable once landed, so each file's footer is read once and
-    cached; a trigger only reads the footers of new files.
+    cached; a trigger only reads the footers of new files, many at a time.
     """
     import pyarrow.dataset as ds
 
-    lo = hi = None
-    for file in ds.dataset(path, format="parquet").files:
-        if file not in cache:
-            cache[file] = _file_bounds(file, order)
-        flo, fhi = cache[file]
-        if flo is None:
-            continue
-        lo = flo if lo is None else min(lo, flo)
-        hi = fhi if hi is None else max(hi, fhi)
-    return lo, hi
+    files = ds.dataset(path, format="parquet").files
+    new = [file for file in files if file not in cache]
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        cache.update(zip(new, pool.map(lambda file: _file_bounds(file, order), new)))
+    filled = [cache[file] for file in files if cache[file][0] is not None]
+    return min((lo for lo, _ in filled), default=None), max((hi for _, hi in filled), default=None)
 
 
 class _FeedReader(DataSourceStreamReader):
@@ -71,6 +72,7 @@ class _FeedReader(DataSourceStreamReader):
         self.path = options["path"]
         self.order = options.get("order", "seq")
         self.parts = int(options.get("numPartitions", "4"))
+        self.most = int(options.get("maxPartitionRows", "1000000"))
         self._footers: dict = {}
 
     def initialOffset(self) -> dict:
@@ -85,8 +87,7 @@ class _FeedReader(DataSourceStreamReader):
         lo, hi = int(start["next"]), int(end["next"])
         if hi <= lo:
             return []
-        n = max(1, min(self.parts, hi - lo))
-        step = -(-(hi - lo) // n)
+        step = min(-(-(hi - lo) // self.parts), self.most)
         return [_Range(a, min(a + step, hi)) for a in range(lo, hi, step)]
 
     def read(self, partition: _Range):
@@ -121,9 +122,10 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(TableFeedSource)
 
 
-def read_feed(spark: SparkSession, path: str, schema: str, order: str, partitions: int = 4):
+def read_feed(spark: SparkSession, path: str, schema: str, order: str, partitions: int = 4,
+              max_partition_rows: int = 1_000_000):
     """A stream of the rows of the Parquet table at ``path`` in ``order``."""
     register(spark)
     return (spark.readStream.format("table_feed").schema(schema)
                  .option("path", path).option("order", order)
-                 .option("numPartitions", str(partitions)).load())
+                 .option("numPartitions", str(partitions)).option("maxPartitionRows", str(max_partition_rows)).load())

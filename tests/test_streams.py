@@ -195,7 +195,7 @@ def test_reuse_cuts_lineage(spark):
 
 
 def test_member_upsert_incremental_and_rerun(spark, scratch):
-    from flowyard.plans.members import upsert_writer
+    from flowyard.plans.members import read_members, upsert_writer
     schema = "file_name string, line_no int, line string"
     # Member lines made up for the test, one landing file per write.
     files = [
@@ -214,12 +214,37 @@ def test_member_upsert_incremental_and_rerun(spark, scratch):
 
     q = run_once()
     last = q.lastProgress["batchId"]
-    got = {r.id: (r.name, r.age, r.source_file) for r in spark.read.parquet(f"{scratch}/members/v={last}").collect()}
+    got = {r.id: (r.name, r.age, r.source_file) for r in read_members(spark, f"{scratch}/members", last + 1).collect()}
     assert got == {1: ("ann", 21, "m/b-2.csv"), 2: ("bo", 31, "m/b-3.json"), 3: ("cy", 40, "m/b-2.csv")}
     again = run_once()
     assert again.lastProgress is None or again.lastProgress["numInputRows"] == 0
 
 
+def test_member_table_after_every_batch(spark, scratch):
+    """Eleven batches, some of them written twice, give what one pass over their records gives."""
+    from flowyard.plans.members import read_members, upsert_writer
+    rng, merge, want = random.Random(9), upsert_writer(f"{scratch}/members"), {}
+    assert read_members(spark, f"{scratch}/members", 0).collect() == []
+    for k in range(11):
+        lines = [(f"m/b-{k:02}.txt", i, f"{rng.randrange(12)} n{k} {rng.randrange(90)}") for i in range(0 if k == 4 else 5)]
+        for _ in range(1 + k % 2):
+            merge(spark.createDataFrame(lines, "file_name string, line_no int, line string"), k)
+        want.update({int(line.split()[0]): (line.split()[1], int(line.split()[2]), file) for file, _, line in lines})
+        if k in (0, 4, 6, 7, 10):
+            assert {r.id: tuple(r)[1:] for r in read_members(spark, f"{scratch}/members", k + 1).collect()} == want
+    written = spark.read.parquet(f"{scratch}/members").groupBy("file_name", "line_no").count()
+    assert written.agg(F.max("count")).first()[0] <= 4
+
+
+def test_feed_ranges_follow_the_rows(spark, scratch):
+    from flowyard.streaming import feed_source
+    for first in (0, 40):
+        spark.range(first, first + 40, 1, 3).select(F.col("id").alias("seq")).write.mode("append").parquet(f"{scratch}/feed")
+    feed = feed_source.read_feed(spark, f"{scratch}/feed", "seq bigint", "seq", partitions=2, max_partition_rows=10)
+    got = run.run_to_result(feed.withColumn("task", F.spark_partition_id()), "ranges", f"{scratch}/q").collect()
+    assert sorted(r.seq for r in got) == list(range(80)) and len({r.task for r in got}) == 8
+
+
 def test_interval_join_keeps_late_matches(spark, scratch):
     """Four arrivals, a late grade and a late enrolment among them, give what one arrival gives."""
     at = lambda s: START + dt.timedelta(seconds=s)

@@ -51,3 +51,22 @@ def test_date_parts(spark):
     got = [tuple(r) for r in df.select(y, m, d).collect()]
     assert got[:3] == [(2003, 7, 4), (2011, 2, 30), (2011, 2, 3)]
     assert all(g == (None, None, None) for g in got[3:])
+
+
+def test_text_files_as_lines(spark, tmp_path):
+    from flowyard.plans.text import read_text_lines, word_counts
+    (tmp_path / "a.txt").write_text("to be  or\n\nnot to be", encoding="utf-8")
+    (tmp_path / "b.txt").write_text("é to\r\n", encoding="utf-8")
+    lines = read_text_lines(spark, str(tmp_path))
+    assert sorted(r.line for r in lines.collect()) == ["", "not to be", "to be  or", "é to"]
+    assert {r.word: r["count"] for r in word_counts(lines).collect()} == {"to": 3, "be": 2, "or": 1, "not": 1, "é": 1, "": 2}
+
+
+def test_topic_options():
+    from flowyard.sources.kafka import source_options
+    transport = {"bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}  # made up for the test
+    assert source_options(transport, topic="actions", starting={"actions": {0: 23, 1: -2}}, max_offsets_per_trigger=500) == {
+        "kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL", "subscribe": "actions",
+        "startingOffsets": '{"actions": {"0": 23, "1": -2}}', "maxOffsetsPerTrigger": "500"}
+    assert source_options({}, pattern="a.*", starting="latest") == {"subscribePattern": "a.*", "startingOffsets": "latest"}
+    assert source_options({}, topic="a", starting=None) == {"subscribe": "a"}
