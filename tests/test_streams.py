@@ -314,3 +314,16 @@ def test_interval_join_reports_watermarks(spark, scratch, monkeypatch):
     reports = spark.read.parquet(f"{scratch}/enrol_grade_interval_join/watermarks").where("event = 'progress'").collect()
     assert {r.query for r in reports} == {"enrol_first_arrivals", "grade_first_arrivals", "enrol_grade_join"}
     assert all(r.watermark for r in reports)
+
+
+def test_feed_ranges_skip_gaps(spark, scratch):
+    """Arrival numbers far apart need no more tasks than their rows do."""
+    from flowyard.streaming import feed_source
+    wanted = [k * 10 ** 12 + i for k in range(4) for i in range(10)]
+    for k in range(4):
+        spark.range(k * 10 ** 12, k * 10 ** 12 + 10, 1, 1).select(F.col("id").alias("seq")).write.mode("append").parquet(f"{scratch}/feed")
+    reader = feed_source._FeedReader(None, {"path": f"{scratch}/feed", "numPartitions": "2", "maxPartitionRows": "10"})
+    tasks = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert len(tasks) == 4 and all(len(task.files) == 1 for task in tasks)
+    feed = feed_source.read_feed(spark, f"{scratch}/feed", "seq bigint", "seq", partitions=2, max_partition_rows=10)
+    assert sorted(r.seq for r in run.run_to_result(feed, "gaps", f"{scratch}/q").collect()) == wanted
