@@ -12,7 +12,7 @@ from flowyard.functions.parse import parse_int
 from flowyard.plans.enrolments import interval_join_pipeline
 from flowyard.plans.score_events import scale_scores
 from flowyard.plans.traffic_stream import hourly_traffic
-from flowyard.plans.words import closed_window_counts, parse_timed_words
+from flowyard.plans.words import closed_window_counts, parse_timed_words, replay_landing
 from flowyard.sources.tables import SCHEMAS
 from flowyard.streaming import run
 from flowyard.streaming.joins import interval_left_join
@@ -327,3 +327,14 @@ def test_feed_ranges_skip_gaps(spark, scratch):
     assert len(tasks) == 4 and all(len(task.files) == 1 for task in tasks)
     feed = feed_source.read_feed(spark, f"{scratch}/feed", "seq bigint", "seq", partitions=2, max_partition_rows=10)
     assert sorted(r.seq for r in run.run_to_result(feed, "gaps", f"{scratch}/q").collect()) == wanted
+
+
+def test_replay_keeps_cap_in_every_lane(spark, scratch):
+    lanes = [f"{scratch}/landing/{lane}" for lane in range(3)]
+    for lane, folder in enumerate(lanes):
+        spark.range(lane * 100, lane * 100 + 25 * (lane + 1), 1, 1).select(F.col("id").alias("seq")) \
+            .write.option("maxRecordsPerFile", 10).parquet(folder)
+    rows, sizes = replay_landing(spark, lanes, "seq bigint", f"{scratch}/replay")
+    assert sorted(r.seq for r in rows.collect()) == [*range(25), *range(100, 150), *range(200, 275)]
+    found = [(r.lane, r.rows) for r in sizes.collect()]
+    assert max(n for _, n in found) == 10 and sorted(lane for lane, _ in found) == [0] * 3 + [1] * 5 + [2] * 8
