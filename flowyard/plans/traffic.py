@@ -8,8 +8,9 @@ before the shuffle, so a hot key costs one partial row per task.
 
 from __future__ import annotations
 
+import math
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from flowyard.operators.partitions import (
     cluster_and_sort, coalesce_partitions, observe_counters, partition_profile as profile,
@@ -19,7 +20,7 @@ from flowyard.operators.ranking import top_k, top_n_per_group
 from flowyard.operators.relational import bag_subtract
 from flowyard.operators.sessions import gap_sessions
 from flowyard.session import fresh_path
-from flowyard.sources.tables import ACCESS_LOG_COLUMNS, SCHEMAS, read_table
+from flowyard.sources.tables import ACCESS_LOG_COLUMNS, SCHEMAS, read_table, store
 
 SAMPLE_SEED = 42
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -363,11 +364,11 @@ INGEST_SCHEMA = SCHEMAS["access_log"] + ", event_ts timestamp"
 INGEST_COLUMNS = ACCESS_LOG_COLUMNS + ["event_ts"]
 
 
-# Rows of one day that go to one file of the log table.
-ROWS_PER_FILE = 5_000_000
+# Rows that one task checks for repeats and writes.
+ROWS_PER_TASK = 1_000_000
 
 
-def ingest_access_log(log: DataFrame, target: str, rows_per_file: int = ROWS_PER_FILE) -> tuple[DataFrame, int]:
+def ingest_access_log(log: DataFrame, target: str, rows_per_task: int = ROWS_PER_TASK) -> tuple[DataFrame, int]:
     """Deduplicates and types the raw log into a table partitioned by day.
 
     Rows equal in all seven columns (nulls equal) are kept once; each kept
@@ -376,18 +377,20 @@ def ingest_access_log(log: DataFrame, target: str, rows_per_file: int = ROWS_PER
     leaves it unchanged.  Returns the table and the number of repeated rows
     removed, both counted during the single write pass.
 
-    A day's rows are spread by hash over as many shares as ``rows_per_file``
-    asks for.  Repeated rows share a hash, so the shuffle that finds them also
-    lays out the files, one per day and share.
+    Days are lined up by their number of rows and cut into tasks of
+    ``rows_per_task``.  A row's hash is its place within its day, so repeated rows
+    share a task, and the shuffle that finds them also lays out the files.
     """
     spark = log.sparkSession
     seen, obs_in = observe_counters(log, "ingest_in", rows=F.count(F.lit(1)))
-    days = log.groupBy(F.col("visit_date").alias("_day")) \
-        .agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("_shares"))
-    spread = seen.join(days, seen["visit_date"].eqNullSafe(days["_day"])) \
-        .withColumn("_share", F.pmod(F.xxhash64(*ACCESS_LOG_COLUMNS), F.col("_shares"))) \
-        .repartition("visit_date", "_share")
-    kept = spread.dropDuplicates([*ACCESS_LOG_COLUMNS, "_share"])
+    days = store(log.groupBy(F.col("visit_date").alias("_day")).agg(F.count(F.lit(1)).alias("_rows")), "access_log_days")
+    before = F.sum("_rows").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_rows")
+    tasks = max(1, math.ceil((days.agg(F.sum("_rows")).first()[0] or 0) / rows_per_task))
+    place = F.col("_before") + F.pmod(F.xxhash64(*ACCESS_LOG_COLUMNS), F.col("_rows"))
+    spread = seen.join(F.broadcast(days.withColumn("_before", before)), seen["visit_date"].eqNullSafe(F.col("_day"))) \
+        .withColumn("_task", F.floor(place / rows_per_task).cast("int")) \
+        .repartitionById(tasks, "_task")
+    kept = spread.dropDuplicates([*ACCESS_LOG_COLUMNS, "_task"])
     typed = kept.select(
         *[F.when(F.col(c) != "", F.col(c)).alias(c) if c == "user_id" else F.col(c)
           for c in ACCESS_LOG_COLUMNS],

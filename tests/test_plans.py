@@ -4,6 +4,7 @@ Python evaluation in jobs built from Spark expressions."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowyard.plans import people, readings, scores, text, traffic
 
@@ -59,3 +60,14 @@ def test_no_python_evaluation(spark, d, job):
     p = plan(job(spark, d))
     assert "EvalPython" not in p and "PythonUDF" not in p and "MapInPandas" not in p
     assert "WholeStageCodegen" in p or "*(" in p
+
+
+def test_ingest_tasks_stay_small(spark, tmp_path):
+    """A long day between short ones is written by tasks of about the wanted number of rows."""
+    log = spark.range(2300).select(
+        F.lit("10.0.0.1").alias("ip"), F.lit(None).cast("string").alias("region"),
+        F.when(F.col("id") < 2000, "2025-06-15").otherwise(F.concat(F.lit("2025-06-"), F.lpad((F.col("id") % 30 + 1).cast("string"), 2, "0"))).alias("visit_date"),
+        F.col("id").alias("epoch_ms"), F.lit("").alias("user_id"), F.lit("a").alias("site"), F.lit("View").alias("action"))
+    table, removed = traffic.ingest_access_log(log.unionAll(log), str(tmp_path / "t"), 200)
+    files = table.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert removed == 2300 and table.count() == 2300 and files <= 150
