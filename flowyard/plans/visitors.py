@@ -6,6 +6,8 @@ A visitor is an address; a user is a user id that is neither null nor empty.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from flowyard.operators.graph import connected_components
@@ -75,16 +77,21 @@ def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows are first counted per group and address.  Each level then has one row per
     address and group, which are counted where they lie, so that the grand
-    total doesn't gather all addresses in one task.
+    total doesn't gather all addresses in one task.  Levels are added up one by
+    one, so that a task holds the groups of one level at a time.
     """
     parts = ["day", "region", "site"]
     log = read_table(spark, data_dir, "access_log").select(utc_day("epoch_ms").alias("day"), "region", "site", "ip")
-    counts = log.groupBy(*parts, "ip").agg(F.count(F.lit(1)).alias("n"))
-    levels = [["ip", *[p for i, p in enumerate(parts) if level >> i & 1]] for level in range(8)]
-    whole = [F.grouping(p).cast("boolean").alias(f"all_{p}s") for p in parts]
-    by_ip = counts.groupingSets(levels, *parts, "ip").agg(F.sum("n").alias("n"), *whole)
-    keys = [c for p in parts for c in (f"all_{p}s", p)]
-    return by_ip.groupBy(*keys).agg(F.sum("n").alias("pv"), F.count(F.lit(1)).alias("visitors"))
+    counts = store(log.groupBy(*parts, "ip").agg(F.count(F.lit(1)).alias("n")), "traffic_cube")
+
+    def level(split: list[str]) -> DataFrame:
+        by_ip = counts.groupBy(*split, "ip").agg(F.sum("n").alias("n"))
+        groups = by_ip.groupBy(*split).agg(F.sum("n").alias("pv"), F.count(F.lit(1)).alias("visitors")).where("pv > 0")
+        return groups.select(*[c for p in parts for c in (
+            F.lit(p not in split).alias(f"all_{p}s"),
+            (F.col(p) if p in split else F.lit(None).cast(counts.schema[p].dataType)).alias(p))], "pv", "visitors")
+
+    return reduce(DataFrame.unionByName, [level([p for i, p in enumerate(parts) if k >> i & 1]) for k in range(8)])
 
 
 TRAFFIC_CUBE_SQL = """

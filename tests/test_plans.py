@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from flowyard.plans import people, readings, scores, text, traffic
+from flowyard.plans import people, readings, scores, text, traffic, visitors
 
 
 def plan(df):
@@ -71,3 +71,7 @@ def test_ingest_tasks_stay_small(spark, tmp_path):
     table, removed = traffic.ingest_access_log(log.unionAll(log), str(tmp_path / "t"), 200)
     files = table.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
     assert removed == 2300 and table.count() == 2300 and files <= 150
+
+
+def test_cube_adds_up_one_level_at_a_time(spark, d):
+    assert "Expand" not in visitors.traffic_cube(spark, d)._jdf.queryExecution().executedPlan().toString()
