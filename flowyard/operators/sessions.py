@@ -11,26 +11,34 @@ is bounded by the time span divided by the gap, not by the data volume.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window, functions as F
 
+# Events whose sessions one task builds.
+EVENTS_PER_TASK = 300_000
+
 
 def gap_sessions(df: DataFrame, key: str, ts_ms: str, gap_ms: int,
-                 distinct_of: str | None = None) -> DataFrame:
+                 distinct_of: str | None = None, events_per_task: int = EVENTS_PER_TASK) -> DataFrame:
     """One row per (key, session): start_ms, last_ms, events[, distinct_values].
 
     ``ts_ms`` is an epoch-millisecond column; rows with a null time are left
     out.  Events exactly ``gap_ms`` apart share a session.  With
     ``distinct_of`` each session also counts the distinct non-null values
-    of that column.  The data is scanned once: buckets carry their distinct
-    values as a small set (bounded by the number of distinct values), and
-    the final count spreads a long session's values over many tasks.
+    of that column.  Buckets carry their distinct values as a small set
+    (bounded by the number of distinct values).
+
+    The events are counted first, and keys are dealt out to one task for every
+    ``events_per_task`` of them.  So more events make more tasks, not larger ones.
     """
     rows = df.where(F.col(ts_ms).isNotNull())
+    tasks = max(1, math.ceil(rows.count() / events_per_task))
     bucket = F.floor(F.col(ts_ms) / F.lit(gap_ms)).alias("_bucket")
     aggs = [F.min(ts_ms).alias("_lo"), F.max(ts_ms).alias("_hi"), F.count(F.lit(1)).alias("_n")]
     if distinct_of is not None:
         aggs.append(F.collect_set(distinct_of).alias("_vals"))
-    buckets = rows.groupBy(key, bucket).agg(*aggs)
+    buckets = rows.groupBy(key, bucket).agg(*aggs).repartition(tasks, key)
     w = Window.partitionBy(key).orderBy("_bucket")
     prev_hi = F.lag("_hi").over(w)
     opens = F.when(prev_hi.isNull() | (F.col("_lo") > prev_hi + F.lit(gap_ms)), 1).otherwise(0)

@@ -47,6 +47,13 @@ def test_gap_sessions_match_brute_force(spark):
     assert got[("edge", 0)] == (201, 4, 2)
 
 
+def test_sessions_of_more_events_take_more_tasks(spark):
+    df = spark.range(1000).select((F.col("id") % 90).alias("k"), (F.col("id") * 37).alias("t"), (F.col("id") % 7).alias("v"))
+    few, many = (gap_sessions(df, "k", "t", 5000, distinct_of="v", events_per_task=n) for n in (1000, 50))
+    assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (1, 20)
+    assert sorted(few.collect()) == sorted(many.collect())
+
+
 def test_rebalance_and_coalesce(spark):
     df = spark.range(0, 10_000, numPartitions=3).withColumn("k", F.col("id") % 7)
     out = rebalance(df, 8)
