@@ -54,6 +54,12 @@ def test_sessions_of_more_events_take_more_tasks(spark):
     assert sorted(few.collect()) == sorted(many.collect())
 
 
+def test_sessions_without_values_take_more_tasks_too(spark):
+    df = spark.range(1000).select((F.col("id") % 90).alias("k"), (F.col("id") * 37).alias("t"))
+    sessions = gap_sessions(df, "k", "t", 5000, events_per_task=100)
+    assert sessions.rdd.getNumPartitions() == 10 and sessions.agg(F.sum("events")).first()[0] == 1000
+
+
 def test_rebalance_and_coalesce(spark):
     df = spark.range(0, 10_000, numPartitions=3).withColumn("k", F.col("id") % 7)
     out = rebalance(df, 8)
