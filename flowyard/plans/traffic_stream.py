@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from flowyard.session import fresh_path
+from flowyard.session import fresh_path, settings
 from flowyard.sources.tables import stream_table
 from flowyard.streaming import run
 
@@ -86,6 +86,8 @@ def daily_visitors_approx_stream(spark: SparkSession, data_dir: str) -> DataFram
 # An address is blocked for a day if it made more than this percentage of all
 # requests of the day before; so a day's list has fewer than 100 addresses.
 FLOOD_PERCENT = 1
+# Shuffled data that one task adds up.  Sums take several times as much memory.
+BLOCK_LIST_TASK = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 
 
 def block_list_writer(base: str):
@@ -98,6 +100,10 @@ def block_list_writer(base: str):
     change later days too, and a batch that runs again changes nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        with settings(batch.sparkSession, BLOCK_LIST_TASK):
+            renew_days(batch, batch_id)
+
+    def renew_days(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         counts = batch.groupBy("day", "site", "ip").agg(F.count(F.lit(1)).alias("n"))
         counts.write.mode("overwrite").partitionBy("day").parquet(f"{base}/requests/{run.BATCH_COL}={batch_id}")

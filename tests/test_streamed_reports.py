@@ -88,3 +88,12 @@ def test_block_lists_follow_late_requests(spark, scratch, arrivals):
     assert {(r.day, r.site): [r.allowed, r.blocked] for r in got} == want
     lists = spark.read.parquet(f"{scratch}/job/blocked").where(F.col("ip").isNotNull()).select("day", "ip").collect()
     assert set(map(tuple, lists)) == listed
+
+
+def test_block_lists_are_added_up_in_small_tasks(spark, scratch, monkeypatch):
+    size, seen, read = "spark.sql.adaptive.advisoryPartitionSizeInBytes", [], run.read_batches
+    before = spark.conf.get(size)
+    monkeypatch.setattr(run, "read_batches", lambda session, *args: seen.append(session.conf.get(size)) or read(session, *args))
+    batch = spark.createDataFrame([(START.date(), "s", "10.0.0.1")], "day date, site string, ip string")
+    traffic_stream.block_list_writer(scratch)(batch, 0)
+    assert seen == ["16m"] and spark.conf.get(size) == before
