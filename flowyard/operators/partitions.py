@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Observation, functions as F
 
 from flowyard.session import unique_name
@@ -23,16 +25,54 @@ def partition_profile(df: DataFrame) -> DataFrame:
     return tag_partition(df).groupBy("partition").agg(F.count(F.lit(1)).alias("rows"))
 
 
+# Size of the rows that are dealt out together, packed into one block for each partition.
+BYTES_PER_DEAL = 16_000_000
+
+
 def rebalance(df: DataFrame, n: int, origin_col: str | None = "origin") -> DataFrame:
-    """Spreads rows round-robin over exactly ``n`` partitions.
+    """Spreads rows evenly over exactly ``n`` partitions.
 
-    The origin partition number is kept in ``origin_col`` when given.  A
-    round-robin exchange with an explicit count is not coalesced by adaptive
-    execution, so the output has exactly ``n`` partitions.
+    The origin partition number is kept in ``origin_col`` when given.  Rows travel
+    in compressed blocks of columns, which are a fraction of their size one by one;
+    with a fixed ``n`` that is what a task reads.
     """
     if origin_col:
         df = tag_partition(df, origin_col)
-    return df.repartition(n)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The partition after the last one that got a row is next, so shares differ by one row at most.
+        turn, held = TaskContext.get().partitionId(), []
+
+        def deal() -> Iterator[pa.RecordBatch]:
+            nonlocal turn
+            rows = pa.Table.from_batches(held).combine_chunks()
+            share, more = divmod(len(rows), n)
+            start = 0
+            for i in range(min(n, len(rows))):
+                size = share + (i < more)
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_table(rows.slice(start, size))
+                yield pa.RecordBatch.from_pydict({"target": pa.array([(turn + i) % n], pa.int32()),
+                                                  "block": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+                start += size
+            turn += more
+            held.clear()
+
+        for batch in batches:
+            held.append(batch)
+            if sum(b.nbytes for b in held) >= BYTES_PER_DEAL:
+                yield from deal()
+        if held:
+            yield from deal()
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.column("block"):
+                yield from pa.ipc.open_stream(block.as_buffer())
+
+    blocks = df.mapInArrow(pack, "target int, block binary").repartitionById(n, "target")
+    return blocks.select("block").mapInArrow(unpack, df.schema)
 
 
 def coalesce_partitions(df: DataFrame, n: int) -> DataFrame:

@@ -71,6 +71,16 @@ def test_rebalance_and_coalesce(spark):
     assert "Exchange" not in coalesce_partitions(df, 2)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rebalanced_rows_travel_packed(spark):
+    df = spark.range(0, 40_000, numPartitions=2).select("id", F.concat(F.lit("www.shop.example/"), F.col("id") % 9).alias("site"),
+                                                        F.when(F.col("id") % 3 > 0, F.timestamp_millis("id")).alias("at"))
+    out = rebalance(df, 8, None)
+    assert "block" in out._jdf.queryExecution().executedPlan().toString().split("Exchange")[1]
+    assert out.schema == df.schema and sorted(out.collect(), key=lambda r: r.id) == df.orderBy("id").collect()
+    assert {r.rows for r in partition_profile(out).collect()} == {5000}
+    assert rebalance(df.limit(0), 8).count() == 0
+
+
 def test_cluster_and_sort(spark):
     rows = [(f"s{i % 5}", (i * 7919) % 1000) for i in range(500)]
     df = spark.createDataFrame(rows, "site string, t long")
