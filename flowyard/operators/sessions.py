@@ -3,7 +3,7 @@
 A session of a key is a maximal run of events in which each event is at
 most ``gap`` after the previous one.  Instead of sorting every event of a
 key in one task (a proxy address can own a tenth of all rows), events are
-first reduced to fixed time buckets of ``gap`` width.  All events of one
+dealt out by key and time, and reduced to fixed time buckets of ``gap`` width.  All events of one
 bucket lie less than ``gap`` apart, so a bucket never splits a session; only
 the bucket summaries (min, max, count) are ordered per key, and their number
 is bounded by the time span divided by the gap, not by the data volume.
@@ -19,6 +19,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 EVENTS_PER_TASK = 300_000
 
 
+def tasks_for(events: DataFrame, events_per_task: int = EVENTS_PER_TASK) -> int:
+    """Number of tasks for work that grows with ``events``, which are counted."""
+    return max(1, math.ceil(events.count() / events_per_task))
+
+
 def gap_sessions(df: DataFrame, key: str, ts_ms: str, gap_ms: int,
                  distinct_of: str | None = None, events_per_task: int = EVENTS_PER_TASK) -> DataFrame:
     """One row per (key, session): start_ms, last_ms, events[, distinct_values].
@@ -29,16 +34,18 @@ def gap_sessions(df: DataFrame, key: str, ts_ms: str, gap_ms: int,
     of that column.  Buckets carry their distinct values as a small set
     (bounded by the number of distinct values).
 
-    The events are counted first, and keys are dealt out to one task for every
-    ``events_per_task`` of them.  So more events make more tasks, not larger ones.
+    The events are counted first.  Buckets, and then keys, are dealt out to one task
+    for every ``events_per_task`` of them.  So more events make more tasks, not larger
+    ones.  Events are dealt out before they are reduced: most buckets hold one or two,
+    and a task that reduced its part of the input would keep nearly all of it in memory.
     """
     rows = df.where(F.col(ts_ms).isNotNull())
-    tasks = max(1, math.ceil(rows.count() / events_per_task))
-    bucket = F.floor(F.col(ts_ms) / F.lit(gap_ms)).alias("_bucket")
+    tasks = tasks_for(rows, events_per_task)
+    dealt = rows.withColumn("_bucket", F.floor(F.col(ts_ms) / F.lit(gap_ms))).repartition(tasks, key, "_bucket")
     aggs = [F.min(ts_ms).alias("_lo"), F.max(ts_ms).alias("_hi"), F.count(F.lit(1)).alias("_n")]
     if distinct_of is not None:
         aggs.append(F.collect_set(distinct_of).alias("_vals"))
-    buckets = rows.groupBy(key, bucket).agg(*aggs).repartition(tasks, key)
+    buckets = dealt.groupBy(key, "_bucket").agg(*aggs).repartition(tasks, key)
     w = Window.partitionBy(key).orderBy("_bucket")
     prev_hi = F.lag("_hi").over(w)
     opens = F.when(prev_hi.isNull() | (F.col("_lo") > prev_hi + F.lit(gap_ms)), 1).otherwise(0)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from flowyard.operators.graph import connected_components
 from flowyard.operators.ordering import with_neighbours
-from flowyard.operators.sessions import gap_sessions
+from flowyard.operators.sessions import gap_sessions, tasks_for
 from flowyard.plans.sites import DAY_MS, HOUR_MS, known_users
 from flowyard.session import fresh_path
 from flowyard.sources.tables import read_table, store, stream_table
@@ -106,13 +106,16 @@ def visitors_online_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hour the most addresses online at once, and since when.
 
     A request keeps its address online for 30 minutes.  Comings and goings are
-    added up per hour first; only these sums are ordered over the whole log.
+    added up per hour first; only these sums are ordered over the whole log.  Moments
+    and hours are dealt out to more tasks the more requests there are.
     """
-    sessions = gap_sessions(read_table(spark, data_dir, "access_log").select("ip", "epoch_ms"), "ip", "epoch_ms", SESSION_GAP_MS)
+    log = read_table(spark, data_dir, "access_log").select("ip", "epoch_ms")
+    tasks = tasks_for(log)
+    sessions = gap_sessions(log, "ip", "epoch_ms", SESSION_GAP_MS)
     changes = sessions.select(F.explode(F.array(
         F.struct(F.col("start_ms").alias("at"), F.lit(1).alias("by")),
-        F.struct((F.col("last_ms") + SESSION_GAP_MS).alias("at"), F.lit(-1).alias("by")))).alias("c"))
-    changes = store(changes.groupBy("c.at").agg(F.sum("c.by").alias("by")).withColumn("hour", F.floor(F.col("at") / HOUR_MS)),
+        F.struct((F.col("last_ms") + SESSION_GAP_MS).alias("at"), F.lit(-1).alias("by")))).alias("c")).select("c.*")
+    changes = store(changes.repartition(tasks, "at").groupBy("at").agg(F.sum("by").alias("by")).withColumn("hour", F.floor(F.col("at") / HOUR_MS)),
                     "visitors_online_peak")
     order = Window.orderBy("hour")
     hours = changes.groupBy("hour").agg(F.sum("by").alias("by")).select(
@@ -121,7 +124,7 @@ def visitors_online_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     # An hour starts with those online before it; hours without any change keep them.
     starts = hours.select(F.explode(F.sequence("hour", F.col("until") - 1)).alias("h"), "hour", "after", "by").select(
         F.col("h").alias("hour"), F.when(F.col("h") == F.col("hour"), F.col("after") - F.col("by")).otherwise(F.col("after")).alias("by"))
-    points = changes.select("hour", "at", "by").unionByName(starts.withColumn("at", F.col("hour") * HOUR_MS))
+    points = changes.select("hour", "at", "by").unionByName(starts.withColumn("at", F.col("hour") * HOUR_MS)).repartition(tasks, "hour")
     online = F.sum("by").over(Window.partitionBy("hour").orderBy("at"))  # rows of the same moment count together
     peaks = points.select("hour", F.struct(online.alias("n"), (-F.col("at")).alias("earliest")).alias("moment")) \
         .groupBy("hour").agg(F.max("moment").alias("m")).where("m.n > 0")

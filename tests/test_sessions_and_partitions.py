@@ -60,6 +60,13 @@ def test_sessions_without_values_take_more_tasks_too(spark):
     assert sessions.rdd.getNumPartitions() == 10 and sessions.agg(F.sum("events")).first()[0] == 1000
 
 
+def test_events_are_dealt_out_before_they_are_reduced(spark):
+    df = spark.range(1000).select((F.col("id") % 90).alias("k"), (F.col("id") * 37).alias("t"), (F.col("id") % 7).alias("v"))
+    for distinct_of in (None, "v"):
+        plan = gap_sessions(df, "k", "t", 5000, distinct_of, events_per_task=100)._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
+
+
 def test_rebalance_and_coalesce(spark):
     df = spark.range(0, 10_000, numPartitions=3).withColumn("k", F.col("id") % 7)
     out = rebalance(df, 8)

@@ -60,6 +60,13 @@ def test_online_peaks(spark, log_rows, log_dir):
     assert {ms(r.hour_start): (r.peak, ms(r.peak_ts)) for r in visitors.visitors_online_peak(spark, log_dir).collect()} == want
 
 
+def test_hours_of_more_requests_take_more_tasks(spark, log_dir, monkeypatch):
+    want = sorted(visitors.visitors_online_peak(spark, log_dir).collect())
+    monkeypatch.setattr(visitors, "tasks_for", lambda log: log.count() // 200)
+    peaks = visitors.visitors_online_peak(spark, log_dir)
+    assert peaks.rdd.getNumPartitions() == 8 and sorted(peaks.collect()) == want
+
+
 def test_households(spark, log_rows, log_dir):
     users = defaultdict(set)
     for ip, *_, user, _site, _action in log_rows:
