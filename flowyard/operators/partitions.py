@@ -11,6 +11,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Observation, functions as F
+from pyspark.sql.types import (
+    BinaryType, DateType, IntegerType, LongType, NumericType, StructField, StructType, TimestampNTZType, TimestampType,
+)
 
 from flowyard.session import unique_name
 
@@ -29,6 +32,20 @@ def partition_profile(df: DataFrame) -> DataFrame:
 BYTES_PER_DEAL = 16_000_000
 
 
+def _packed(rows: pa.Table | pa.RecordBatch) -> bytes:
+    """Rows as one compressed block of columns."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch.column("block"):
+            yield from pa.ipc.open_stream(block.as_buffer())
+
+
 def rebalance(df: DataFrame, n: int, origin_col: str | None = "origin") -> DataFrame:
     """Spreads rows evenly over exactly ``n`` partitions.
 
@@ -50,11 +67,8 @@ def rebalance(df: DataFrame, n: int, origin_col: str | None = "origin") -> DataF
             start = 0
             for i in range(min(n, len(rows))):
                 size = share + (i < more)
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                    out.write_table(rows.slice(start, size))
                 yield pa.RecordBatch.from_pydict({"target": pa.array([(turn + i) % n], pa.int32()),
-                                                  "block": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+                                                  "block": pa.array([_packed(rows.slice(start, size))], pa.binary())})
                 start += size
             turn += more
             held.clear()
@@ -66,13 +80,8 @@ def rebalance(df: DataFrame, n: int, origin_col: str | None = "origin") -> DataF
         if held:
             yield from deal()
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.column("block"):
-                yield from pa.ipc.open_stream(block.as_buffer())
-
     blocks = df.mapInArrow(pack, "target int, block binary").repartitionById(n, "target")
-    return blocks.select("block").mapInArrow(unpack, df.schema)
+    return blocks.select("block").mapInArrow(_unpack, df.schema)
 
 
 def coalesce_partitions(df: DataFrame, n: int) -> DataFrame:
@@ -80,14 +89,65 @@ def coalesce_partitions(df: DataFrame, n: int) -> DataFrame:
     return df.coalesce(n)
 
 
-def cluster_and_sort(df: DataFrame, key: str, order: list[str], n: int | None = None) -> DataFrame:
+# Rows of one key that are sorted together; a key with more is cut into stretches.
+ROWS_PER_STRETCH = 300_000
+
+
+def cluster_and_sort(df: DataFrame, key: str, order: list[str], n: int | None = None,
+                     rows_per_stretch: int = ROWS_PER_STRETCH) -> DataFrame:
     """Hash-partitions by ``key`` and sorts each partition, with no global sort.
 
     Every row of one key lands in the same partition; this is the layout a
     per-key writer or a merge-based consumer needs.
+
+    If ``order`` starts with ``key``, a key's rows are sorted in stretches of about
+    ``rows_per_stretch``, each in one task.  Its partition then only lines up their
+    compressed blocks, so a very frequent key needn't fit in the memory of a task.
+    """
+    def parted(rows: DataFrame) -> DataFrame:
+        return rows.repartition(n, key) if n else rows.repartition(key)
+
+    if order[0] != key:
+        return parted(df).sortWithinPartitions(*order)
+    columns, stretch, seq = df.columns, unique_name("stretch"), unique_name("seq")
+    rows = _with_stretch(df, key, order[1:], stretch, rows_per_stretch)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = 0
+        for batch in batches:
+            keys = batch.column(key).dictionary_encode(null_encoding="encode").indices.to_numpy()
+            stretches = batch.column(stretch).to_numpy()
+            new = (keys[1:] != keys[:-1]) | (stretches[1:] != stretches[:-1])
+            starts = [0, *(new.nonzero()[0] + 1).tolist()] if len(batch) else []
+            plain = batch.select(columns)
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(key).slice(start, 1), batch.column(stretch).slice(start, 1), pa.array([number], pa.int64()),
+                     pa.array([_packed(plain.slice(start, end - start))], pa.binary())], [key, stretch, seq, "block"])
+                number += 1
+
+    packed = StructType([df.schema[key], StructField(stretch, IntegerType()), StructField(seq, LongType()), StructField("block", BinaryType())])
+    blocks = rows.repartition(key, stretch).sortWithinPartitions(key, stretch, *order[1:]).mapInArrow(pack, packed)
+    return parted(blocks).sortWithinPartitions(key, stretch, seq).select("block").mapInArrow(_unpack, df.schema)
+
+
+def _with_stretch(df: DataFrame, key: str, order: list[str], stretch: str, rows_per_stretch: int) -> DataFrame:
+    """Adds the number of the stretch of its key that a row belongs to, by the first column of ``order``.
+
+    Only numbers and times are cut; of other columns a key has one stretch.
     """
-    parted = df.repartition(n, key) if n else df.repartition(key)
-    return parted.sortWithinPartitions(*order)
+    whole = df.withColumn(stretch, F.lit(0))
+    if not order or not isinstance(df.schema[order[0]].dataType, (NumericType, DateType, TimestampType, TimestampNTZType)):
+        return whole
+    sizes = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_per_stretch)
+    parts = math.ceil((sizes.agg(F.max("_rows")).first()[0] or 0) / rows_per_stretch)
+    if parts < 2:
+        return whole
+    large = df.select(F.col(key).alias("_large"), F.col(order[0]).alias("_at")).join(F.broadcast(sizes), F.col("_large").eqNullSafe(F.col("_key")))
+    cuts = large.groupBy("_key").agg(F.percentile_approx("_at", [i / parts for i in range(1, parts)], 10 * parts).alias("_cuts"))
+    before = F.size(F.filter("_cuts", lambda cut: cut <= F.col(order[0])))
+    return df.join(F.broadcast(cuts), df[key].eqNullSafe(F.col("_key")), "left") \
+        .select(*[df[c] for c in df.columns], F.when(F.col("_cuts").isNull(), 0).otherwise(before).alias(stretch))
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int, with_replacement: bool = False,

@@ -101,6 +101,20 @@ def test_cluster_and_sort(spark):
     assert sum(len(p) for p in parts) == 500
 
 
+def test_frequent_key_is_sorted_in_stretches(spark):
+    rows = [(None if i % 11 == 0 else "hot" if i % 3 else f"s{i % 5}", None if i % 50 == 0 else (i * 7919) % 1000, f"r{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "site string, t long, row string")
+    out = cluster_and_sort(df, "site", ["site", "t"], 3, rows_per_stretch=100)
+    parts = [[tuple(r) for r in part] for part in out.rdd.glom().collect()]
+    place = lambda r: (r[0] or "", -1 if r[1] is None else r[1])
+    assert len(parts) == 3 and all([place(r) for r in part] == sorted(map(place, part)) for part in parts)
+    assert sum(len({r[0] for r in part}) for part in parts) == len({r[0] for r in rows})
+    assert sorted((r for part in parts for r in part), key=lambda r: r[2]) == sorted(rows, key=lambda r: r[2])
+    # The partition of a key sorts blocks, not rows.
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "block" in plan.split("Exchange")[1] and out.schema == df.schema
+
+
 def test_sampling_repeatable_and_bounded(spark):
     df = spark.range(0, 20_000, numPartitions=4)
     a = sorted(r.id for r in sample_rows(df, 0.1, 42, row=["id"]).collect())
