@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from flowyard.operators.ordering import with_neighbours, with_next_known
 from flowyard.plans.sites import DAY_MS, HOUR_MS, known_users
+from flowyard.session import store_model
 from flowyard.sources.tables import read_table, store
 
 
@@ -93,5 +94,6 @@ def purchase_forecast(spark: SparkSession, data_dir: str, from_ms: int = FORECAS
     signs = VectorAssembler(inputCols=_SIGNS, outputCol="signs")
     model = LogisticRegression(featuresCol="signs", labelCol="label", probabilityCol="chances") \
         .fit(signs.transform(examples.withColumn("label", F.col("bought").cast("double"))))
-    forecast = model.transform(signs.transform(users.where(F.col("first_ms") < from_ms).select("user_id", "now.*")))
+    forecast = store_model(spark, model, "purchase_forecast") \
+        .transform(signs.transform(users.where(F.col("first_ms") < from_ms).select("user_id", "now.*")))
     return forecast.select("user_id", vector_to_array("chances")[1].alias("probability"), "bought")

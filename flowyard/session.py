@@ -6,9 +6,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import TYPE_CHECKING
 
 from pyspark.sql import SparkSession
 
+if TYPE_CHECKING:
+    from pyspark.ml.util import JavaMLWritable
+
 # Settings every job relies on: UTC for all timestamp rendering and parsing,
 # adaptive execution to coalesce small shuffles and split skewed partitions.
 DEFAULT_CONF = {
@@ -57,6 +61,17 @@ def fresh_path(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/flowyard/{job}/{uuid.uuid4().hex}"
 
 
+def store_model(spark: SparkSession, model: JavaMLWritable, job: str) -> JavaMLWritable:
+    """A fitted model written to the shared work folder and read back.
+
+    It comes back without the summary of its training.  That summary holds the
+    session, which can't be sent to tasks once counters were observed in it.
+    """
+    path = fresh_path(spark, job)
+    model.save(path)
+    return type(model).load(path)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Sets session options for a block and puts the old values back after it."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowyard.llm import (decontamination, exact_dedup, language_model, near_dedup, personal_data, pieces, secret_scan,
                           token_counts, toxicity, url_filter)
+from flowyard.operators.partitions import observe_counters
 
 # Syllables for prose made up for these tests.
 SYLLABLES = ["ba", "co", "du", "fe", "gi", "lo", "mu", "ne", "pa", "ri", "so", "tu"]
@@ -277,3 +278,13 @@ def test_keys_of_letters_only_against_long_words(spark):
                                                   (F.col("doc_id") % 2).alias("secret"))
     late = [r for r in secret_scan.scan_secrets(docs, findings).collect() if r.doc_id >= 120]
     assert {r.doc_id for r in late if r.secret} == set(range(121, 200, 2))
+
+
+def test_secrets_after_counters_were_observed(spark):
+    seen, counters = observe_counters(spark.range(3), "seen", rows=F.count(F.lit(1)))
+    assert seen.count() == counters.get["rows"] == 3
+    rng = random.Random(10)
+    keys = ["".join(rng.choices("0123456789abcdef", k=32)) for _ in range(20)]  # keys made up for the test
+    docs = spark.createDataFrame([(i, f"{key} and /data/backup/{i}") for i, key in enumerate(keys)], "doc_id int, text string")
+    findings = secret_scan.candidates(docs).select("doc_id", "start", (F.col("start") == 0).cast("int").alias("secret"))
+    assert {(r.doc_id, r.start == 0) for r in secret_scan.scan_secrets(docs, findings).collect() if r.secret} == {(i, True) for i in range(20)}

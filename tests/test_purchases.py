@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowyard.operators.ordering import with_next_known
+from flowyard.operators.partitions import observe_counters
 from flowyard.plans import purchases
 from tests.sqlcheck import rows
 
@@ -82,6 +83,13 @@ def test_forecast_knows_only_the_past(spark, tmp_path, habits):
     assert not any(r.bought for r in past)
 
 
+def test_forecast_after_counters_were_observed(spark, tmp_path, habits):
+    seen, counters = observe_counters(spark.range(3), "seen", rows=F.count(F.lit(1)))
+    assert seen.count() == counters.get["rows"] == 3
+    got = purchases.purchase_forecast(spark, write_log(spark, tmp_path, habits)).collect()
+    assert {r.user_id for r in got} == {u for at, u, *_ in habits if u and at < FROM}
+
+
 @pytest.mark.parametrize("data", [[], [(FROM - 1, "a", "s", "View")], [(FROM - 10 * DAY, "a", "s", "View"), (FROM - 5 * DAY, "a", "s", "Buy")]])
 def test_forecast_with_hardly_any_past(spark, tmp_path, data):
     got = purchases.purchase_forecast(spark, write_log(spark, tmp_path, data)).collect()
