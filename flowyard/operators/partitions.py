log_counters: deal visits out before they are reduced

Symptom: The rollup that carries the counters spills to disk: with splits of 128 MB, 835 MB over a log of 0.69 GB (36,000,000 rows), and 2,742 MB with a heap of 1 GB.
Evidence: The tasks that read the log also reduced it by site, day and visitor. Few visitors come back to a site on the same day, so each task kept nearly all of its rows in a hash table, up to 721 MB.
Fix: Visits go to tasks by visitor first, one task for every 4 MB of log, and are reduced there. The log is still read once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 611 -> 403 s, shuffle 1.79 -> 2.37 GB, spill 1.26 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 40 -> 13 s, peak JVM execution memory of a task 738 -> 202 MB; at 6 GB of input CPU 2501 -> 1738 s, shuffle 10.69 -> 14.14 GB, spill 7.40 -> 0.67 GB, read 4.24 -> 4.24 GB, longest task 42 -> 21 s, peak JVM execution memory of a task 738 -> 906 MB; with hot keys, at 1 GB of input CPU 539 -> 390 s, shuffle 1.58 -> 2.18 GB, spill 1.13 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 35 -> 14 s, peak JVM execution memory of a task 738 -> 193 MB.

@@ -89,6 +89,16 @@ def coalesce_partitions(df: DataFrame, n: int) -> DataFrame:
     return df.coalesce(n)
 
 
+# Stored size of the input whose rows one task reduces.
+BYTES_PER_TASK = 4_000_000
+
+
+def tasks_for_size(df: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> int:
+    """Number of tasks for work that grows with ``df``, from the size of its files, which aren't read."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return max(1, math.ceil(size / bytes_per_task))
+
+
 # Rows of one key that are sorted together; a key with more is cut into stretches.
 ROWS_PER_STRETCH = 300_000
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from flowyard.operators.partitions import (
     cluster_and_sort, coalesce_partitions, observe_counters, partition_profile as profile,
-    rebalance, sample_rows,
+    rebalance, sample_rows, tasks_for_size,
 )
 from flowyard.operators.ranking import top_k, top_n_per_group
 from flowyard.operators.relational import bag_subtract
@@ -278,6 +278,26 @@ def export_log(df: DataFrame, target: str) -> None:
     df.write.mode("overwrite").json(target)
 
 
+def site_day_rollup(log: DataFrame, tasks: int) -> DataFrame:
+    """Page views, distinct addresses and distinct known users per site and day.
+
+    Visits are dealt out to ``tasks`` by visitor before they are reduced.  Most visitors come to a
+    site once or twice a day, so a task that reduced its part of the log would keep
+    nearly all of it in memory.
+    """
+    user = F.when(F.col("user_id") != "", F.col("user_id"))
+    by_ip, by_user = F.col("kind") == "ip", F.col("kind") == "user"
+    visitors = (log.select("visit_date", "site", "ip", user.alias("user"))
+                   .unpivot(["visit_date", "site"], ["ip", "user"], "kind", "visitor")
+                   .where(by_ip | F.col("visitor").isNotNull())
+                   .repartition(tasks, "visit_date", "site", "kind", "visitor")
+                   .groupBy("visit_date", "site", "kind", "visitor").agg(F.count(F.lit(1)).alias("visits")))
+    return (visitors.groupBy("visit_date", "site")
+                    .agg(F.sum(F.when(by_ip, F.col("visits"))).alias("pv"),
+                         F.count(F.when(by_ip, F.col("visitor"))).alias("uv"),
+                         F.count(F.when(by_user, F.col("visitor"))).alias("users")))
+
+
 def log_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counters observed while the daily traffic rollup reads the log.
 
@@ -287,10 +307,7 @@ def log_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     observed, obs = observe_counters(access_log(spark, data_dir), "log_counters",
                                      **log_counter_metrics())
-    user = F.when(F.col("user_id") != "", F.col("user_id"))
-    rollup = (observed.groupBy("visit_date", "site")
-                      .agg(F.count(F.lit(1)).alias("pv"), F.countDistinct("ip").alias("uv"),
-                           F.countDistinct(user).alias("users")))
+    rollup = site_day_rollup(observed, tasks_for_size(observed))
     rollup.write.mode("overwrite").parquet(fresh_path(spark, "daily_site_traffic"))
     values = obs.get
     return spark.createDataFrame(

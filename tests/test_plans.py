@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from flowyard.operators.partitions import tasks_for_size
 from flowyard.plans import people, readings, scores, text, traffic, visitors
 
 
@@ -75,3 +76,23 @@ def test_ingest_tasks_stay_small(spark, tmp_path):
 
 def test_cube_adds_up_one_level_at_a_time(spark, d):
     assert "Expand" not in visitors.traffic_cube(spark, d)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rollup_deals_visits_out_before_they_are_reduced(spark, d):
+    rollup = traffic.site_day_rollup(traffic.access_log(spark, d), 3)
+    assert "Aggregate" in plan(rollup) and "Aggregate" not in plan(rollup).split("Exchange")[-1]
+    assert sorted(rollup.collect()) == sorted(traffic.daily_site_traffic(spark, d).collect())
+
+
+def test_tasks_grow_with_the_size_of_the_files(spark, d):
+    log = traffic.access_log(spark, d)
+    size = os.path.getsize(f"{d}/access_log.parquet")
+    assert tasks_for_size(log) == 1 and tasks_for_size(log, size // 10) in (10, 11)
+
+
+def test_rollup_counts_requests_without_known_visitors(spark):
+    log = spark.createDataFrame([("d1", "a", "1", "u"), ("d1", "a", "1", "u"), ("d1", "a", "2", ""), ("d1", "a", None, "v"),
+                                 ("d1", None, None, None), ("d2", "a", "1", None)], "visit_date string, site string, ip string, user_id string")
+    rows = {(r.visit_date, r.site): (r.pv, r.uv, r.users) for r in traffic.site_day_rollup(log, 3).collect()}
+    assert rows == {("d1", "a"): (4, 2, 2), ("d1", None): (1, 0, 0), ("d2", "a"): (1, 1, 0)}
+    assert traffic.site_day_rollup(log.limit(0), 1).count() == 0
