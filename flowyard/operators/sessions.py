visitor_sessions: shuffle events of rare addresses once

Symptom: Over a log of 0.69 GB (36,000,000 rows) 2,350 MB go through shuffles.
Evidence: Every event was dealt out by address and half hour, reduced there, and dealt out by address again. Most half hours of an address hold a single event, so the second shuffle (1,319 MB) was as large as the first (1,031 MB).
Fix: Only addresses with many events take both steps. A count by groups of addresses finds them; the events of all others go straight to the task that puts them in order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 531 -> 459 s, shuffle 2.32 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 1.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 2514 -> 1679 s, shuffle 14.63 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 6.55 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 503 MB; with hot keys, at 1 GB of input CPU 542 -> 413 s, shuffle 2.02 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.03 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -1,22 +1,24 @@
 """Gap-based sessions that stay balanced when one key is very hot.
 
 A session of a key is a maximal run of events in which each event is at
-most ``gap`` after the previous one.  Instead of sorting every event of a
-key in one task (a proxy address can own a tenth of all rows), events are
-dealt out by key and time, and reduced to fixed time buckets of ``gap`` width.  All events of one
-bucket lie less than ``gap`` apart, so a bucket never splits a session; only
-the bucket summaries (min, max, count) are ordered per key, and their number
-is bounded by the time span divided by the gap, not by the data volume.
+most ``gap`` after the previous one.  The events of most keys are ordered as
+they are.  A frequent key (a proxy address can own a tenth of all rows) would
+fill a task, so its events are first reduced to fixed time buckets of ``gap`` width.
+All events of one bucket lie less than ``gap`` apart, so a bucket never splits a
+session; the number of buckets is bounded by the time span divided by the gap,
+not by the data volume.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 # Events whose sessions one task builds.
 EVENTS_PER_TASK = 300_000
+# Groups of keys whose events are counted to find frequent keys.
+KEY_GROUPS = 1 << 16
 
 
 def tasks_for(events: DataFrame, events_per_task: int = EVENTS_PER_TASK) -> int:
@@ -31,38 +33,46 @@ def gap_sessions(df: DataFrame, key: str, ts_ms: str, gap_ms: int,
     ``ts_ms`` is an epoch-millisecond column; rows with a null time are left
     out.  Events exactly ``gap_ms`` apart share a session.  With
     ``distinct_of`` each session also counts the distinct non-null values
-    of that column.  Buckets carry their distinct values as a small set
-    (bounded by the number of distinct values).
+    of that column.
 
-    The events are counted first.  Buckets, and then keys, are dealt out to one task
-    for every ``events_per_task`` of them.  So more events make more tasks, not larger
-    ones.  Events are dealt out before they are reduced: most buckets hold one or two,
-    and a task that reduced its part of the input would keep nearly all of it in memory.
+    The events are counted first.  Keys are dealt out to one task for every
+    ``events_per_task`` of them, so more events make more tasks, not larger ones.
+    Only events of frequent keys are reduced before that.
     """
     rows = df.where(F.col(ts_ms).isNotNull())
     tasks = tasks_for(rows, events_per_task)
-    dealt = rows.withColumn("_bucket", F.floor(F.col(ts_ms) / F.lit(gap_ms))).repartition(tasks, key, "_bucket")
-    aggs = [F.min(ts_ms).alias("_lo"), F.max(ts_ms).alias("_hi"), F.count(F.lit(1)).alias("_n")]
-    if distinct_of is not None:
-        aggs.append(F.collect_set(distinct_of).alias("_vals"))
-    buckets = dealt.groupBy(key, "_bucket").agg(*aggs).repartition(tasks, key)
-    w = Window.partitionBy(key).orderBy("_bucket")
-    prev_hi = F.lag("_hi").over(w)
-    opens = F.when(prev_hi.isNull() | (F.col("_lo") > prev_hi + F.lit(gap_ms)), 1).otherwise(0)
-    numbered = (buckets.withColumn("_open", opens)
-                       .withColumn("_sid", F.sum("_open").over(
-                           w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    time = F.col(ts_ms)
+    # Values travel as small sets, so that a bucket is one row.
+    value = [] if distinct_of is None else [F.when(F.col(distinct_of).isNotNull(), F.array(distinct_of)).alias("_values")]
+    values = [] if distinct_of is None else [F.collect_set(distinct_of).alias("_values")]
+
+    frequent = _in_frequent_group(rows, key, events_per_task // 10) if tasks > 1 else F.lit(False)
+    spans = rows.where(~frequent).select(key, time.alias("_lo"), F.lit(0).cast("bigint").alias("_length"), F.lit(1).cast("bigint").alias("_n"), *value)
+    if tasks > 1:
+        # Dealt out before they are reduced: a task would keep much of its part of the input in memory.
+        buckets = rows.where(frequent).withColumn("_bucket", F.floor(time / F.lit(gap_ms))).repartition(tasks, key, "_bucket") \
+            .groupBy(key, "_bucket").agg(F.min(time).alias("_lo"), (F.max(time) - F.min(time)).alias("_length"), F.count(F.lit(1)).alias("_n"), *values)
+        spans = spans.unionByName(buckets.drop("_bucket"))
+
+    in_order = Window.partitionBy(key).orderBy("_lo")
+    end = F.col("_lo") + F.col("_length")
+    opens = F.col("_lo") > F.lag(end).over(in_order) + F.lit(gap_ms)
+    start = F.max(F.when(F.coalesce("_opens", F.lit(True)), F.col("_lo"))).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sessions = spans.repartition(tasks, key).withColumn("_opens", opens).withColumn("start_ms", start)
+    totals = [F.max(end).alias("last_ms"), F.sum("_n").alias("events")]
     if distinct_of is None:
-        return (numbered.groupBy(key, "_sid")
-                        .agg(F.min("_lo").alias("start_ms"), F.max("_hi").alias("last_ms"),
-                             F.sum("_n").alias("events"))
-                        .drop("_sid"))
-    # One row per (bucket, value); the bucket's count rides on its first row.
-    exploded = numbered.select(key, "_sid", "_lo", "_hi", "_n",
-                               F.posexplode_outer("_vals").alias("_pos", "_v"))
-    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
-    return (exploded.groupBy(key, "_sid")
-                    .agg(F.min("_lo").alias("start_ms"), F.max("_hi").alias("last_ms"),
-                         F.sum(F.when(first, F.col("_n"))).alias("events"),
-                         F.countDistinct("_v").alias("distinct_values"))
-                    .drop("_sid"))
+        return sessions.groupBy(key, "start_ms").agg(*totals)
+    # One row per value of a span; its events ride on the first one.
+    by_value = sessions.select(key, "start_ms", "_lo", "_length", "_n", F.posexplode_outer("_values").alias("_at", "_value")) \
+        .withColumn("_n", F.when(F.coalesce("_at", F.lit(0)) == 0, F.col("_n")))
+    return by_value.groupBy(key, "start_ms").agg(*totals, F.countDistinct("_value").alias("distinct_values"))
+
+
+def _in_frequent_group(rows: DataFrame, key: str, most: int) -> Column:
+    """Whether a row's key belongs to a group of keys with more than ``most`` rows.
+
+    Counts of groups take little memory, however many keys there are.
+    """
+    group = F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))
+    sizes = rows.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_rows"))
+    return group.isin([r["_group"] for r in sizes.where(F.col("_rows") > most).collect()])

@@ -67,6 +67,29 @@ def test_events_are_dealt_out_before_they_are_reduced(spark):
         assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
 
 
+def test_only_events_of_frequent_keys_are_shuffled_twice(spark):
+    rare = spark.range(1000).select((F.col("id") % 500).alias("k"), (F.col("id") * 37).alias("t"), (F.col("id") % 7).alias("v"))
+    frequent = spark.range(1000).select(F.lit(-1).cast("long").alias("k"), F.col("id").alias("t"), (F.col("id") % 7).alias("v"))
+    # Rows that reach the tasks that put events in order: every event of a rare key, few of a frequent one.
+    for events, most in ((rare, 1000), (rare.unionAll(frequent), 1020)):
+        sessions = gap_sessions(events, "k", "t", 5000, distinct_of="v", events_per_task=100)
+        node = sessions._jdf.queryExecution().executedPlan()
+        sessions.collect()
+        while node.nodeName() != "Exchange":
+            node = node.children().apply(0)
+        assert 1000 <= node.metrics().apply("shuffleRecordsWritten").value() <= most
+
+
+def test_sessions_of_null_keys_and_values_and_repeated_events(spark):
+    events = [(None, 0, None), (None, 50, "a"), (None, 50, "a"), ("a", 0, None), ("a", 101, "b"), ("a", None, "c")] + [("hot", i // 2, f"s{i % 3}") for i in range(400)]
+    df = spark.createDataFrame(events, "k string, t long, v string")
+    for events_per_task in (1000, 40):
+        sessions = gap_sessions(df, "k", "t", 100, distinct_of="v", events_per_task=events_per_task)
+        assert {(r.k, r.start_ms, r.last_ms, r.events, r.distinct_values) for r in sessions.collect()} == {
+            (None, 0, 50, 3, 1), ("a", 0, 0, 1, 0), ("a", 101, 101, 1, 1), ("hot", 0, 199, 400, 3)}
+    assert gap_sessions(df.limit(0), "k", "t", 100).count() == 0
+
+
 def test_rebalance_and_coalesce(spark):
     df = spark.range(0, 10_000, numPartitions=3).withColumn("k", F.col("id") % 7)
     out = rebalance(df, 8)
