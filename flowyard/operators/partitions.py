@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 from flowyard.session import unique_name
+from flowyard.sources.tables import store
 
 
 def tag_partition(df: DataFrame, col: str = "partition") -> DataFrame:
@@ -113,6 +114,8 @@ def cluster_and_sort(df: DataFrame, key: str, order: list[str], n: int | None =
     If ``order`` starts with ``key``, a key's rows are sorted in stretches of about
     ``rows_per_stretch``, each in one task.  Its partition then only lines up their
     compressed blocks, so a very frequent key needn't fit in the memory of a task.
+    Keys of a single stretch are sorted where they land, in partitions of their own,
+    unless ``n`` limits the partitions: then these may hold too many keys for that.
     """
     def parted(rows: DataFrame) -> DataFrame:
         return rows.repartition(n, key) if n else rows.repartition(key)
@@ -120,7 +123,10 @@ def cluster_and_sort(df: DataFrame, key: str, order: list[str], n: int | None =
     if order[0] != key:
         return parted(df).sortWithinPartitions(*order)
     columns, stretch, seq = df.columns, unique_name("stretch"), unique_name("seq")
-    rows = _with_stretch(df, key, order[1:], stretch, rows_per_stretch)
+    cuts = _stretch_cuts(df, key, order[1:], rows_per_stretch)
+    if cuts is None and not n:
+        return parted(df).sortWithinPartitions(*order)
+    rows = df.withColumn(stretch, F.lit(0)) if cuts is None else _with_stretch(df, key, order[1], stretch, cuts, "left" if n else "inner")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = 0
@@ -138,25 +144,34 @@ def cluster_and_sort(df: DataFrame, key: str, order: list[str], n: int | None =
 
     packed = StructType([df.schema[key], StructField(stretch, IntegerType()), StructField(seq, LongType()), StructField("block", BinaryType())])
     blocks = rows.repartition(key, stretch).sortWithinPartitions(key, stretch, *order[1:]).mapInArrow(pack, packed)
-    return parted(blocks).sortWithinPartitions(key, stretch, seq).select("block").mapInArrow(_unpack, df.schema)
+    lined_up = parted(blocks).sortWithinPartitions(key, stretch, seq).select("block").mapInArrow(_unpack, df.schema)
+    if n:
+        return lined_up
+    short = df.join(F.broadcast(cuts), df[key].eqNullSafe(F.col("_key")), "left_anti")
+    return parted(short).sortWithinPartitions(*order).union(lined_up)
 
 
-def _with_stretch(df: DataFrame, key: str, order: list[str], stretch: str, rows_per_stretch: int) -> DataFrame:
-    """Adds the number of the stretch of its key that a row belongs to, by the first column of ``order``.
+def _stretch_cuts(df: DataFrame, key: str, order: list[str], rows_per_stretch: int) -> DataFrame | None:
+    """Where the rows of frequent keys are cut into stretches, by the first column of ``order``.
 
-    Only numbers and times are cut; of other columns a key has one stretch.
+    Only numbers and times are cut; of other columns a key has one stretch.  Nothing
+    is returned if all keys have one.
     """
-    whole = df.withColumn(stretch, F.lit(0))
     if not order or not isinstance(df.schema[order[0]].dataType, (NumericType, DateType, TimestampType, TimestampNTZType)):
-        return whole
+        return None
     sizes = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_per_stretch)
     parts = math.ceil((sizes.agg(F.max("_rows")).first()[0] or 0) / rows_per_stretch)
     if parts < 2:
-        return whole
+        return None
     large = df.select(F.col(key).alias("_large"), F.col(order[0]).alias("_at")).join(F.broadcast(sizes), F.col("_large").eqNullSafe(F.col("_key")))
     cuts = large.groupBy("_key").agg(F.percentile_approx("_at", [i / parts for i in range(1, parts)], 10 * parts).alias("_cuts"))
-    before = F.size(F.filter("_cuts", lambda cut: cut <= F.col(order[0])))
-    return df.join(F.broadcast(cuts), df[key].eqNullSafe(F.col("_key")), "left") \
+    return store(cuts, "stretch_cuts")
+
+
+def _with_stretch(df: DataFrame, key: str, by: str, stretch: str, cuts: DataFrame, how: str) -> DataFrame:
+    """Adds the number of the stretch of its key that a row belongs to."""
+    before = F.size(F.filter("_cuts", lambda cut: cut <= F.col(by)))
+    return df.join(F.broadcast(cuts), df[key].eqNullSafe(F.col("_key")), how) \
         .select(*[df[c] for c in df.columns], F.when(F.col("_cuts").isNull(), 0).otherwise(before).alias(stretch))
 
 

@@ -138,6 +138,21 @@ def test_frequent_key_is_sorted_in_stretches(spark):
     assert "block" in plan.split("Exchange")[1] and out.schema == df.schema
 
 
+def test_rows_of_rare_keys_are_sorted_where_they_land(spark):
+    rows = [(None if i % 11 == 0 else "hot" if i % 3 else f"s{i % 40}", None if i % 50 == 0 else (i * 7919) % 1000, f"r{i // 2}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "site string, t long, row string")
+    place = lambda r: (r[0] or "", -1 if r[1] is None else r[1])
+    for rows_per_stretch, packs in ((100, 1), (5000, 0)):
+        out = cluster_and_sort(df, "site", ["site", "t"], rows_per_stretch=rows_per_stretch)
+        parts = [[tuple(r) for r in part] for part in out.rdd.glom().collect()]
+        assert all([place(r) for r in part] == sorted(map(place, part)) for part in parts)
+        assert sum(len({r[0] for r in part}) for part in parts) == len({r[0] for r in rows})
+        assert sorted((r for part in parts for r in part), key=str) == sorted(rows, key=str)
+        # Only frequent keys travel as blocks, after a first shuffle of their rows.
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(site") == 1 + 2 * packs and out.schema == df.schema
+
+
 def test_sampling_repeatable_and_bounded(spark):
     df = spark.range(0, 20_000, numPartitions=4)
     a = sorted(r.id for r in sample_rows(df, 0.1, 42, row=["id"]).collect())
